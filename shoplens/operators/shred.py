@@ -33,6 +33,7 @@ NODE_SCHEMA = T.StructType([
     T.StructField("classes", T.ArrayType(T.StringType()), True),
     T.StructField("attrs", T.MapType(T.StringType(), T.StringType()), True),
     T.StructField("text", T.StringType(), True),
+    T.StructField("closed", T.BooleanType(), True),
 ])
 
 _ARROW_SCHEMA = pa.schema([
@@ -48,6 +49,7 @@ _ARROW_SCHEMA = pa.schema([
     pa.field("classes", pa.list_(pa.string())),
     pa.field("attrs", pa.map_(pa.string(), pa.string())),
     pa.field("text", pa.string()),
+    pa.field("closed", pa.bool_()),
 ])
 
 # Elements that never have content (HTML void elements).
@@ -81,7 +83,8 @@ class _TreeBuilder(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.nodes: list[list] = []  # [node_id, parent, end, depth, sib, kind, tag, id, classes, attrs, text]
+        # [node_id, parent, end, depth, sib, kind, tag, id, classes, attrs, text, closed]
+        self.nodes: list[list] = []
         self.stack: list[int] = []   # open element node ids
         self.child_count: dict[int, int] = {}
         self.last_text: dict[int | None, int] = {}
@@ -90,13 +93,15 @@ class _TreeBuilder(HTMLParser):
     def _parent(self) -> int | None:
         return self.stack[-1] if self.stack else None
 
-    def _close_top(self) -> None:
+    def _close_top(self, closed: bool = True) -> None:
         node_id = self.stack.pop()
-        self.nodes[node_id][2] = len(self.nodes) - 1
+        row = self.nodes[node_id]
+        row[2] = len(self.nodes) - 1
+        row[11] = closed
 
-    def _close_to(self, idx: int) -> None:
+    def _close_to(self, idx: int, closed: bool = True) -> None:
         while len(self.stack) > idx:
-            self._close_top()
+            self._close_top(closed)
 
     def _find_open(self, tags, boundary) -> int:
         for i in range(len(self.stack) - 1, -1, -1):
@@ -121,7 +126,7 @@ class _TreeBuilder(HTMLParser):
         self.child_count[parent] = sib
         depth = len(self.stack)
         self.nodes.append([node_id, parent, node_id, depth, sib, "element", tag,
-                           elem_id, classes, amap, None])
+                           elem_id, classes, amap, None, True])
         self.last_text.pop(parent, None)
         return node_id
 
@@ -138,6 +143,7 @@ class _TreeBuilder(HTMLParser):
                 self._close_to(idx)
         node_id = self._new_element(tag, attrs)
         if tag not in VOID_TAGS:
+            self.nodes[node_id][11] = False
             self.stack.append(node_id)
 
     def handle_startendtag(self, tag, attrs):
@@ -162,7 +168,7 @@ class _TreeBuilder(HTMLParser):
         node_id = len(self.nodes)
         depth = len(self.stack)
         self.nodes.append([node_id, parent, node_id, depth, None, "text", None,
-                           None, None, None, data])
+                           None, None, None, data, None])
         self.last_text[parent] = node_id
         if parent is not None and self.nodes[parent][10] is None:
             self.nodes[parent][10] = node_id  # first direct text child, resolved below
@@ -175,7 +181,7 @@ class _TreeBuilder(HTMLParser):
 
     def finish(self) -> list[list]:
         self.close()
-        self._close_to(0)
+        self._close_to(0, closed=False)
         # Elements hold the id of their first direct text child; swap in its text.
         nodes = self.nodes
         for row in nodes:
@@ -203,7 +209,7 @@ def parse_nodes(html: str | None) -> list[list]:
         builder.feed(_drop_cut_tag(html))
         return builder.finish()
     except Exception:  # a parser failure keeps what was built so far
-        builder._close_to(0)
+        builder._close_to(0, closed=False)
         nodes = builder.nodes
         for row in nodes:
             if row[5] == "element" and isinstance(row[10], int):
@@ -213,7 +219,7 @@ def parse_nodes(html: str | None) -> list[list]:
 
 def _shred_batches(batches, with_kind: bool):
     def fresh():
-        return [[] for _ in range(13)]
+        return [[] for _ in range(14)]
 
     cols = fresh()
     for batch in batches:
@@ -223,9 +229,9 @@ def _shred_batches(batches, with_kind: bool):
         for page_id, html, kind in zip(page_ids, htmls, kinds):
             for row in parse_nodes(html):
                 cols[0].append(page_id)
-                for k in range(11):
+                for k in range(12):
                     cols[k + 1].append(row[k])
-                cols[12].append(kind)
+                cols[13].append(kind)
             if len(cols[0]) >= 65536:
                 yield _to_batch(cols, with_kind)
                 cols = fresh()
@@ -238,9 +244,10 @@ def _to_batch(cols, with_kind: bool) -> pa.RecordBatch:
     arrays = [pa.array(c, type=f.type) for c, f in zip(cols[:10], _ARROW_SCHEMA)]
     arrays.append(pa.array(attrs, type=_ARROW_SCHEMA.field("attrs").type))
     arrays.append(pa.array(cols[11], type=pa.string()))
+    arrays.append(pa.array(cols[12], type=pa.bool_()))
     schema = _ARROW_SCHEMA
     if with_kind:
-        arrays.append(pa.array(cols[12], type=pa.string()))
+        arrays.append(pa.array(cols[13], type=pa.string()))
         schema = _ARROW_SCHEMA.append(pa.field("page_kind", pa.string()))
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 

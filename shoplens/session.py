@@ -73,3 +73,26 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ensure_package_on_workers(spark: SparkSession) -> None:
+    """Ship this package to the Python workers once per application.
+
+    Workers started without the package on their path (a driver run from a
+    checkout) get a zip of it through ``addPyFile``; the zip is written to
+    the session's work folder.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target = scratch_path(spark, "pyfiles")
+    local = target.replace("file:", "")
+    archive = shutil.make_archive(os.path.join(local, "shoplens"), "zip",
+                                  root_dir=os.path.dirname(pkg), base_dir=os.path.basename(pkg))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
