@@ -289,3 +289,116 @@ def task_retries(spark, base_dir):
 def run_capture_coverage(spark, base_dir):
     return tasks.run_capture_coverage(task_table(spark, base_dir), captures(spark, base_dir),
                                       failures(spark, base_dir))
+
+
+# -- jobs writing tables -------------------------------------------------------
+
+def _out(spark, name: str) -> str:
+    from shoplens.session import scratch_path
+    return scratch_path(spark, name)
+
+
+def listing_items_job(spark, base_dir):
+    from shoplens.plans import jobs
+    out = jobs.listing_items_job(captures(spark, base_dir), reasons(spark, base_dir), _out(spark, "listing-job"))
+    return out.select(*jobs.ITEM_COLUMNS)
+
+
+def detail_items_job(spark, base_dir):
+    from shoplens.plans import jobs
+    out = jobs.detail_items_job(captures(spark, base_dir), reasons(spark, base_dir), _out(spark, "detail-job"))
+    return out.select("page_id", "product_id", "product_name", "task_id", "run_id")
+
+
+def seller_offer_job(spark, base_dir):
+    from shoplens.plans import jobs
+    out = jobs.seller_offer_job(captures(spark, base_dir), reasons(spark, base_dir), _out(spark, "offer-job"))
+    return out.select("page_id", "product_id", "ships_from", "sold_by", "returns", "customer_service")
+
+
+def review_items_job(spark, base_dir):
+    from shoplens.plans import jobs
+    out = jobs.review_items_job(captures(spark, base_dir), _out(spark, "review-job"))
+    return out.select("page_id", "review_pos", "review_title", "review_author_name", "review_date",
+                      "helpful_votes")
+
+
+def error_table_job(spark, base_dir):
+    from shoplens.plans import jobs
+    out = jobs.error_table_job(captures(spark, base_dir), failures(spark, base_dir), reasons(spark, base_dir),
+                               _out(spark, "error-job"))
+    return out.select("error_id", "error_code", "error_type", "error_reason", "task_id", "request_url",
+                      "exception")
+
+
+def grouped_export(spark, base_dir):
+    from shoplens.plans import jobs
+    from shoplens.sources.captures import usable_pages
+    caps = captures(spark, base_dir)
+    return jobs.grouped_export(listing.listing_items(caps), usable_pages(caps, "listing").select("run_id"))
+
+
+def crawl_log_ingest(spark, base_dir):
+    from shoplens.plans import jobs
+    log = crawl.read_log(spark, _t(base_dir, "crawl_log"))
+    return jobs.crawl_log_ingest(log, _out(spark, "crawl-ingest"))
+
+
+def task_dispatch_job(spark, base_dir, as_of=DEFAULT_AS_OF, task_name=DEFAULT_TASK_NAME):
+    from shoplens.plans import jobs
+    return jobs.task_dispatch_job(task_table(spark, base_dir), as_of, task_name, _out(spark, "dispatch"))
+
+
+def task_snapshot_job(spark, base_dir):
+    from shoplens.plans import jobs
+    out = jobs.task_snapshot_job(task_table(spark, base_dir), status_events(spark, base_dir),
+                                 _out(spark, "task-snapshot"))
+    return out.select("id", "task_name", "status", "system_info", "celery_task_id", "start_date")
+
+
+def request_errors(spark, base_dir):
+    return quality.request_errors(task_table(spark, base_dir), reasons(spark, base_dir))
+
+
+# -- streams -------------------------------------------------------------------
+
+def stream_funnel(spark, base_dir):
+    from shoplens.streaming.crawl import EventStream
+    stream = EventStream(_out(spark, "event-stream"))
+    stream.start(spark, _t(base_dir, "crawl_log"))
+    return stream.funnel_counts(spark)
+
+
+def stream_url_state(spark, base_dir):
+    from shoplens.streaming.crawl import EventStream
+    stream = EventStream(_out(spark, "event-stream"))
+    stream.start(spark, _t(base_dir, "crawl_log"))
+    return stream.url_state(spark)
+
+
+def stream_dedup_products(spark, base_dir):
+    from shoplens.streaming.captures import ProductDedupStream
+    ensure_package_on_workers(spark)
+    stream = ProductDedupStream(_out(spark, "product-stream"))
+    stream.start(spark, _t(base_dir, "captures"))
+    return stream.result(spark)
+
+
+def capture_stream_items(spark, base_dir):
+    from shoplens.streaming.captures import CaptureItemStream
+    ensure_package_on_workers(spark)
+    stream = CaptureItemStream(_out(spark, "capture-stream"), reasons(spark, base_dir))
+    stream.start(spark, _t(base_dir, "captures"))
+    return stream.counts(spark)
+
+
+def poll_due_stream(spark, base_dir):
+    from shoplens.streaming.tasks import DuePoller, poll_instants
+    poller = DuePoller(_out(spark, "due-poller"), poll_instants(task_table(spark, base_dir)))
+    poller.start(spark, _t(base_dir, "tasks"))
+    return poller.result(spark)
+
+
+def shred_nodes(spark, base_dir):
+    from shoplens.sources.captures import page_nodes
+    return page_nodes(captures(spark, base_dir))

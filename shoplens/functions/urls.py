@@ -79,3 +79,28 @@ def _urljoin_udf(base: pd.Series, href: pd.Series) -> pd.Series:
 def url_join(base: Column | str, href: Column | str) -> Column:
     """Resolve ``href`` against ``base`` (standard relative-reference rules)."""
     return _urljoin_udf(_c(base), _c(href))
+
+
+def form_encode(value: Column | str) -> Column:
+    """``application/x-www-form-urlencoded`` value, as Python's urlencode writes it.
+
+    Java's encoder escapes '~' and keeps '*'; Python's does the reverse, so
+    both are swapped back after ``url_encode``.
+    """
+    enc = F.url_encode(_c(value))
+    return F.replace(F.replace(enc, F.lit("%7E"), F.lit("~")), F.lit("*"), F.lit("%2A"))
+
+
+def relay_url(target: Column | str, api_key: str, base: str, country_code: str = "US") -> Column:
+    """Relay request URL carrying the target URL, key and country."""
+    return F.concat(F.lit(base + "?url="), form_encode(target),
+                    F.lit("&api_key="), form_encode(F.lit(api_key)),
+                    F.lit("&country_code="), form_encode(F.lit(country_code)))
+
+
+VALID_URL = r"^https?://[^\s/?#]+[^\s]*$"
+
+
+def is_valid_url(url: Column | str) -> Column:
+    """Absolute http(s) URL with a host and no white space."""
+    return F.coalesce(_c(url).rlike(VALID_URL), F.lit(False))

@@ -252,3 +252,34 @@ __all__ = ["response_errors", "network_errors", "missing_attribute_errors", "inv
            "offer_short_panel_errors", "review_errors_v2", "error_table", "worst_error_per_run",
            "error_counts_by_reason", "structure_errors", "read_failures", "read_reasons",
            "read_captures", "url_origin"]
+
+
+DEFAULT_RELAY = "https://relay.example.net/v1/"
+
+
+def request_errors(task_snapshot: DataFrame, reasons: DataFrame, relay_key: str | None = None,
+                   relay_base: str = DEFAULT_RELAY) -> DataFrame:
+    """Rows for seed requests that cannot be built.
+
+    A seed whose URL is not an absolute http(s) URL gives UNKNOWN_ERROR; when
+    a relay key is configured but blank, every seed gives INVALID_API_KEY.
+    Both are Scraper Errors, dated when the check runs.
+    """
+    from shoplens.functions.urls import is_valid_url, relay_url
+    from shoplens.plans.tasks import explode_seeds
+    seeds = explode_seeds(task_snapshot).join(
+        task_snapshot.select(F.col("id").alias("task_id"), "task_name",
+                             F.col("celery_task_id").alias("run_id")), "task_id")
+    blank_key = relay_key is not None and relay_key.strip() == ""
+    if blank_key:
+        reason = F.lit("INVALID_API_KEY")
+        bad = seeds
+    else:
+        reason = F.lit("UNKNOWN_ERROR")
+        bad = seeds.filter(~is_valid_url("url"))
+    bad = bad.withColumn("scraper_name", F.col("task_name")).withColumn("checked_at", F.current_timestamp())
+    proxy = relay_url(F.col("url"), relay_key or "", relay_base)
+    exception = (F.lit("Relay API key is missing") if blank_key
+                 else F.concat(F.lit("Invalid seed URL: "), F.col("url")))
+    return _v2(bad, reasons, reason, F.lit(SCRAPER_ERROR), F.col("url"), proxy, F.lit(None), _null_s(),
+               F.col("checked_at"), exception, ["pos"])

@@ -102,12 +102,10 @@ class NodeStore:
     def _key(cls, captures: DataFrame) -> tuple | None:
         try:
             files = tuple(sorted(captures.inputFiles()))
+            plan = captures.semanticHash()
         except Exception:
             return None
-        if not files:
-            return None
-        return (files, captures.sparkSession.sparkContext.applicationId,
-                captures.semanticHash())
+        return (files, captures.sparkSession.sparkContext.applicationId, plan)
 
     @classmethod
     def nodes(cls, captures: DataFrame, kind: str | None = None) -> DataFrame:
