@@ -220,3 +220,133 @@ def _existing(spark, path: str) -> DataFrame | None:
 
 
 __all__ = ["Window"]
+
+
+# Reference SQL (DuckDB) for the crawl-log queries, over a ``crawl_log`` view.
+_EVENTS_CTE = """
+WITH ev AS (
+  SELECT DISTINCT ON (event_id) *,
+         try_strptime(log_date || ' ' || log_time, '%Y-%m-%d %H:%M:%S') AS ts,
+         CASE WHEN regexp_full_match(message, '[0-9]+ bytes received')
+              THEN CAST(regexp_extract(message, '^([0-9]+)', 1) AS BIGINT) END AS nbytes
+  FROM crawl_log
+)
+"""
+
+RUN_SUMMARY_SQL = _EVENTS_CTE + """
+SELECT run_id,
+       count(*) FILTER (WHERE log_type = 'Request Scheduled') AS scheduled,
+       count(*) FILTER (WHERE log_type IN ('Request Dropped', 'Spider Error')) AS failed,
+       count(*) FILTER (WHERE log_type = 'Item Scraped') AS items,
+       count(*) FILTER (WHERE log_type = 'Item Dropped') AS dropped_items,
+       coalesce(sum(nbytes), 0) AS bytes,
+       (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS duration_s,
+       count(DISTINCT original_url) AS n_urls
+FROM ev GROUP BY run_id
+"""
+
+FUNNEL_COUNTS_SQL = _EVENTS_CTE + """
+SELECT run_id, log_type, count(*) AS n FROM ev GROUP BY run_id, log_type
+"""
+
+ITEMS_PER_URL_SQL = _EVENTS_CTE + """
+SELECT run_id, original_url, count(*) AS n_items FROM ev
+WHERE log_type = 'Item Scraped' AND original_url IS NOT NULL GROUP BY run_id, original_url
+"""
+
+LAST_URL_STATUS_SQL = _EVENTS_CTE + """
+SELECT run_id, original_url, arg_max_null(status_code, event_id) AS status,
+       count(*) FILTER (WHERE log_type = 'Request Scheduled') AS n_scheduled
+FROM ev WHERE log_type IN ('Request Scheduled', 'Request Dropped') AND original_url IS NOT NULL
+GROUP BY run_id, original_url
+"""
+
+RESPONSE_CLASS_AT_EVENT_SQL = _EVENTS_CTE + """
+, w AS (
+  SELECT event_id, run_id, original_url, log_type, status_code,
+         coalesce(sum(CASE WHEN log_type = 'Item Scraped' THEN 1 ELSE 0 END) OVER (
+           PARTITION BY run_id, original_url ORDER BY event_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS prior_items
+  FROM ev WHERE original_url IS NOT NULL
+    AND log_type IN ('Item Scraped', 'Response Received', 'No Items Scraped', 'Failed Request')
+)
+SELECT event_id, run_id, original_url, CAST(prior_items AS BIGINT) AS prior_items,
+       CASE WHEN status_code IS DISTINCT FROM '200' THEN 'failed'
+            WHEN prior_items > 0 THEN 'with_items' ELSE 'no_items' END AS class
+FROM w WHERE log_type IN ('Response Received', 'No Items Scraped', 'Failed Request')
+"""
+
+RESPONSE_CLASS_FINAL_SQL = _EVENTS_CTE + """
+, items AS (
+  SELECT run_id, original_url, count(*) AS n FROM ev WHERE log_type = 'Item Scraped'
+  GROUP BY run_id, original_url
+)
+SELECT e.event_id, e.run_id, e.original_url, coalesce(i.n, 0) AS run_items,
+       CASE WHEN e.status_code IS DISTINCT FROM '200' THEN 'failed'
+            WHEN coalesce(i.n, 0) > 0 THEN 'with_items' ELSE 'no_items' END AS class
+FROM ev e LEFT JOIN items i ON e.run_id = i.run_id AND e.original_url = i.original_url
+WHERE e.original_url IS NOT NULL
+  AND e.log_type IN ('Response Received', 'No Items Scraped', 'Failed Request')
+"""
+
+NO_ITEM_URLS_SQL = _EVENTS_CTE + """
+SELECT run_id, original_url, count(*) AS n_responses FROM ev e
+WHERE original_url IS NOT NULL AND status_code = '200'
+  AND log_type IN ('Response Received', 'No Items Scraped', 'Failed Request')
+  AND NOT EXISTS (SELECT 1 FROM ev i WHERE i.log_type = 'Item Scraped' AND i.run_id = e.run_id
+                  AND i.original_url = e.original_url)
+GROUP BY run_id, original_url
+"""
+
+BYTES_PER_URL_SQL = _EVENTS_CTE + """
+SELECT run_id, original_url, count(*) AS chunks, sum(nbytes) AS bytes, max(nbytes) AS max_chunk
+FROM ev WHERE log_type = 'Bytes Received' AND original_url IS NOT NULL
+GROUP BY run_id, original_url
+"""
+
+REPORTED_VS_COMPUTED_DURATION_SQL = _EVENTS_CTE + """
+, closes AS (
+  SELECT run_id, arg_max_null(CASE WHEN regexp_full_match(total_time_taken,
+                                 '\\s*[-+]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][-+]?[0-9]+)?\\s*')
+                              THEN CAST(trim(total_time_taken) AS DOUBLE) END, event_id) AS reported_s
+  FROM ev WHERE log_type LIKE '% closed' GROUP BY run_id
+), span AS (
+  SELECT run_id, (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS computed_s FROM ev GROUP BY run_id
+)
+SELECT c.run_id, c.reported_s, s.computed_s, c.reported_s - s.computed_s AS gap_s
+FROM closes c JOIN span s USING (run_id)
+"""
+
+HOURLY_REQUEST_VOLUME_SQL = _EVENTS_CTE + """
+SELECT date_trunc('hour', ts) AS hour,
+       count(*) FILTER (WHERE log_type = 'Request Scheduled') AS scheduled,
+       count(*) FILTER (WHERE log_type = 'Failed Request') AS failed_responses,
+       count(*) FILTER (WHERE log_type = 'Item Scraped') AS items,
+       count(DISTINCT run_id) AS runs
+FROM ev WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+STREAM_FUNNEL_SQL = _EVENTS_CTE + """
+SELECT CAST(ts AS DATE) AS day, log_type, count(*) AS n FROM ev GROUP BY 1, 2
+"""
+
+STREAM_URL_STATE_SQL = _EVENTS_CTE + """
+, st AS (
+  SELECT run_id, original_url, arg_max_null(status_code, event_id) AS status FROM ev
+  WHERE log_type IN ('Request Scheduled', 'Request Dropped') AND original_url IS NOT NULL
+  GROUP BY run_id, original_url
+), it AS (
+  SELECT run_id, original_url, count(*) AS n FROM ev WHERE log_type = 'Item Scraped'
+  GROUP BY run_id, original_url
+)
+SELECT st.run_id, st.original_url, st.status, coalesce(it.n, 0) AS n_items
+FROM st LEFT JOIN it USING (run_id, original_url)
+"""
+
+CRAWL_LOG_INGEST_SQL = _EVENTS_CTE + """
+SELECT event_id, run_id, task_id, log_type, original_url, status_code, ts, nbytes AS bytes,
+       CASE WHEN regexp_full_match(total_time_taken, '\\s*[-+]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][-+]?[0-9]+)?\\s*')
+            THEN CAST(trim(total_time_taken) AS DOUBLE) END AS total_time_taken,
+       event_id AS seq
+FROM ev WHERE ts IS NOT NULL
+"""

@@ -228,3 +228,19 @@ def url_product_ids(captures: DataFrame) -> DataFrame:
     """Product id of every distinct detail original_url."""
     return (captures.filter(F.col("kind") == "detail").select("original_url").distinct()
             .select("original_url", product_id("original_url").alias("product_id")))
+
+
+# Reference SQL (DuckDB) over a ``captures`` view.
+URL_PRODUCT_ID_SQL = """
+WITH u AS (SELECT DISTINCT original_url FROM captures WHERE kind = 'detail'),
+p AS (
+  SELECT original_url,
+         regexp_replace(regexp_replace(regexp_extract(original_url, '^([^?#]*)', 1),
+                                       '^[A-Za-z][A-Za-z0-9+.-]*:', ''), '^//[^/]*', '') AS path
+  FROM u
+)
+SELECT original_url,
+       CASE WHEN starts_with(path, '/dp') THEN string_split(path, '/')[3]
+            ELSE string_split(path, '/')[4] END AS product_id
+FROM p
+"""

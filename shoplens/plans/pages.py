@@ -39,3 +39,44 @@ def body_snippet(captures: DataFrame) -> DataFrame:
     return (captures.select("page_id", "status", F.substring("html", 1, SNIPPET_CHARS).alias("snippet"),
                             F.length("html").cast("long").alias("n_chars"))
             .dropDuplicates(["page_id"]))
+
+
+# Reference SQL (DuckDB) over ``captures`` / ``fallback_captures`` views.
+WITH_FALLBACK_SQL = """
+WITH p AS (
+  SELECT DISTINCT ON (page_id) page_id, run_id, original_url, page_count FROM captures
+  WHERE status = 200 AND html IS NOT NULL AND length(html) > 0
+), f AS (
+  SELECT page_id, run_id, original_url, page_count FROM fallback_captures
+  WHERE status = 200 AND html IS NOT NULL AND length(html) > 0
+)
+SELECT page_id, run_id, original_url, page_count, 'primary' AS source FROM p
+UNION ALL
+SELECT min(page_id), run_id, original_url, page_count, 'fallback' FROM f
+WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.run_id = f.run_id AND p.original_url = f.original_url
+                  AND p.page_count = f.page_count)
+GROUP BY run_id, original_url, page_count
+"""
+
+BODY_SNIPPET_SQL = """
+SELECT DISTINCT ON (page_id) page_id, status, substring(html, 1, 500) AS snippet,
+       CAST(length(html) AS BIGINT) AS n_chars
+FROM captures
+"""
+
+PROXY_TARGET_URL_SQL = """
+WITH t AS (
+  SELECT proxy_url, response_url,
+         CASE WHEN regexp_matches(proxy_url, '^[^?#]*\\?([^#]*&)?url=')
+              THEN url_decode(replace(regexp_extract(proxy_url, '^[^?#]*\\?(?:[^#]*&)?url=([^&#]*)', 1), '+', ' '))
+         END AS target_url,
+         CASE WHEN regexp_matches(proxy_url, '^[^?#]*\\?([^#]*&)?country_code=')
+              THEN url_decode(replace(regexp_extract(proxy_url,
+                   '^[^?#]*\\?(?:[^#]*&)?country_code=([^&#]*)', 1), '+', ' '))
+         END AS country_code
+  FROM captures
+)
+SELECT proxy_url, any_value(target_url) AS target_url, any_value(country_code) AS country_code,
+       coalesce(bool_or(coalesce(target_url = response_url, false)), false) AS matches
+FROM t GROUP BY proxy_url
+"""

@@ -283,3 +283,46 @@ def request_errors(task_snapshot: DataFrame, reasons: DataFrame, relay_key: str
                  else F.concat(F.lit("Invalid seed URL: "), F.col("url")))
     return _v2(bad, reasons, reason, F.lit(SCRAPER_ERROR), F.col("url"), proxy, F.lit(None), _null_s(),
                F.col("checked_at"), exception, ["pos"])
+
+
+# Reference SQL (DuckDB) for error rows built from tables alone.
+RESPONSE_ERRORS_SQL = """
+WITH c AS (SELECT DISTINCT ON (page_id) * FROM captures WHERE status <> 200),
+r AS (
+  SELECT *, CASE WHEN status = 404 THEN 'NOT_FOUND' WHEN status >= 500 THEN 'SERVER_ERROR'
+                 ELSE 'UNEXPECTED_STATUS' END AS reason,
+         coalesce(response_url, original_url) AS req
+  FROM c
+)
+SELECT md5(req || reason) AS error_id, e.error_code, 'Response Error' AS error_type, reason AS error_reason,
+       task_id, run_id AS celery_id, req AS request_url, proxy_url, scraper_name, status AS status_code,
+       response_url, strftime(fetched_at, '%Y-%m-%d') AS date, strftime(fetched_at, '%H:%M:%S') AS time,
+       CAST(NULL AS VARCHAR) AS exception, page_id
+FROM r LEFT JOIN error_reasons e ON e.error_reason = r.reason
+"""
+
+NETWORK_ERRORS_SQL = """
+WITH r AS (
+  SELECT *, CASE WHEN failure_kind = 'DNSLookupError' THEN 'DNS_LOOKUP_FAILURE'
+                 WHEN failure_kind IN ('TimeoutError', 'TCPTimedOutError') THEN 'TIMEOUT'
+                 ELSE 'CONNECTION_ERROR' END AS reason,
+         coalesce(original_url, request_url) AS req
+  FROM fetch_failures
+)
+SELECT md5(req || reason) AS error_id, e.error_code, 'Network Error' AS error_type, reason AS error_reason,
+       task_id, run_id AS celery_id, req AS request_url, request_url AS proxy_url, scraper_name,
+       CAST(NULL AS INTEGER) AS status_code, CAST(NULL AS VARCHAR) AS response_url,
+       strftime(failed_at, '%Y-%m-%d') AS date, strftime(failed_at, '%H:%M:%S') AS time, exception, failure_id
+FROM r LEFT JOIN error_reasons e ON e.error_reason = r.reason
+"""
+
+ERROR_CATEGORY_SQL = """
+SELECT failure_kind,
+       CASE WHEN contains(failure_kind, 'Timeout') OR contains(failure_kind, 'Connection') THEN 'Network'
+            WHEN contains(failure_kind, 'Response') OR contains(failure_kind, 'Status') THEN 'Response'
+            WHEN contains(failure_kind, 'Parsing') THEN 'Parsing'
+            WHEN contains(failure_kind, 'Scraper') THEN 'ScraperConfiguration'
+            ELSE 'General' END AS category,
+       count(*) AS n
+FROM fetch_failures GROUP BY failure_kind
+"""

@@ -133,3 +133,23 @@ def review_errors(captures: DataFrame) -> DataFrame:
         F.date_format("fetched_at", "HH:mm:ss").alias("time"),
         F.concat(F.lit("Could not process "), F.col("original_url")).alias("exception"),
         "run_id")
+
+
+# Reference SQL (DuckDB) over a ``captures`` view.
+SIGNIN_REDIRECTS_SQL = """
+SELECT DISTINCT ON (page_id) page_id, task_id, original_url, response_url FROM captures
+WHERE kind = 'reviews' AND contains(response_url, '/ap/signin')
+"""
+
+REVIEW_ERRORS_SQL = """
+SELECT DISTINCT ON (page_id) page_id, md5(original_url || 'URLProcessingError') AS error_id, task_id,
+       original_url AS request_url, 'General' AS error_category, 'URLProcessingError' AS error_name,
+       CASE WHEN status <> 200 THEN 'Response status ' || CAST(status AS VARCHAR)
+            WHEN html IS NULL OR length(html) = 0 THEN 'Empty response body'
+            ELSE 'Redirected to sign-in page' END AS error_description,
+       scraper_name, strftime(fetched_at, '%Y-%m-%d') AS date, strftime(fetched_at, '%H:%M:%S') AS time,
+       'Could not process ' || original_url AS exception
+FROM captures
+WHERE kind = 'reviews'
+  AND (status <> 200 OR html IS NULL OR length(html) = 0 OR coalesce(contains(response_url, '/ap/signin'), false))
+"""

@@ -206,3 +206,116 @@ def run_capture_coverage(tasks: DataFrame, captures: DataFrame, failures: DataFr
            .join(fails, F.col("id") == fails["task_id"], "left").drop("task_id"))
     return out.select("id", "status", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
                                         for c in ("seeds", "pages", "usable", "failures")])
+
+
+# Reference SQL (DuckDB) over ``tasks`` / ``status_events`` views.  The
+# instant and scraper name are the defaults the named queries use.
+DUE_TASKS_SQL = """
+SELECT id, task_name, start_date, json_extract_string(functionality, '$.cron_time') AS cron_time, task_urls
+FROM tasks
+WHERE status = 'PENDING' AND task_name = 'amz_listing'
+  AND start_date = DATE '2026-03-17'
+  AND json_extract_string(functionality, '$.cron_time') IS NOT NULL
+  AND json_extract_string(functionality, '$.cron_time') <= '09:00'
+"""
+
+EXPLODE_SEEDS_SQL = """
+WITH parts AS (
+  SELECT id, string_split(array_to_string(task_urls, ','), ',') AS p FROM tasks
+  WHERE task_name NOT IN ('amz_browsenodes', 'cvs_browsenodes') AND task_urls IS NOT NULL
+), pieces AS (
+  SELECT id AS task_id, CAST(generate_subscripts(p, 1) AS INTEGER) AS pos, unnest(p) AS piece FROM parts
+)
+SELECT task_id, pos, trim(piece, ' ') AS url FROM pieces WHERE trim(piece, ' ') <> ''
+"""
+
+ROUTE_QUEUE_SQL = """
+SELECT id, task_name,
+       CASE WHEN starts_with(task_name, 'amz') THEN 'amazon'
+            WHEN starts_with(task_name, 'cvs') THEN 'cvs' ELSE 'default' END AS queue,
+       CASE WHEN starts_with(task_name, 'amz') THEN 'amazon.settings' ELSE 'cvs.settings' END AS settings
+FROM tasks
+"""
+
+PENDING_COUNTS_SQL = """
+SELECT task_name, count(*) AS pending,
+       count(*) FILTER (WHERE start_date = DATE '2026-03-17'
+                        AND json_extract_string(functionality, '$.cron_time') <= '09:00') AS due,
+       count(*) FILTER (WHERE json_extract_string(functionality, '$.cron_time') IS NULL) AS no_cron
+FROM tasks WHERE status = 'PENDING' GROUP BY task_name
+"""
+
+_STATUS_EVENTS_CTE = """
+WITH ev AS (SELECT DISTINCT ON (task_id, seq) * FROM status_events)
+"""
+
+TASK_STATE_LATEST_SQL = _STATUS_EVENTS_CTE + """
+SELECT task_id, arg_max_null(status, seq) AS status, arg_max_null(changed_at, seq) AS changed_at,
+       count(DISTINCT seq) AS n_changes, min(changed_at) AS first_at,
+       arg_max_null(status, seq) IN ('COMPLETED', 'FAILED') AS finished
+FROM ev GROUP BY task_id
+"""
+
+ILLEGAL_TRANSITIONS_SQL = _STATUS_EVENTS_CTE + """
+, w AS (SELECT task_id, seq, lag(status) OVER (PARTITION BY task_id ORDER BY seq) AS prev_status, status FROM ev)
+SELECT task_id, seq, prev_status, status FROM w
+WHERE NOT coalesce((prev_status IS NULL AND status = 'PENDING')
+   OR (prev_status = 'PENDING' AND status = 'PUBLISHED')
+   OR (prev_status = 'PUBLISHED' AND status = 'IN_PROGRESS')
+   OR (prev_status = 'IN_PROGRESS' AND status IN ('COMPLETED', 'FAILED'))
+   OR (prev_status = 'FAILED' AND status = 'PENDING'), false)
+"""
+
+TASK_RETRIES_SQL = _STATUS_EVENTS_CTE + """
+SELECT task_id, count(*) FILTER (WHERE status = 'FAILED') AS failures,
+       coalesce(max(seq) FILTER (WHERE status = 'PENDING') > min(seq) FILTER (WHERE status = 'FAILED'), false)
+         AS retried,
+       arg_max_null(status, seq) = 'COMPLETED' AS recovered
+FROM ev GROUP BY task_id HAVING count(*) FILTER (WHERE status = 'FAILED') > 0
+"""
+
+TASK_SNAPSHOT_JOB_SQL = _STATUS_EVENTS_CTE + """
+, latest AS (
+  SELECT task_id, arg_max_null(status, seq) AS status,
+         arg_max(system_info, seq) FILTER (WHERE system_info IS NOT NULL) AS info
+  FROM ev GROUP BY task_id
+)
+SELECT t.id, t.task_name, coalesce(l.status, t.status) AS status, coalesce(l.info, t.system_info) AS system_info,
+       t.celery_task_id, t.start_date
+FROM tasks t LEFT JOIN latest l ON l.task_id = t.id
+"""
+
+TASK_DISPATCH_JOB_SQL = """
+WITH due AS (
+  SELECT id, task_name, task_urls FROM tasks
+  WHERE status = 'PENDING' AND task_name = 'amz_listing' AND start_date = DATE '2026-03-17'
+    AND json_extract_string(functionality, '$.cron_time') <= '09:00'
+), parts AS (
+  SELECT id, task_name, string_split(array_to_string(task_urls, ','), ',') AS p FROM due
+  WHERE task_urls IS NOT NULL
+), pieces AS (
+  SELECT id AS task_id, task_name, CAST(generate_subscripts(p, 1) AS INTEGER) AS pos, unnest(p) AS piece
+  FROM parts
+)
+SELECT task_id, pos, trim(piece, ' ') AS url,
+       CASE WHEN starts_with(task_name, 'amz') THEN 'amazon'
+            WHEN starts_with(task_name, 'cvs') THEN 'cvs' ELSE 'default' END AS queue
+FROM pieces WHERE trim(piece, ' ') <> ''
+"""
+
+RUN_CAPTURE_COVERAGE_SQL = """
+WITH parts AS (
+  SELECT id, string_split(array_to_string(task_urls, ','), ',') AS p FROM tasks
+  WHERE task_name NOT IN ('amz_browsenodes', 'cvs_browsenodes') AND task_urls IS NOT NULL
+), seeds AS (
+  SELECT id, count(*) AS n FROM (SELECT id, unnest(p) AS piece FROM parts) WHERE trim(piece, ' ') <> ''
+  GROUP BY id
+), caps AS (
+  SELECT task_id, count(*) AS pages, count(*) FILTER (WHERE status = 200 AND length(html) > 0) AS usable
+  FROM (SELECT DISTINCT ON (page_id) * FROM captures) GROUP BY task_id
+), fails AS (SELECT task_id, count(*) AS n FROM fetch_failures GROUP BY task_id)
+SELECT t.id, t.status, coalesce(s.n, 0) AS seeds, coalesce(c.pages, 0) AS pages,
+       coalesce(c.usable, 0) AS usable, coalesce(f.n, 0) AS failures
+FROM tasks t LEFT JOIN seeds s ON s.id = t.id LEFT JOIN caps c ON c.task_id = t.id
+LEFT JOIN fails f ON f.task_id = t.id
+"""
