@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.text import py_strip
 from shoplens.functions.urls import product_id
 from shoplens.operators.select import Field, S, C, elements, gather, select_path, distinct_matches
-from shoplens.sources.captures import page_nodes, usable_pages
+from shoplens.sources.captures import page_meta, page_nodes
 
 SOURCE = "Amazon"
 MAX_VARIANTS = 3    # variant links followed per product
@@ -44,7 +44,7 @@ def _without(arr: F.Column, value: F.Column) -> F.Column:
 def detail_pages(captures: DataFrame) -> DataFrame:
     """Usable detail pages with product id and title text (NULL when untitled)."""
     nodes = page_nodes(captures, "detail")
-    pages = usable_pages(captures, "detail").withColumn("product_id", product_id("original_url"))
+    pages = page_meta(captures, "detail").withColumn("product_id", product_id("original_url"))
     got = gather(nodes, None, ("page_id",), [TITLE], pages.select("page_id"))
     return pages.join(got, "page_id")
 
@@ -56,7 +56,7 @@ def titled_pages(captures: DataFrame) -> DataFrame:
 def product_details(captures: DataFrame) -> DataFrame:
     """One wide row per titled product page."""
     nodes = page_nodes(captures, "detail")
-    pages = usable_pages(captures, "detail").withColumn("product_id", product_id("original_url"))
+    pages = page_meta(captures, "detail").withColumn("product_id", product_id("original_url"))
     got = gather(nodes, None, ("page_id",), DETAIL_FIELDS, pages.select("page_id"))
     rows = pages.join(got.filter(F.col("title").isNotNull()), "page_id")
     variants = _without(F.col("variant_ids"), F.col("product_id"))

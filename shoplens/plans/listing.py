@@ -15,7 +15,7 @@ from shoplens.functions.urls import product_id, query_param, url_join, url_origi
 from shoplens.operators.asof import next_at_or_after
 from shoplens.operators.select import (Field, S, C, as_scope, elements, gather, ranked,
                                        subtree_text)
-from shoplens.sources.captures import distinct_captures, page_nodes, usable_pages
+from shoplens.sources.captures import page_meta, page_nodes
 
 SOURCE = "Amazon"
 MAX_ADS = 10          # brand-ad cards kept per page
@@ -87,7 +87,7 @@ def _base_url() -> F.Column:
 def product_card_rows(captures: DataFrame) -> DataFrame:
     """Kept product cards with page metadata (internal wide form)."""
     nodes = page_nodes(captures, "listing")
-    pages = usable_pages(captures, "listing")
+    pages = page_meta(captures, "listing")
     cards = ranked(elements(nodes, S("div", has="data-asin")), ("page_id",), "card_pos")
     keys = ("page_id", "card_pos")
     got = gather(nodes, as_scope(cards, keys), keys, CARD_FIELDS, cards.select(*keys))
@@ -119,7 +119,7 @@ def _ad_cards(nodes: DataFrame) -> DataFrame:
 def brand_ads(captures: DataFrame) -> DataFrame:
     """The first ten brand-ad cards of each listing page."""
     nodes = page_nodes(captures, "listing")
-    pages = usable_pages(captures, "listing")
+    pages = page_meta(captures, "listing")
     ads = _ad_cards(nodes)
     keys = ("page_id", "ad_pos")
     got = gather(nodes, as_scope(ads, keys), keys, AD_FIELDS, ads.select(*keys))
@@ -133,7 +133,7 @@ def brand_ads(captures: DataFrame) -> DataFrame:
 def brand_ad_products(captures: DataFrame) -> DataFrame:
     """Products nested in the first ten brand-ad cards of each page."""
     nodes = page_nodes(captures, "listing")
-    pages = usable_pages(captures, "listing")
+    pages = page_meta(captures, "listing")
     ads = _ad_cards(nodes)
     prods = (elements(nodes, S(has="data-asin")).alias("p")
              .join(ads.select("page_id", "ad_pos", F.col("node_id").alias("a_node"),
@@ -158,7 +158,7 @@ def brand_ad_products(captures: DataFrame) -> DataFrame:
 def video_ads(captures: DataFrame) -> DataFrame:
     """One row per sponsored video ad."""
     nodes = page_nodes(captures, "listing")
-    pages = usable_pages(captures, "listing")
+    pages = page_meta(captures, "listing")
     vids = ranked(elements(nodes, S("span", "sbv-video-single-product")), ("page_id",), "video_pos")
     keys = ("page_id", "video_pos")
     got = gather(nodes, as_scope(vids, keys), keys, VIDEO_FIELDS, vids.select(*keys))
@@ -171,7 +171,7 @@ def video_ads(captures: DataFrame) -> DataFrame:
 def page_template(captures: DataFrame) -> DataFrame:
     """Card template label and product-candidate count of each listing page."""
     nodes = page_nodes(captures, "listing")
-    pages = usable_pages(captures, "listing")
+    pages = page_meta(captures, "listing")
     got = gather(nodes, None, ("page_id",), TEMPLATE_FIELDS, pages.select("page_id"))
     c1, c2, c3 = F.col("c1"), F.col("c2"), F.col("c3")
     template = (F.when((c1 > 0) & (c1 < 5), F.lit(TEMPLATE_GENERAL))
@@ -184,7 +184,7 @@ def page_template(captures: DataFrame) -> DataFrame:
 
 def empty_listing_pages(captures: DataFrame) -> DataFrame:
     """Listing pages on which no product candidates were detected."""
-    pages = usable_pages(captures, "listing")
+    pages = page_meta(captures, "listing")
     return (page_template(captures).filter(F.col("n_candidates") == 0)
             .join(pages, "page_id")
             .select("page_id", "template", F.col("original_url").alias("request_url"), "response_url"))
@@ -193,7 +193,7 @@ def empty_listing_pages(captures: DataFrame) -> DataFrame:
 def next_page_links(captures: DataFrame) -> DataFrame:
     """Next search-results page link of each listing page before the fifth."""
     nodes = page_nodes(captures, "listing")
-    pages = usable_pages(captures, "listing").filter(F.col("page_count") < MAX_PAGES)
+    pages = page_meta(captures, "listing").filter(F.col("page_count") < MAX_PAGES)
     got = gather(nodes, None, ("page_id",), NEXT_FIELDS, pages.select("page_id"))
     return (got.filter(F.col("next_href").isNotNull()).join(pages, "page_id")
             .select("page_id", "run_id", (F.col("page_count") + 1).cast("int").alias("next_page"),
@@ -246,13 +246,13 @@ def walk_chain(starts: DataFrame, links: DataFrame, candidates: DataFrame, key_p
 
 def listing_chain_walk(captures: DataFrame) -> DataFrame:
     """Every page reached from each listing seed page along next-page links."""
-    pages = usable_pages(captures, "listing")
+    pages = page_meta(captures, "listing")
     starts = (pages.filter(F.col("page_count") == 1)
               .select(F.col("page_id").alias("start_page_id"), "page_id", "status", "fetched_at"))
     links = (next_page_links(captures).join(pages.select("page_id", "fetched_at"), "page_id")
              .select("page_id", "run_id", F.col("next_url").alias("next_url"),
                      F.col("next_page"), "fetched_at"))
-    cands = distinct_captures(captures).select(
+    cands = page_meta(captures, usable=False).select(
         "page_id", "status", "fetched_at", "run_id", F.col("response_url"), "page_count")
     walked = walk_chain(starts, links, cands,
                         [("run_id", "run_id"), ("next_url", "response_url"), ("next_page", "page_count")],
@@ -282,7 +282,7 @@ def listing_items(captures: DataFrame) -> DataFrame:
     ``item_pos`` is the position of the item's scope among scopes of the same
     item type on the page; pages without product candidates give no cards.
     """
-    pages = usable_pages(captures, "listing")
+    pages = page_meta(captures, "listing")
     empty = empty_listing_pages(captures).select("page_id")
     cards = product_card_rows(captures).join(empty, "page_id", "left_anti")
     w = Window.partitionBy("page_id", "type").orderBy("card_pos")

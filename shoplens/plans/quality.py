@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from shoplens.functions.errors import error_id, network_reason, response_reason
 from shoplens.functions.urls import url_origin
 from shoplens.plans import detail, listing, offers, reviews
-from shoplens.sources.captures import distinct_captures, read_captures
+from shoplens.sources.captures import page_meta, read_captures
 
 DIMENSION_BROADCAST_ROWS = 10_000
 
@@ -67,7 +67,7 @@ def _null_s() -> Column:
 
 def response_errors(captures: DataFrame, reasons: DataFrame) -> DataFrame:
     """One row per capture whose HTTP status is not 200."""
-    caps = distinct_captures(captures).filter(F.col("status") != 200)
+    caps = page_meta(captures, usable=False).filter(F.col("status") != 200)
     return _v2(caps, reasons, response_reason(F.col("status")), F.lit(RESPONSE_ERROR),
                F.coalesce("response_url", "original_url"), F.col("proxy_url"), F.col("status"),
                F.col("response_url"), F.col("fetched_at"), _null_s(), ["page_id"])
@@ -132,9 +132,9 @@ def missing_attribute_errors(captures: DataFrame, reasons: DataFrame) -> DataFra
 def detail_raw_fields(captures: DataFrame) -> DataFrame:
     """Usable detail pages with their raw (unstripped) required fields."""
     from shoplens.operators.select import gather
-    from shoplens.sources.captures import page_nodes, usable_pages
+    from shoplens.sources.captures import page_meta, page_nodes
     nodes = page_nodes(captures, "detail")
-    pages = usable_pages(captures, "detail")
+    pages = page_meta(captures, "detail")
     fields = [detail.TITLE] + [f for f in detail.DETAIL_FIELDS if f.name in ("price", "brand", "rating")]
     got = gather(nodes, None, ("page_id",), fields, pages.select("page_id"))
     return pages.join(got, "page_id").withColumnRenamed("price", "price_raw").withColumnRenamed("brand", "brand_raw")
@@ -143,7 +143,7 @@ def detail_raw_fields(captures: DataFrame) -> DataFrame:
 def invalid_response_errors(captures: DataFrame, reasons: DataFrame) -> DataFrame:
     """One row per listing page without product candidates."""
     empty = listing.empty_listing_pages(captures).select("page_id")
-    pages = distinct_captures(captures, "listing").join(empty, "page_id", "left_semi")
+    pages = page_meta(captures, "listing", usable=False).join(empty, "page_id", "left_semi")
     return _v2(pages, reasons, F.lit("INVALID_RESPONSE"), F.lit(RESPONSE_ERROR),
                F.coalesce("response_url", "original_url"), _null_s(), F.lit(None), _null_s(),
                F.col("fetched_at"), F.lit("No products detected on the page."), ["page_id"])
@@ -223,7 +223,7 @@ def structure_errors(captures: DataFrame, reasons: DataFrame) -> DataFrame:
     UNKNOWN_ERROR; all are Parsing Errors.
     """
     from pyspark.sql import Window
-    from shoplens.sources.captures import page_nodes, usable_pages
+    from shoplens.sources.captures import page_meta, page_nodes
     out = None
     for scope, kind, step, reason in STRUCTURE_SCOPES:
         nodes = page_nodes(captures, kind)
@@ -232,7 +232,7 @@ def structure_errors(captures: DataFrame, reasons: DataFrame) -> DataFrame:
         bad = el.filter(~F.col("closed")).select("page_id", "scope_pos", F.lit(scope).alias("scope"),
                                                  F.lit(reason).alias("reason"))
         out = bad if out is None else out.unionByName(bad)
-    pages = usable_pages(captures)
+    pages = page_meta(captures)
     rows = out.join(pages, "page_id")
     return _v2(rows, reasons, F.col("reason"), F.lit(PARSING_ERROR), F.col("original_url"),
                F.col("proxy_url"), F.lit(None), F.col("response_url"), F.col("fetched_at"),

@@ -14,8 +14,7 @@ from shoplens.functions.errors import error_category, error_id
 from shoplens.functions.text import py_strip
 from shoplens.operators.select import Field, S, as_scope, elements, gather, ranked, select_path
 from shoplens.plans.listing import walk_chain
-from shoplens.sources.captures import (SIGNIN_MARK, distinct_captures, not_signin, page_nodes,
-                                       usable_pages)
+from shoplens.sources.captures import SIGNIN_MARK, not_signin, page_meta, page_nodes
 
 NA = "N/A"
 NO_VOTES = "0"
@@ -42,7 +41,7 @@ NEXT_LINK = (S("li", "a-last"), S("a"))
 
 def review_pages(captures: DataFrame) -> DataFrame:
     """Usable review pages (not sign-in redirects), one row per page."""
-    return usable_pages(captures, "reviews").filter(not_signin())
+    return page_meta(captures, "reviews").filter(not_signin())
 
 
 def review_rows(captures: DataFrame) -> DataFrame:
@@ -95,7 +94,7 @@ def review_chain_walk(captures: DataFrame) -> DataFrame:
     links = (nxt.join(pages, "page_id")
              .select("page_id", "run_id", "original_url", (F.col("page_count") + 1).alias("next_page"),
                      "fetched_at"))
-    cands = distinct_captures(captures).select("page_id", "status", "fetched_at", "run_id",
+    cands = page_meta(captures, usable=False).select("page_id", "status", "fetched_at", "run_id",
                                                "original_url", "page_count")
     walked = walk_chain(starts, links, cands,
                         [("run_id", "run_id"), ("original_url", "original_url"), ("next_page", "page_count")],
@@ -118,7 +117,7 @@ def signin_redirects(captures: DataFrame) -> DataFrame:
 
 def review_errors(captures: DataFrame) -> DataFrame:
     """v1 error rows for review captures that could not be processed."""
-    caps = distinct_captures(captures, "reviews")
+    caps = page_meta(captures, "reviews", usable=False)
     signin = F.coalesce(F.col("response_url").contains(SIGNIN_MARK), F.lit(False))
     bad = caps.filter((F.col("status") != 200) | ~F.col("has_body") | signin)
     description = (F.when(F.col("status") != 200, F.concat(F.lit("Response status "), F.col("status").cast("string")))

@@ -18,12 +18,15 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "shoplens",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
     """A session with the settings the extraction plans assume.
 
     UTC session time zone (all capture and log times are UTC), AQE with
     partition coalescing and skew-join splitting, bounded Arrow batches for
-    large HTML bodies, and the Spark UI off.
+    large HTML bodies (the parquet reader's batch is kept small too, since a
+    batch of page bodies is megabytes per row group column), and the Spark
+    UI off.  ``driver_memory`` only takes effect when the session starts the
+    JVM (local mode).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -34,9 +37,12 @@ def build_session(master: str | None = None, app_name: str = "shoplens",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
+        .config("spark.sql.parquet.columnarReaderBatchSize", "512")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.ui.enabled", "false")
     )
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

@@ -86,17 +86,23 @@ def distinct_captures(captures: DataFrame, kind: str | None = None) -> DataFrame
 
 
 class NodeStore:
-    """Shredded node tables, materialised once per capture input.
+    """Derived capture tables, materialised once per capture input.
 
-    The node table of the usable pages of a capture table is written as
-    parquet (partitioned by page kind, so a plan reading only listing pages
-    prunes the rest) under the session's work folder, and reused by every
-    plan over the same input files.  Writing it cuts the lineage: a lost
-    executor re-reads parquet instead of re-parsing HTML.
+    Two tables are written under the session's work folder and reused by
+    every plan over the same input:
+
+    * ``meta``: one row per page_id with the capture's metadata, whether it
+      has a body and whether it is usable -- so plans never scan the HTML
+      column again just to filter or join on page metadata;
+    * ``nodes``: the shredded node table of the usable pages, partitioned by
+      page kind so a plan reading only listing pages prunes the rest.
+
+    Writing them cuts the lineage: a lost executor re-reads parquet instead
+    of re-parsing HTML.
     """
 
     _lock = threading.Lock()
-    _tables: dict[tuple, str] = {}
+    _tables: dict[tuple, tuple[str, str]] = {}
 
     @classmethod
     def _key(cls, captures: DataFrame) -> tuple | None:
@@ -108,32 +114,58 @@ class NodeStore:
         return (files, captures.sparkSession.sparkContext.applicationId, plan)
 
     @classmethod
-    def nodes(cls, captures: DataFrame, kind: str | None = None) -> DataFrame:
+    def paths(cls, captures: DataFrame) -> tuple[str, str]:
         spark = captures.sparkSession
         key = cls._key(captures)
         with cls._lock:
-            path = cls._tables.get(key) if key is not None else None
-            if path is None:
-                path = cls._write(spark, captures)
+            paths = cls._tables.get(key) if key is not None else None
+            if paths is None:
+                paths = cls._write(spark, captures)
                 if key is not None:
-                    cls._tables[key] = path
-        nodes = spark.read.parquet(path)
+                    cls._tables[key] = paths
+        return paths
+
+    @classmethod
+    def nodes(cls, captures: DataFrame, kind: str | None = None) -> DataFrame:
+        nodes = captures.sparkSession.read.parquet(cls.paths(captures)[1])
         if kind is not None:
             nodes = nodes.filter(F.col("page_kind") == kind)
         return nodes
 
+    @classmethod
+    def meta(cls, captures: DataFrame) -> DataFrame:
+        return captures.sparkSession.read.parquet(cls.paths(captures)[0])
+
     @staticmethod
-    def _write(spark: SparkSession, captures: DataFrame) -> str:
-        path = scratch_path(spark, "nodes")
+    def _write(spark: SparkSession, captures: DataFrame) -> tuple[str, str]:
+        meta_path = scratch_path(spark, "pages")
+        node_path = scratch_path(spark, "nodes")
+        meta = distinct_captures(captures).withColumn(
+            "usable", (F.col("status") == 200) & F.col("has_body"))
+        meta.write.mode("overwrite").option("compression", "zstd").parquet(meta_path)
         pages = usable_pages(captures, with_html=True).select("page_id", "kind", "html")
         # The dedup shuffle already hash-partitions pages by page_id; the
         # shred is narrow on top of it and the page kind rides along.
         nodes = shred(pages, carry_kind=True)
         (nodes.write.mode("overwrite").partitionBy("page_kind")
-              .option("compression", "zstd").parquet(path))
-        return path
+              .option("compression", "zstd").parquet(node_path))
+        return meta_path, node_path
 
 
 def page_nodes(captures: DataFrame, kind: str | None = None) -> DataFrame:
     """Node table of the usable pages of ``captures`` (optionally one kind)."""
     return NodeStore.nodes(captures, kind)
+
+
+def page_meta(captures: DataFrame, kind: str | None = None, usable: bool = True) -> DataFrame:
+    """Capture metadata, one row per page_id, from the materialised table.
+
+    Same rows as ``usable_pages`` (or ``distinct_captures`` with
+    ``usable=False``) without scanning the HTML column again.
+    """
+    meta = NodeStore.meta(captures)
+    if kind is not None:
+        meta = meta.filter(F.col("kind") == kind)
+    if usable:
+        return meta.filter(F.col("usable")).select(*META_COLUMNS)
+    return meta.select(*META_COLUMNS, "has_body")
