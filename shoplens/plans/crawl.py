@@ -207,12 +207,19 @@ def ingest(log: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     held = _existing(spark, quarantine_path)
     if held is not None:
         bad = bad.join(held.select("event_id"), "event_id", "left_anti")
-    good.withColumn("day", F.to_date("ts")).write.mode("append").partitionBy("day").parquet(table_path)
+    good = good.withColumn("day", F.to_date("ts"))
+    schema = good.schema
+    good.write.mode("append").partitionBy("day").parquet(table_path)
     bad.write.mode("append").parquet(quarantine_path)
-    return spark.read.parquet(table_path).select(*EVENT_TABLE_COLUMNS)
+    return spark.read.schema(schema).parquet(table_path).select(*EVENT_TABLE_COLUMNS)
 
 
 def _existing(spark, path: str) -> DataFrame | None:
+    """A table written by an earlier run, or None before the first one."""
+    import os
+    local = path[5:] if path.startswith("file:") else path
+    if "://" not in local and not os.path.exists(local):
+        return None
     try:
         return spark.read.parquet(path)
     except Exception:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.operators.shred import shred
+from shoplens.operators.shred import NODE_SCHEMA, shred
 from shoplens.session import scratch_path
 
 CAPTURE_SCHEMA = T.StructType([
@@ -37,6 +37,10 @@ CAPTURE_SCHEMA = T.StructType([
 
 META_COLUMNS = [f.name for f in CAPTURE_SCHEMA.fields if f.name != "html"]
 
+META_TABLE_SCHEMA = T.StructType([f for f in CAPTURE_SCHEMA.fields if f.name != "html"] + [
+    T.StructField("has_body", T.BooleanType()), T.StructField("usable", T.BooleanType())])
+NODE_TABLE_SCHEMA = T.StructType(NODE_SCHEMA.fields + [T.StructField("page_kind", T.StringType())])
+
 SIGNIN_MARK = "/ap/signin"
 
 
@@ -127,14 +131,14 @@ class NodeStore:
 
     @classmethod
     def nodes(cls, captures: DataFrame, kind: str | None = None) -> DataFrame:
-        nodes = captures.sparkSession.read.parquet(cls.paths(captures)[1])
+        nodes = captures.sparkSession.read.schema(NODE_TABLE_SCHEMA).parquet(cls.paths(captures)[1])
         if kind is not None:
             nodes = nodes.filter(F.col("page_kind") == kind)
         return nodes
 
     @classmethod
     def meta(cls, captures: DataFrame) -> DataFrame:
-        return captures.sparkSession.read.parquet(cls.paths(captures)[0])
+        return captures.sparkSession.read.schema(META_TABLE_SCHEMA).parquet(cls.paths(captures)[0])
 
     @staticmethod
     def _write(spark: SparkSession, captures: DataFrame) -> tuple[str, str]:
