@@ -173,61 +173,101 @@ def subtree_text(nodes: DataFrame, elems: DataFrame, keys: tuple[str, ...], name
     return agg
 
 
+def _matches_by_last_step(nodes: DataFrame, anc: DataFrame | None, group: list[Field],
+                          keys: tuple[str, ...], child: bool) -> DataFrame:
+    """Matches of several fields' last steps below one ancestor frame, in one join.
+
+    Every field contributes its candidates tagged with the field name; the
+    union meets the ancestor frame once, so fields sharing a scope (and a
+    path prefix) cost one join instead of one each.
+    """
+    parts = []
+    for f in group:
+        last = f.path[-1]
+        cand = nodes.filter(last.cond()).select(
+            "page_id", "node_id", "end_id", "parent_id", F.lit(f.name).alias("_f"), _value(f.take).alias("_v"))
+        if f.many and f.take.startswith("attr:"):
+            cand = cand.filter(F.col("_v").isNotNull())
+        parts.append(cand)
+    cands = parts[0]
+    for p in parts[1:]:
+        cands = cands.unionByName(p)
+    if anc is None:
+        return cands.select("page_id", "node_id", "end_id", "_f", "_v")
+    c = cands.alias("c")
+    a = anc.alias("a")
+    if child:
+        cond = (F.col("c.page_id") == F.col("a.page_id")) & (F.col("c.parent_id") == F.col("a.s_node"))
+    else:
+        cond = ((F.col("c.page_id") == F.col("a.page_id")) & (F.col("c.node_id") > F.col("a.s_node"))
+                & (F.col("c.node_id") <= F.col("a.s_end")))
+    return a.join(c, cond).select(
+        F.col("a.page_id").alias("page_id"), *[F.col(f"a.{k}").alias(k) for k in keys],
+        F.col("c.node_id").alias("node_id"), F.col("c.end_id").alias("end_id"),
+        F.col("c._f").alias("_f"), F.col("c._v").alias("_v"))
+
+
 def gather(nodes: DataFrame, scope: DataFrame | None, keys: tuple[str, ...],
            fields: list[Field], base: DataFrame) -> DataFrame:
     """Evaluate ``fields`` for every scope row of ``base`` in one plan.
 
     ``scope`` is an ``as_scope`` frame (None for page-wide fields, keys
     ``('page_id',)``); ``base`` carries the key columns and is left-joined so
-    scopes without matches keep NULL / 0 / false fields.
+    scopes without matches keep NULL / 0 / false fields.  Fields are grouped
+    by path prefix: each group's last steps meet their ancestors in a single
+    join, and all groups fold in a single aggregation.
     """
     keys = tuple(k for k in keys if k != "page_id")
     all_keys = ("page_id", *keys)
+    groups: dict[tuple, list[Field]] = {}
+    for f in fields:
+        groups.setdefault((f.path[:-1], f.path[-1].child), []).append(f)
     parts = []
-    inner_fields = []
+    for (prefix, child), group in groups.items():
+        if prefix:
+            pre = select_path(nodes, prefix, scope, keys)
+            anc = distinct_matches(pre, keys).select(
+                "page_id", *keys, F.col("node_id").alias("s_node"), F.col("end_id").alias("s_end"))
+        else:
+            anc = scope
+        m = _matches_by_last_step(nodes, anc, group, keys, child)
+        if prefix and any(f.many or f.take == "count" for f in group):
+            m = m.dropDuplicates(["page_id", *keys, "node_id", "_f"])
+        parts.append(m)
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    aggs = []
+    for f in fields:
+        is_f = F.col("_f") == f.name
+        if f.take == "exists":
+            aggs.append(F.max(F.when(is_f, F.lit(True))).alias(f.name))
+        elif f.take == "count":
+            aggs.append(F.count(F.when(is_f, F.lit(1))).alias(f.name))
+        elif f.take == "inner":
+            aggs.append(F.min_by(F.struct("node_id", "end_id"), F.when(is_f, F.col("node_id")))
+                        .alias(f"_inner_{f.name}"))
+        elif f.many:
+            aggs.append(F.collect_list(F.when(is_f, F.struct(F.col("node_id").alias("pos"),
+                                                             F.col("_v").alias("value")))).alias(f.name))
+        else:
+            aggs.append(F.min_by(F.col("_v"), F.when(is_f, F.col("node_id"))).alias(f.name))
+    folded = union.groupBy(*all_keys).agg(*aggs)
+    out = base.join(folded, list(all_keys), "left")
     for f in fields:
-        m = select_path(nodes, f.path, scope, keys)
-        if f.take == "inner":
-            inner_fields.append((f, m))
+        if f.take == "exists":
+            out = out.withColumn(f.name, F.coalesce(F.col(f.name), F.lit(False)))
+        elif f.take == "count":
+            out = out.withColumn(f.name, F.coalesce(F.col(f.name), F.lit(0)).cast("int"))
+        elif f.many:
+            out = out.withColumn(f.name, F.transform(
+                F.array_sort(F.coalesce(F.col(f.name), F.array())), lambda x: x["value"]))
+    for f in fields:
+        if f.take != "inner":
             continue
-        v = _value(f.take)
-        if f.many and f.take.startswith("attr:"):
-            m = m.filter(v.isNotNull())
-        if f.many:
-            m = distinct_matches(m, keys)
-        parts.append(m.select(*all_keys, F.lit(f.name).alias("_f"), "node_id", v.alias("_v")))
-    out = base
-    if parts:
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        aggs = []
-        for f in fields:
-            if f.take == "inner":
-                continue
-            is_f = F.col("_f") == f.name
-            if f.take == "exists":
-                aggs.append(F.max(F.when(is_f, F.lit(True))).alias(f.name))
-            elif f.take == "count":
-                aggs.append(F.count(F.when(is_f, F.lit(1))).alias(f.name))
-            elif f.many:
-                aggs.append(F.collect_list(F.when(is_f, F.struct(F.col("node_id").alias("pos"),
-                                                                 F.col("_v").alias("value")))).alias(f.name))
-            else:
-                aggs.append(F.min_by(F.col("_v"), F.when(is_f, F.col("node_id"))).alias(f.name))
-        folded = union.groupBy(*all_keys).agg(*aggs)
-        out = out.join(folded, list(all_keys), "left")
-        for f in fields:
-            if f.take == "exists":
-                out = out.withColumn(f.name, F.coalesce(F.col(f.name), F.lit(False)))
-            elif f.take == "count":
-                out = out.withColumn(f.name, F.coalesce(F.col(f.name), F.lit(0)).cast("int"))
-            elif f.many and f.take not in ("exists", "count"):
-                out = out.withColumn(f.name, F.transform(
-                    F.array_sort(F.coalesce(F.col(f.name), F.array())), lambda x: x["value"]))
-    for f, m in inner_fields:
-        first = m.groupBy(*all_keys).agg(F.min_by(F.struct("node_id", "end_id"), F.col("node_id")).alias("_m"))
-        first = first.select(*all_keys, F.col("_m.node_id").alias("node_id"), F.col("_m.end_id").alias("end_id"))
+        col = f"_inner_{f.name}"
+        first = out.filter(F.col(col).isNotNull()).select(
+            *all_keys, F.col(f"{col}.node_id").alias("node_id"), F.col(f"{col}.end_id").alias("end_id"))
         txt = subtree_text(nodes, first, all_keys, f.name)
-        out = out.join(txt, list(all_keys), "left")
+        out = out.join(txt, list(all_keys), "left").drop(col)
     return out

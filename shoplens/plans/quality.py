@@ -35,10 +35,21 @@ ERROR_REASON_SCHEMA = T.StructType([
 ])
 
 
+_SIZE_CHECKED: dict[tuple, bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint only after checking the row count is bounded."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    """Broadcast hint only after checking the row count is bounded.
+
+    The check (a bounded count) runs once per distinct input plan and
+    session; larger inputs fall back to a shuffled join.
+    """
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    small = _SIZE_CHECKED.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SIZE_CHECKED[key] = small
+    return F.broadcast(df) if small else df
 
 
 def with_codes(rows: DataFrame, reasons: DataFrame) -> DataFrame:
