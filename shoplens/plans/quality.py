@@ -112,34 +112,53 @@ def _missing(col: str) -> Column:
     return F.col(col).isNull() | (F.col(col) == "")
 
 
-def missing_attribute_errors(captures: DataFrame, reasons: DataFrame) -> DataFrame:
-    """Required fields missing from kept cards and detail pages."""
-    cards = listing.product_card_rows(captures)
-    card_missing = None
-    for f in CARD_REQUIRED:
-        part = cards.filter(_missing(f)).select(
-            "page_id", F.col("card_pos").alias("item_pos"), F.lit(f).alias("field"), "task_id", "run_id",
-            "scraper_name", "original_url", "response_url", "fetched_at")
-        card_missing = part if card_missing is None else card_missing.unionByName(part)
-    raw = detail_raw_fields(captures)
-    untitled = raw.filter(F.col("title").isNull()).select(
-        "page_id", F.lit(0).alias("item_pos"), F.lit("product_name").alias("field"), "task_id", "run_id",
-        "scraper_name", "original_url", "response_url", "fetched_at")
-    parts = [card_missing, untitled]
-    titled = raw.filter(F.col("title").isNotNull())
-    for name, col in DETAIL_REQUIRED:
-        parts.append(titled.filter(_missing(col)).select(
-            "page_id", F.lit(0).alias("item_pos"), F.lit(name).alias("field"), "task_id", "run_id",
-            "scraper_name", "original_url", "response_url", "fetched_at"))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+_ERROR_SOURCE_COLUMNS = ["page_id", "item_pos", "field", "task_id", "run_id", "scraper_name",
+                         "original_url", "response_url", "fetched_at"]
+
+
+def _missing_rows(rows: DataFrame, reasons: DataFrame) -> DataFrame:
     return _v2(rows, reasons, F.lit("MISSING_ATTRIBUTE"), F.lit(PARSING_ERROR), F.col("original_url"),
                F.col("response_url"), F.lit(None), _null_s(), F.col("fetched_at"),
                F.concat(F.lit("Missing attribute: "), F.col("field")),
                ["page_id", "item_pos", "field"]).withColumn("item_pos", F.col("item_pos").cast("int"))
 
 
+def _missing_fields(checks: list[tuple[str, str]]) -> Column:
+    """Names of the checked fields whose value is NULL or empty, in order."""
+    flagged = F.array(*[F.when(_missing(col), F.lit(name)) for name, col in checks])
+    return F.filter(flagged, lambda x: x.isNotNull())
+
+
+def card_missing_attribute_errors(cards: DataFrame, reasons: DataFrame) -> DataFrame:
+    """Required card fields (name, price, image) that are NULL or empty.
+
+    ``cards`` is ``listing.product_card_rows`` output, so a job that already
+    built the cards reuses them; one pass flags every field of a card.
+    """
+    rows = cards.select(
+        "page_id", F.col("card_pos").alias("item_pos"),
+        F.explode(_missing_fields([(f, f) for f in CARD_REQUIRED])).alias("field"), *_ERROR_SOURCE_COLUMNS[3:])
+    return _missing_rows(rows, reasons)
+
+
+def detail_missing_attribute_errors(captures: DataFrame, reasons: DataFrame) -> DataFrame:
+    """Untitled detail pages, and required detail fields that are NULL or empty."""
+    raw = detail_raw_fields(captures)
+    fields = F.when(F.col("title").isNull(), F.array(F.lit("product_name"))).otherwise(
+        _missing_fields(DETAIL_REQUIRED))
+    rows = raw.select("page_id", F.lit(0).alias("item_pos"), F.explode(fields).alias("field"),
+                      *_ERROR_SOURCE_COLUMNS[3:])
+    return _missing_rows(rows, reasons)
+
+
+def missing_attribute_errors(captures: DataFrame, reasons: DataFrame,
+                             cards: DataFrame | None = None) -> DataFrame:
+    """Required fields missing from kept cards and detail pages."""
+    cards = listing.product_card_rows(captures) if cards is None else cards
+    return (card_missing_attribute_errors(cards, reasons)
+            .unionByName(detail_missing_attribute_errors(captures, reasons)))
+
+
 def detail_raw_fields(captures: DataFrame) -> DataFrame:
     """Usable detail pages with their raw (unstripped) required fields."""
     from shoplens.operators.select import gather
@@ -151,9 +170,10 @@ def detail_raw_fields(captures: DataFrame) -> DataFrame:
     return pages.join(got, "page_id").withColumnRenamed("price", "price_raw").withColumnRenamed("brand", "brand_raw")
 
 
-def invalid_response_errors(captures: DataFrame, reasons: DataFrame) -> DataFrame:
+def invalid_response_errors(captures: DataFrame, reasons: DataFrame,
+                            template: DataFrame | None = None) -> DataFrame:
     """One row per listing page without product candidates."""
-    empty = listing.empty_listing_pages(captures).select("page_id")
+    empty = listing.empty_listing_pages(captures, template).select("page_id")
     pages = page_meta(captures, "listing", usable=False).join(empty, "page_id", "left_semi")
     return _v2(pages, reasons, F.lit("INVALID_RESPONSE"), F.lit(RESPONSE_ERROR),
                F.coalesce("response_url", "original_url"), _null_s(), F.lit(None), _null_s(),

@@ -68,16 +68,19 @@ class CaptureItemStream:
         fresh_ids = new_keys(ids, spark, self.pages, batch_id, ["page_id"])
         caps = batch.join(fresh_ids, "page_id", "left_semi").persist()
         write_batch(caps.select("page_id").distinct(), self.pages, batch_id)
-        items = listing.listing_items(caps).drop("content")
+        cards = listing.product_card_rows(caps).persist()
+        template = listing.page_template(caps).persist()
+        items = listing.listing_items(caps, cards, template).drop("content")
         write_batch(items, self.table("listing"), batch_id)
         write_batch(detail.product_details(caps), self.table("detail"), batch_id)
         write_batch(offers.seller_offers(caps).select(
             "page_id", "product_id", "ships_from", "sold_by", "returns", "customer_service", "n_texts",
             "task_id", "run_id", "scraper_name"), self.table("offers"), batch_id)
         write_batch(reviews.review_rows(caps), self.table("reviews"), batch_id)
-        errors = capture_error_rows(caps, self.reasons)
+        errors = capture_error_rows(caps, self.reasons, cards, template)
         write_batch(errors, self.table("errors"), batch_id)
-        caps.unpersist()
+        for df in (cards, template, caps):
+            df.unpersist()
 
     def start(self, spark: SparkSession, capture_dir: str, max_files: int | None = None):
         reader = spark.readStream.schema(CAPTURE_SCHEMA)
@@ -100,12 +103,13 @@ class CaptureItemStream:
         return out
 
 
-def capture_error_rows(captures: DataFrame, reasons: DataFrame) -> DataFrame:
+def capture_error_rows(captures: DataFrame, reasons: DataFrame, cards: DataFrame | None = None,
+                       template: DataFrame | None = None) -> DataFrame:
     """Capture-derived error rows (everything but network failures), v2 shape."""
     parts = [
         quality.response_errors(captures, reasons),
-        quality.missing_attribute_errors(captures, reasons),
-        quality.invalid_response_errors(captures, reasons),
+        quality.missing_attribute_errors(captures, reasons, cards),
+        quality.invalid_response_errors(captures, reasons, template),
         quality.offer_short_panel_errors(captures, reasons),
         quality.review_errors_v2(captures),
     ]
