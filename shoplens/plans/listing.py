@@ -182,10 +182,11 @@ def page_template(captures: DataFrame) -> DataFrame:
     return got.select("page_id", template.alias("template"), n.cast("int").alias("n_candidates"))
 
 
-def empty_listing_pages(captures: DataFrame) -> DataFrame:
+def empty_listing_pages(captures: DataFrame, template: DataFrame | None = None) -> DataFrame:
     """Listing pages on which no product candidates were detected."""
     pages = page_meta(captures, "listing")
-    return (page_template(captures).filter(F.col("n_candidates") == 0)
+    template = page_template(captures) if template is None else template
+    return (template.filter(F.col("n_candidates") == 0)
             .join(pages, "page_id")
             .select("page_id", "template", F.col("original_url").alias("request_url"), "response_url"))
 
@@ -276,15 +277,18 @@ def search_rank_positions(captures: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("times_seen")))
 
 
-def listing_items(captures: DataFrame) -> DataFrame:
+def listing_items(captures: DataFrame, cards: DataFrame | None = None,
+                  template: DataFrame | None = None) -> DataFrame:
     """Cards, brand ads and video ads of listing pages in one typed table.
 
     ``item_pos`` is the position of the item's scope among scopes of the same
     item type on the page; pages without product candidates give no cards.
+    ``cards`` / ``template`` take already built card rows and templates.
     """
     pages = page_meta(captures, "listing")
-    empty = empty_listing_pages(captures).select("page_id")
-    cards = product_card_rows(captures).join(empty, "page_id", "left_anti")
+    empty = empty_listing_pages(captures, template).select("page_id")
+    cards = product_card_rows(captures) if cards is None else cards
+    cards = cards.join(empty, "page_id", "left_anti")
     w = Window.partitionBy("page_id", "type").orderBy("card_pos")
     card_items = cards.select("page_id", F.col("type").alias("item_type"),
                               F.row_number().over(w).alias("item_pos"),
