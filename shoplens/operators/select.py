@@ -6,9 +6,12 @@ join on ``page_id`` with ``node_id`` inside the ancestor's ``(node_id,
 end_id]``) or a child (equi-join on ``parent_id``).  Steps are plain data, so
 the rule tables of the item builders read like the selectors they stand for.
 
-Every join is on ``page_id`` plus a range or parent condition; both sides are
-filtered by tag / class before they meet, so a page contributes only the
-pairs of its matching elements, never its whole tree.
+Every join is an equi-join.  "Inside" unrolls each scope's interval into
+one row per descendant id (``inside``) and meets the candidates on
+``(page_id, node_id)``; "child" meets them on ``(page_id, parent_id)``.  Both
+sides are filtered by tag / class first, and no join compares the nodes of
+a page pairwise: the rows produced are exactly the (scope, descendant)
+matches, at most the summed subtree sizes of the scopes.
 
 ``gather`` evaluates many fields of one scope kind (a card, an ad, a page) in
 one plan: all field matches are unioned and folded by one aggregation per
@@ -75,6 +78,27 @@ def C(tag: str | None = None, cls: str | tuple[str, ...] = (), **kw) -> Step:
 _NODE_COLS = ("node_id", "end_id", "parent_id", "sib_idx", "text", "attrs")
 
 
+def unrolled(scope: DataFrame, start: str = "s_node", end: str = "s_end", out: str = "node_id") -> DataFrame:
+    """One row per scope row and descendant id: ``(start, end]`` unrolled.
+
+    Scopes without descendants give no rows.  The ``start``/``end`` columns
+    are dropped; the other scope columns ride along.
+    """
+    ids = F.when(F.col(end) > F.col(start), F.sequence(F.col(start) + 1, F.col(end)))
+    return scope.select(*[c for c in scope.columns if c not in (start, end)], F.explode(ids).alias(out))
+
+
+def inside(anc: DataFrame, cands: DataFrame, keys: tuple[str, ...], cols: tuple[str, ...]) -> DataFrame:
+    """Candidates lying inside each ancestor interval, as an equi-join.
+
+    ``anc`` holds ``page_id``, ``keys``, ``s_node``, ``s_end``; ``cands``
+    holds ``page_id``, ``node_id`` and ``cols``.
+    """
+    spans = unrolled(anc.select("page_id", *keys, "s_node", "s_end"))
+    picked = cands.select("page_id", "node_id", *[c for c in cols if c != "node_id"])
+    return spans.join(picked, ["page_id", "node_id"]).select("page_id", *keys, *cols)
+
+
 def elements(nodes: DataFrame, step: Step) -> DataFrame:
     """Element rows matching one step."""
     return nodes.filter(step.cond()).select("page_id", *_NODE_COLS)
@@ -103,23 +127,23 @@ def select_path(nodes: DataFrame, path: tuple[Step, ...], scope: DataFrame | Non
         if anc is None:
             cur = cands
         else:
-            c = cands.alias("c")
-            a = anc.alias("a")
             if step.child:
-                cond = (F.col("c.page_id") == F.col("a.page_id")) & (F.col("c.parent_id") == F.col("a.s_node"))
+                cur = _children(anc, cands, keys, _NODE_COLS)
             else:
-                cond = ((F.col("c.page_id") == F.col("a.page_id"))
-                        & (F.col("c.node_id") > F.col("a.s_node"))
-                        & (F.col("c.node_id") <= F.col("a.s_end")))
-            cur = a.join(c, cond).select(
-                F.col("a.page_id").alias("page_id"), *[F.col(f"a.{k}").alias(k) for k in keys],
-                *[F.col(f"c.{n}").alias(n) for n in _NODE_COLS])
+                cur = inside(anc, cands, keys, _NODE_COLS)
         if i < len(path) - 1:
             anc = cur.select("page_id", *keys, F.col("node_id").alias("s_node"),
                              F.col("end_id").alias("s_end"))
     return cur
 
 
+def _children(anc: DataFrame, cands: DataFrame, keys: tuple[str, ...], cols: tuple[str, ...]) -> DataFrame:
+    """Candidates whose parent is the ancestor element (equi-join on the parent id)."""
+    a = anc.select("page_id", *keys, F.col("s_node").alias("parent_id"))
+    picked = cands.select("page_id", "parent_id", *[c for c in cols if c != "parent_id"])
+    return a.join(picked, ["page_id", "parent_id"]).select("page_id", *keys, *cols)
+
+
 def distinct_matches(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     keys = tuple(k for k in keys if k != "page_id")
     return df.dropDuplicates(["page_id", *keys, "node_id"])
@@ -162,10 +186,10 @@ def subtree_text(nodes: DataFrame, elems: DataFrame, keys: tuple[str, ...], name
     """Concatenated text of every text node under each element, in order."""
     keys = tuple(k for k in keys if k != "page_id")
     texts = nodes.filter(F.col("kind") == "text").select(
-        F.col("page_id").alias("t_page"), F.col("node_id").alias("t_node"), F.col("text").alias("t_text"))
-    e = elems.select("page_id", *keys, F.col("node_id").alias("e_node"), F.col("end_id").alias("e_end"))
-    joined = e.join(texts, (F.col("t_page") == F.col("page_id")) & (F.col("t_node") > F.col("e_node"))
-                    & (F.col("t_node") <= F.col("e_end")), "left")
+        "page_id", F.col("node_id").alias("t_node"), F.col("text").alias("t_text"))
+    # The element's own id starts its span, so elements without text keep a row.
+    e = elems.select("page_id", *keys, (F.col("node_id") - 1).alias("s_node"), F.col("end_id").alias("s_end"))
+    joined = unrolled(e, out="t_node").join(texts, ["page_id", "t_node"], "left")
     agg = joined.groupBy("page_id", *keys).agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(
             F.when(F.col("t_node").isNotNull(), F.struct(F.col("t_node"), F.col("t_text"))))),
@@ -194,17 +218,10 @@ def _matches_by_last_step(nodes: DataFrame, anc: DataFrame | None, group: list[F
         cands = cands.unionByName(p)
     if anc is None:
         return cands.select("page_id", "node_id", "end_id", "_f", "_v")
-    c = cands.alias("c")
-    a = anc.alias("a")
+    cols = ("node_id", "end_id", "_f", "_v")
     if child:
-        cond = (F.col("c.page_id") == F.col("a.page_id")) & (F.col("c.parent_id") == F.col("a.s_node"))
-    else:
-        cond = ((F.col("c.page_id") == F.col("a.page_id")) & (F.col("c.node_id") > F.col("a.s_node"))
-                & (F.col("c.node_id") <= F.col("a.s_end")))
-    return a.join(c, cond).select(
-        F.col("a.page_id").alias("page_id"), *[F.col(f"a.{k}").alias(k) for k in keys],
-        F.col("c.node_id").alias("node_id"), F.col("c.end_id").alias("end_id"),
-        F.col("c._f").alias("_f"), F.col("c._v").alias("_v"))
+        return _children(anc, cands, keys, cols)
+    return inside(anc, cands, keys, cols)
 
 
 def gather(nodes: DataFrame, scope: DataFrame | None, keys: tuple[str, ...],
@@ -262,12 +279,19 @@ def gather(nodes: DataFrame, scope: DataFrame | None, keys: tuple[str, ...],
         elif f.many:
             out = out.withColumn(f.name, F.transform(
                 F.array_sort(F.coalesce(F.col(f.name), F.array())), lambda x: x["value"]))
-    for f in fields:
-        if f.take != "inner":
-            continue
-        col = f"_inner_{f.name}"
-        first = out.filter(F.col(col).isNotNull()).select(
-            *all_keys, F.col(f"{col}.node_id").alias("node_id"), F.col(f"{col}.end_id").alias("end_id"))
-        txt = subtree_text(nodes, first, all_keys, f.name)
-        out = out.join(txt, list(all_keys), "left").drop(col)
+    inner = [f for f in fields if f.take == "inner"]
+    if inner:
+        # The first match of every "inner" field, tagged by field, meets the
+        # text nodes in one join; one aggregation spreads the texts back out.
+        firsts = None
+        for f in inner:
+            col = f"_inner_{f.name}"
+            part = folded.filter(F.col(col).isNotNull()).select(
+                *all_keys, F.lit(f.name).alias("_f"),
+                F.col(f"{col}.node_id").alias("node_id"), F.col(f"{col}.end_id").alias("end_id"))
+            firsts = part if firsts is None else firsts.unionByName(part)
+        txt = subtree_text(nodes, firsts, (*all_keys, "_f"), "_txt")
+        spread = txt.groupBy(*all_keys).agg(
+            *[F.max(F.when(F.col("_f") == f.name, F.col("_txt"))).alias(f.name) for f in inner])
+        out = out.drop(*[f"_inner_{f.name}" for f in inner]).join(spread, list(all_keys), "left")
     return out

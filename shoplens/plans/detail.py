@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.text import py_strip
 from shoplens.functions.urls import product_id
-from shoplens.operators.select import Field, S, C, elements, gather, select_path, distinct_matches
-from shoplens.sources.captures import page_meta, page_nodes
+from shoplens.operators.select import (Field, S, C, as_scope, distinct_matches, elements, gather,
+                                       select_path, unrolled)
+from shoplens.sources.captures import NodeStore, page_meta, page_nodes
 
 SOURCE = "Amazon"
 MAX_VARIANTS = 3    # variant links followed per product
@@ -42,7 +43,14 @@ def _without(arr: F.Column, value: F.Column) -> F.Column:
 
 
 def detail_pages(captures: DataFrame) -> DataFrame:
-    """Usable detail pages with product id and title text (NULL when untitled)."""
+    """Usable detail pages with product id and title text (NULL when untitled).
+
+    Written once per capture input; every detail plan starts from it.
+    """
+    return NodeStore.derived(captures, "detail-pages", _build_detail_pages)
+
+
+def _build_detail_pages(captures: DataFrame) -> DataFrame:
     nodes = page_nodes(captures, "detail")
     pages = page_meta(captures, "detail").withColumn("product_id", product_id("original_url"))
     got = gather(nodes, None, ("page_id",), [TITLE], pages.select("page_id"))
@@ -146,9 +154,10 @@ def detail_bullets(captures: DataFrame) -> DataFrame:
                    .filter(F.col("b") != ""))
     bullets = bullet_rows.groupBy("page_id").agg(
         F.collect_list(F.struct(F.col("t_node").alias("pos"), F.col("b").alias("value"))).alias("pairs"))
-    desc_scope = elements(nodes, S(id="productDescription"))
-    desc_texts = (desc_scope.join(texts, (F.col("t_page") == F.col("page_id"))
-                                  & (F.col("t_parent") > F.col("node_id")) & (F.col("t_parent") <= F.col("end_id")))
+    # Text nodes whose parent element lies inside the description block.
+    desc_scope = as_scope(elements(nodes, S(id="productDescription")), ("page_id",))
+    desc_texts = (unrolled(desc_scope, out="t_parent")
+                  .join(texts.withColumnRenamed("t_page", "page_id"), ["page_id", "t_parent"])
                   .select("page_id", "t_node", "t_text").dropDuplicates(["page_id", "t_node"]))
     desc = desc_texts.groupBy("page_id").agg(
         F.collect_list(F.struct(F.col("t_node").alias("pos"), F.col("t_text").alias("value"))).alias("dpairs"))

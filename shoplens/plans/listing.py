@@ -14,8 +14,8 @@ from shoplens.functions.text import py_strip
 from shoplens.functions.urls import product_id, query_param, url_join, url_origin
 from shoplens.operators.asof import next_at_or_after
 from shoplens.operators.select import (Field, S, C, as_scope, elements, gather, ranked,
-                                       subtree_text)
-from shoplens.sources.captures import page_meta, page_nodes
+                                       select_path, subtree_text)
+from shoplens.sources.captures import NodeStore, page_meta, page_nodes
 
 SOURCE = "Amazon"
 MAX_ADS = 10          # brand-ad cards kept per page
@@ -85,7 +85,15 @@ def _base_url() -> F.Column:
 
 
 def product_card_rows(captures: DataFrame) -> DataFrame:
-    """Kept product cards with page metadata (internal wide form)."""
+    """Kept product cards with page metadata (internal wide form).
+
+    Written once per capture input: cards feed the item table, the error
+    rows and the rank report.
+    """
+    return NodeStore.derived(captures, "cards", _build_card_rows)
+
+
+def _build_card_rows(captures: DataFrame) -> DataFrame:
     nodes = page_nodes(captures, "listing")
     pages = page_meta(captures, "listing")
     cards = ranked(elements(nodes, S("div", has="data-asin")), ("page_id",), "card_pos")
@@ -135,13 +143,9 @@ def brand_ad_products(captures: DataFrame) -> DataFrame:
     nodes = page_nodes(captures, "listing")
     pages = page_meta(captures, "listing")
     ads = _ad_cards(nodes)
-    prods = (elements(nodes, S(has="data-asin")).alias("p")
-             .join(ads.select("page_id", "ad_pos", F.col("node_id").alias("a_node"),
-                              F.col("end_id").alias("a_end")).alias("a"),
-                   (F.col("p.page_id") == F.col("a.page_id")) & (F.col("p.node_id") > F.col("a_node"))
-                   & (F.col("p.node_id") <= F.col("a_end")))
-             .select(F.col("p.page_id").alias("page_id"), "ad_pos", "node_id", "end_id",
-                     F.col("p.attrs").getItem("data-asin").alias("product_id")))
+    prods = (select_path(nodes, (S(has="data-asin"),), as_scope(ads, ("page_id", "ad_pos")), ("ad_pos",))
+             .select("page_id", "ad_pos", "node_id", "end_id",
+                     F.col("attrs").getItem("data-asin").alias("product_id")))
     prods = ranked(prods, ("page_id", "ad_pos"), "prod_pos")
     keys = ("page_id", "ad_pos", "prod_pos")
     got = gather(nodes, as_scope(prods, keys), keys, AD_PRODUCT_FIELDS,
@@ -169,7 +173,14 @@ def video_ads(captures: DataFrame) -> DataFrame:
 
 
 def page_template(captures: DataFrame) -> DataFrame:
-    """Card template label and product-candidate count of each listing page."""
+    """Card template label and product-candidate count of each listing page.
+
+    Written once per capture input (items, empty pages and error rows use it).
+    """
+    return NodeStore.derived(captures, "templates", _build_page_template)
+
+
+def _build_page_template(captures: DataFrame) -> DataFrame:
     nodes = page_nodes(captures, "listing")
     pages = page_meta(captures, "listing")
     got = gather(nodes, None, ("page_id",), TEMPLATE_FIELDS, pages.select("page_id"))

@@ -76,9 +76,9 @@ def _null_s() -> Column:
     return F.lit(None).cast("string")
 
 
-def response_errors(captures: DataFrame, reasons: DataFrame) -> DataFrame:
-    """One row per capture whose HTTP status is not 200."""
-    caps = page_meta(captures, usable=False).filter(F.col("status") != 200)
+def response_errors(captures: DataFrame, reasons: DataFrame, kind: str | None = None) -> DataFrame:
+    """One row per capture (of one page kind, if given) whose HTTP status is not 200."""
+    caps = page_meta(captures, kind, usable=False).filter(F.col("status") != 200)
     return _v2(caps, reasons, response_reason(F.col("status")), F.lit(RESPONSE_ERROR),
                F.coalesce("response_url", "original_url"), F.col("proxy_url"), F.col("status"),
                F.col("response_url"), F.col("fetched_at"), _null_s(), ["page_id"])

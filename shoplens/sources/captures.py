@@ -42,6 +42,7 @@ META_TABLE_SCHEMA = T.StructType([f for f in CAPTURE_SCHEMA.fields if f.name !=
 NODE_TABLE_SCHEMA = T.StructType(NODE_SCHEMA.fields + [T.StructField("page_kind", T.StringType())])
 
 SIGNIN_MARK = "/ap/signin"
+PARSE_TASKS_PER_SPLIT = 4   # parse tasks per input split of the capture scan
 
 
 def read_captures(spark: SparkSession, path: str) -> DataFrame:
@@ -140,6 +141,31 @@ class NodeStore:
     def meta(cls, captures: DataFrame) -> DataFrame:
         return captures.sparkSession.read.schema(META_TABLE_SCHEMA).parquet(cls.paths(captures)[0])
 
+    _derived: dict[tuple, tuple[str, T.StructType]] = {}
+
+    @classmethod
+    def derived(cls, captures: DataFrame, name: str, build) -> DataFrame:
+        """A table built from ``captures`` by ``build``, written once per input.
+
+        Scope tables that several plans start from (product cards, listing
+        templates) are written under the work folder the first time they are
+        asked for and read back afterwards, like the node table.  Inputs
+        without a stable identity are built afresh each time.
+        """
+        key = cls._key(captures)
+        if key is None:
+            return build(captures)
+        with cls._lock:
+            hit = cls._derived.get((key, name))
+        if hit is None:
+            df = build(captures)
+            path = scratch_path(captures.sparkSession, name)
+            df.write.mode("overwrite").option("compression", "zstd").parquet(path)
+            hit = (path, df.schema)
+            with cls._lock:
+                cls._derived[(key, name)] = hit
+        return captures.sparkSession.read.schema(hit[1]).parquet(hit[0])
+
     @staticmethod
     def _write(spark: SparkSession, captures: DataFrame) -> tuple[str, str]:
         meta_path = scratch_path(spark, "pages")
@@ -147,9 +173,14 @@ class NodeStore:
         meta = distinct_captures(captures).withColumn(
             "usable", (F.col("status") == 200) & F.col("has_body"))
         meta.write.mode("overwrite").option("compression", "zstd").parquet(meta_path)
-        pages = usable_pages(captures, with_html=True).select("page_id", "kind", "html")
-        # The dedup shuffle already hash-partitions pages by page_id; the
-        # shred is narrow on top of it and the page kind rides along.
+        # Pages are hash-partitioned by page_id with an explicit partition
+        # count, so the dedup needs no second exchange and adaptive execution
+        # does not pack the bodies into a few large parse tasks: parsing is
+        # CPU-bound Python, so the count follows the input size.
+        usable = captures.filter(is_usable()).select("page_id", "kind", "html")
+        n_parse = max(2 * spark.sparkContext.defaultParallelism,
+                      PARSE_TASKS_PER_SPLIT * captures.rdd.getNumPartitions())
+        pages = usable.repartition(n_parse, "page_id").dropDuplicates(["page_id"])
         nodes = shred(pages, carry_kind=True)
         (nodes.write.mode("overwrite").partitionBy("page_kind")
               .option("compression", "zstd").parquet(node_path))
