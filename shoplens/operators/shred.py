@@ -217,16 +217,21 @@ def parse_nodes(html: str | None) -> list[list]:
         return nodes
 
 
-def _shred_batches(batches, with_kind: bool):
+def _shred_batches(batches, with_kind: bool, skip_repeats: bool = False):
     def fresh():
         return [[] for _ in range(14)]
 
     cols = fresh()
+    seen: set[int] = set()
     for batch in batches:
         page_ids = batch.column("page_id").to_pylist()
         htmls = batch.column("html").to_pylist()
         kinds = batch.column("page_kind").to_pylist() if with_kind else [None] * len(page_ids)
         for page_id, html, kind in zip(page_ids, htmls, kinds):
+            if skip_repeats:
+                if page_id in seen:
+                    continue
+                seen.add(page_id)
             for row in parse_nodes(html):
                 cols[0].append(page_id)
                 for k in range(12):
@@ -252,16 +257,19 @@ def _to_batch(cols, with_kind: bool) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-def shred(pages: DataFrame, carry_kind: bool = False) -> DataFrame:
+def shred(pages: DataFrame, carry_kind: bool = False, skip_repeats: bool = False) -> DataFrame:
     """Node rows for every page of ``pages`` (columns ``page_id``, ``html``).
 
     Narrow: no shuffle, one Python pass per page; partitioning of the input
     decides the parallelism.  With ``carry_kind`` the page's ``kind`` column
-    is copied onto its nodes as ``page_kind``.
+    is copied onto its nodes as ``page_kind``.  With ``skip_repeats`` a
+    page_id already parsed by the same task is skipped: on input
+    hash-partitioned by page_id whose repeated rows are copies, that keeps
+    one copy of every page without sorting the bodies.
     """
     if carry_kind:
         schema = T.StructType(NODE_SCHEMA.fields + [T.StructField("page_kind", T.StringType())])
         return (pages.select("page_id", "html", F.col("kind").alias("page_kind"))
-                .mapInArrow(lambda it: _shred_batches(it, True), schema))
+                .mapInArrow(lambda it: _shred_batches(it, True, skip_repeats), schema))
     return pages.select("page_id", "html").mapInArrow(
-        lambda it: _shred_batches(it, False), NODE_SCHEMA)
+        lambda it: _shred_batches(it, False, skip_repeats), NODE_SCHEMA)

@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_LOCAL_WORK: dict[str, str] = {}
 
 
 def build_session(master: str | None = None, app_name: str = "shoplens",
@@ -52,23 +53,23 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for derived tables: ``spark.checkpoint.dir``.
 
     When the setting is unset on a local session a fresh private folder is
-    created and recorded in the session; a cluster session without the
+    created and remembered for the application; a cluster session without the
     setting is an error, since a machine-local folder would not be seen by
     the executors.
     """
-    value = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    value = (spark.conf.get(CHECKPOINT_CONF, None) or _LOCAL_WORK.get(sc.applicationId)
+             or sc.getCheckpointDir())
     if not value:
-        checkpoint = spark.sparkContext.getCheckpointDir()
-        value = checkpoint or None
-    if not value:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} must name a shared folder on a cluster session")
+        # The setting is fixed once the context runs; remember the folder
+        # chosen for this application instead.
         value = tempfile.mkdtemp(prefix="shoplens-")
-        spark.conf.set(CHECKPOINT_CONF, value)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(value)
+        _LOCAL_WORK[sc.applicationId] = value
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(value)
     return value.rstrip("/")
 
 

@@ -174,14 +174,16 @@ class NodeStore:
             "usable", (F.col("status") == 200) & F.col("has_body"))
         meta.write.mode("overwrite").option("compression", "zstd").parquet(meta_path)
         # Pages are hash-partitioned by page_id with an explicit partition
-        # count, so the dedup needs no second exchange and adaptive execution
-        # does not pack the bodies into a few large parse tasks: parsing is
-        # CPU-bound Python, so the count follows the input size.
+        # count (parsing is CPU-bound Python, so the count follows the input
+        # size and adaptive execution does not pack the bodies into a few
+        # tasks).  Every copy of a page lands in the same task, where the
+        # shredder parses the first and skips the rest: no sort of the
+        # bodies, no second exchange.
         usable = captures.filter(is_usable()).select("page_id", "kind", "html")
         n_parse = max(2 * spark.sparkContext.defaultParallelism,
                       PARSE_TASKS_PER_SPLIT * captures.rdd.getNumPartitions())
-        pages = usable.repartition(n_parse, "page_id").dropDuplicates(["page_id"])
-        nodes = shred(pages, carry_kind=True)
+        pages = usable.repartition(n_parse, "page_id")
+        nodes = shred(pages, carry_kind=True, skip_repeats=True)
         (nodes.write.mode("overwrite").partitionBy("page_kind")
               .option("compression", "zstd").parquet(node_path))
         return meta_path, node_path

@@ -76,3 +76,37 @@ def test_comments_split_text_nodes():
     rows = parse_nodes("<p>a<!-- c -->b</p>")
     texts = [r[10] for r in rows if r[5] == "text"]
     assert texts == ["a", "b"]
+
+
+def test_repeated_pages_are_shredded_once(spark):
+    from shoplens.operators.shred import shred
+    # Made-up pages; page 1 arrives three times (copies), page 2 once.
+    pages = [(1, "<div><p>a</p></div>"), (2, "<p>b</p>"), (1, "<div><p>a</p></div>"),
+             (1, "<div><p>a</p></div>")]
+    df = spark.createDataFrame(pages, "page_id long, html string").repartition(3, "page_id")
+    rows = shred(df, skip_repeats=True).collect()
+    per_page = {}
+    for r in rows:
+        per_page.setdefault(r.page_id, []).append(r.node_id)
+    assert sorted(per_page[1]) == list(range(len(parse_nodes(pages[0][1]))))
+    assert sorted(per_page[2]) == list(range(len(parse_nodes(pages[1][1]))))
+
+
+def test_inside_matches_plain_interval_test(spark):
+    from shoplens.operators.select import S, as_scope, elements as select_elements, select_path
+    from shoplens.operators.shred import shred
+    # Made-up pages with nested scopes, empty scopes and text outside any scope.
+    pages = [(1, '<div class="s"><b>1</b><div class="s"><b>2</b></div></div><b>3</b>'),
+             (2, '<div class="s"></div><div class="s"><i><b>4</b></i></div>'),
+             (3, "<b>5</b>")]
+    nodes = shred(spark.createDataFrame(pages, "page_id long, html string"))
+    scopes = select_elements(nodes, S("div", "s"))
+    got = sorted((r.page_id, r.s, r.node_id) for r in select_path(
+        nodes, (S("b"),), as_scope(scopes.withColumn("s", scopes.node_id), ("page_id", "s")), ("s",)).collect())
+    want = []
+    for page_id, html in pages:
+        rows = parse_nodes(html)
+        for s in rows:
+            if s[6] == "div" and "s" in (s[8] or []):
+                want += [(page_id, s[0], b[0]) for b in rows if b[6] == "b" and s[0] < b[0] <= s[2]]
+    assert got == sorted(want)
