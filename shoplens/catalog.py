@@ -335,7 +335,8 @@ def grouped_export(spark, base_dir):
     from shoplens.plans import jobs
     from shoplens.sources.captures import usable_pages
     caps = captures(spark, base_dir)
-    return jobs.grouped_export(listing.listing_items(caps), usable_pages(caps, "listing").select("run_id"))
+    return jobs.grouped_export_job(listing.listing_items(caps), usable_pages(caps, "listing").select("run_id"),
+                                   _out(spark, "grouped-export"))
 
 
 def crawl_log_ingest(spark, base_dir):
