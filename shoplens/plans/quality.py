@@ -250,7 +250,7 @@ def structure_errors(captures: DataFrame, reasons: DataFrame) -> DataFrame:
     A scope whose element is still open when a truncated body ends could not
     be read whole; it is reported while the rest of the page is kept.  Cards
     and videos give UNEXPECTED_STRUCTURE, brand-ad cards MISSING_ATTRIBUTE
-    (as the reference's ad handler codes them), whole detail and offer pages
+    (the code the crawler gives a broken ad card), whole detail and offer pages
     UNKNOWN_ERROR; all are Parsing Errors.
     """
     from pyspark.sql import Window
