@@ -232,11 +232,14 @@ def _shred_batches(batches, with_kind: bool, skip_repeats: bool = False):
                 if page_id in seen:
                     continue
                 seen.add(page_id)
-            for row in parse_nodes(html):
-                cols[0].append(page_id)
-                for k in range(12):
-                    cols[k + 1].append(row[k])
-                cols[13].append(kind)
+            rows = parse_nodes(html)
+            if not rows:
+                continue
+            # Transpose the page's rows into columns in one pass.
+            cols[0].extend([page_id] * len(rows))
+            for k, values in enumerate(zip(*rows)):
+                cols[k + 1].extend(values)
+            cols[13].extend([kind] * len(rows))
             if len(cols[0]) >= 65536:
                 yield _to_batch(cols, with_kind)
                 cols = fresh()
