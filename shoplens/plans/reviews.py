@@ -14,7 +14,7 @@ from shoplens.functions.errors import error_category, error_id
 from shoplens.functions.text import py_strip
 from shoplens.operators.select import Field, S, as_scope, elements, gather, ranked, select_path
 from shoplens.plans.listing import walk_chain
-from shoplens.sources.captures import SIGNIN_MARK, not_signin, page_meta, page_nodes
+from shoplens.sources.captures import SIGNIN_MARK, NodeStore, not_signin, page_meta, page_nodes
 
 NA = "N/A"
 NO_VOTES = "0"
@@ -45,7 +45,15 @@ def review_pages(captures: DataFrame) -> DataFrame:
 
 
 def review_rows(captures: DataFrame) -> DataFrame:
-    """Every review block of usable review pages, with defaults."""
+    """Every review block of usable review pages, with defaults.
+
+    Written once per capture input: the review table and the chain counts
+    both start from it.
+    """
+    return NodeStore.derived(captures, "review-rows", _build_review_rows)
+
+
+def _build_review_rows(captures: DataFrame) -> DataFrame:
     pages = review_pages(captures)
     nodes = page_nodes(captures, "reviews").join(pages.select("page_id"), "page_id", "left_semi")
     blocks = ranked(elements(nodes, S("div", eq=("data-hook", "review"))), ("page_id",), "review_pos")
