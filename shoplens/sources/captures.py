@@ -10,6 +10,7 @@ plan reads.
 from __future__ import annotations
 
 import threading
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,6 +109,48 @@ class NodeStore:
 
     _lock = threading.Lock()
     _tables: dict[tuple, tuple[str, str]] = {}
+    _scope = threading.local()
+
+    @classmethod
+    @contextmanager
+    def batch_scope(cls, folder: str):
+        """Write this thread's derived tables to fixed paths under ``folder``.
+
+        A stream's micro-batches each shred new pages; inside the scope their
+        tables overwrite the previous batch's at the same paths instead of
+        piling up new folders, and what was remembered for the batch is
+        forgotten when the scope ends.
+        """
+        cls._scope.folder = folder.rstrip("/")
+        cls._scope.owner = None
+        made: list[tuple] = []
+        cls._scope.made = made
+        try:
+            yield
+        finally:
+            cls._scope.folder = None
+            with cls._lock:
+                for key in made:
+                    cls._tables.pop(key, None)
+                    cls._derived.pop(key, None)
+
+    @classmethod
+    def _path(cls, spark: SparkSession, name: str, key) -> str:
+        # Fixed paths belong to the first input with an identity seen in the
+        # scope; any other input gets fresh folders, so no table is replaced
+        # while still in use.
+        folder = getattr(cls._scope, "folder", None)
+        if folder and key is not None:
+            if cls._scope.owner is None:
+                cls._scope.owner = key
+            if cls._scope.owner == key:
+                return f"{folder}/{name}"
+        return scratch_path(spark, name)
+
+    @classmethod
+    def _remember(cls, key) -> None:
+        if getattr(cls._scope, "folder", None):
+            cls._scope.made.append(key)
 
     @classmethod
     def _key(cls, captures: DataFrame) -> tuple | None:
@@ -125,9 +168,10 @@ class NodeStore:
         with cls._lock:
             paths = cls._tables.get(key) if key is not None else None
             if paths is None:
-                paths = cls._write(spark, captures)
+                paths = cls._write(spark, captures, key)
                 if key is not None:
                     cls._tables[key] = paths
+                    cls._remember(key)
         return paths
 
     @classmethod
@@ -159,17 +203,18 @@ class NodeStore:
             hit = cls._derived.get((key, name))
         if hit is None:
             df = build(captures)
-            path = scratch_path(captures.sparkSession, name)
+            path = cls._path(captures.sparkSession, name, key)
             df.write.mode("overwrite").option("compression", "zstd").parquet(path)
             hit = (path, df.schema)
             with cls._lock:
                 cls._derived[(key, name)] = hit
+            cls._remember((key, name))
         return captures.sparkSession.read.schema(hit[1]).parquet(hit[0])
 
-    @staticmethod
-    def _write(spark: SparkSession, captures: DataFrame) -> tuple[str, str]:
-        meta_path = scratch_path(spark, "pages")
-        node_path = scratch_path(spark, "nodes")
+    @classmethod
+    def _write(cls, spark: SparkSession, captures: DataFrame, key) -> tuple[str, str]:
+        meta_path = cls._path(spark, "pages", key)
+        node_path = cls._path(spark, "nodes", key)
         meta = distinct_captures(captures).withColumn(
             "usable", (F.col("status") == 200) & F.col("has_body"))
         meta.write.mode("overwrite").option("compression", "zstd").parquet(meta_path)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.urls import product_id
 from shoplens.plans import detail, listing, offers, quality, reviews
-from shoplens.sources.captures import CAPTURE_SCHEMA, META_COLUMNS, is_usable
+from shoplens.sources.captures import CAPTURE_SCHEMA, META_COLUMNS, NodeStore, is_usable
 from shoplens.streaming.batches import new_keys, read_all, run_available, stream_source, write_batch
 
 
@@ -63,6 +63,11 @@ class CaptureItemStream:
         return f"{self.root}/{name}"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        # Each batch's node and scope tables replace the previous batch's.
+        with NodeStore.batch_scope(f"{self.root}/_batch_tables"):
+            self._process(batch, batch_id)
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ids = batch.select("page_id").distinct()
         fresh_ids = new_keys(ids, spark, self.pages, batch_id, ["page_id"])
