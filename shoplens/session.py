@@ -9,6 +9,7 @@ without it gets a private temporary folder.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -74,12 +75,12 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unused path under the work folder for one run of ``name``."""
-    base = work_dir(spark)
-    path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A new, unused path under the work folder for one run of ``name``.
+
+    Nothing is created here: Spark's writers make the folder on whatever file
+    system the work folder lives on.
+    """
+    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 _SHIPPED: set[str] = set()
@@ -89,17 +90,14 @@ def ensure_package_on_workers(spark: SparkSession) -> None:
     """Ship this package to the Python workers once per application.
 
     Workers started without the package on their path (a driver run from a
-    checkout) get a zip of it through ``addPyFile``; the zip is written to
-    the session's work folder.
+    checkout) get a zip of it through ``addPyFile``, which uploads the
+    driver's file to every executor and needs it until the application ends.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    import shutil
-    pkg = os.path.dirname(os.path.abspath(__file__))
-    target = scratch_path(spark, "pyfiles")
-    local = target.replace("file:", "")
-    archive = shutil.make_archive(os.path.join(local, "shoplens"), "zip",
-                                  root_dir=os.path.dirname(pkg), base_dir=os.path.basename(pkg))
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="shoplens-"), "shoplens"), "zip",
+                                  root_dir=os.path.dirname(package), base_dir=os.path.basename(package))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
