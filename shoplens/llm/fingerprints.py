@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.words import mixed, text_bytes
+from shoplens.llm.words import by_slices, mixed, text_bytes
 from shoplens.session import ensure_package_on_workers
 
 HASHED_BYTES = 32       # that a gear hash of 32 bits depends on
@@ -113,7 +113,7 @@ def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerpri
 
     @F.arrow_udf("string")
     def fingerprint(texts: pa.Array) -> pa.Array:
-        return pa.array(map(as_text, text_chunks(texts)), pa.string())
+        return by_slices(texts, lambda part: pa.array(map(as_text, text_chunks(part)), pa.string()), pa.string())
 
     return docs.withColumn(name, fingerprint(F.col(text)))
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.mixing import word_count
 from shoplens.llm.tables import free_name
-from shoplens.llm.words import PUNCTUATION, row_slices, split_words
+from shoplens.llm.words import PUNCTUATION, by_slices, row_slices, split_words
 from shoplens.session import ensure_package_on_workers
 
 MAX_TRAINING = 100_000      # labelled documents that are learned from, the first by a hash of their ids
@@ -36,6 +36,7 @@ GAP_COST = 0.2              # of a word without a score of its own
 MIN_SCORE = 1.0             # log-odds from which on a word counts
 TOXIC_FROM = 0.7            # score of documents that count as toxic
 PASSAGES = "array<struct<text:string,score:double>>"
+SCORED = pa.struct([("score", pa.float64()), ("passages", pa.list_(pa.struct([("text", pa.string()), ("score", pa.float64())])))])
 
 
 @dataclass
@@ -109,8 +110,7 @@ def score_texts(texts: pa.Array, model: ToxicityModel) -> pa.Array:
                 begin, end = words.starts[words.firsts[i] + a], words.ends[words.firsts[i] + b]
                 passages[i].append({"text": words.data[begin:end].tobytes().decode("utf-8", "replace"), "score": score})
     probability = 1 / (1 + np.exp(-np.clip(model.weight * total + model.constant, -50, 50)))
-    kind = pa.struct([("score", pa.float64()), ("passages", pa.list_(pa.struct([("text", pa.string()), ("score", pa.float64())])))])
-    return pa.array([{"score": p, "passages": x} for p, x in zip(probability.tolist(), passages)], kind)
+    return pa.array([{"score": p, "passages": x} for p, x in zip(probability.tolist(), passages)], SCORED)
 
 
 def _word_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,7 +222,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity")
 
     @F.arrow_udf(f"struct<score:double,passages:{PASSAGES}>")
     def scored(texts: pa.Array) -> pa.Array:
-        return score_texts(texts, known.value)
+        return by_slices(texts, lambda part: score_texts(part, known.value), SCORED)
 
     return docs.withColumn(name, scored(F.col("text")))
 

@@ -6,13 +6,14 @@ and hashed on the bytes, without making a Python string of each.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 1 << 20       # worked on at once; the temporary arrays take about 40 times that
+SLICE_BYTES = 2 << 20       # of text that operators take at once
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 # A random number for each byte, and one for each place in a word.
 _RANDOM = np.random.default_rng(20)
@@ -100,10 +101,16 @@ def _chunk_words(data: np.ndarray, text_starts: np.ndarray, separators: np.ndarr
     return mixed(np.add.reduceat(value, starts) + (ends - starts).astype(np.uint64) * PRIME), starts, ends
 
 
-def row_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def row_slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """``batch`` in slices whose texts have about ``max_bytes`` at most; one text stays whole."""
     begins = text_bytes(batch.column(column))[1][:-1]
     cuts = [0, *(np.flatnonzero(np.diff(begins // max_bytes)) + 1), len(begins)]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
             yield batch.slice(a, b - a)
+
+
+def by_slices(texts: pa.Array, work: Callable[[pa.Array], pa.Array], kind: pa.DataType) -> pa.Array:
+    """What ``work`` makes of ``texts``, a slice at a time, so that memory doesn't follow the size of the column."""
+    return pa.concat_arrays([pa.array([], kind), *(
+        work(part.column(0)) for part in row_slices(pa.record_batch([texts], ["text"]), "text"))])
