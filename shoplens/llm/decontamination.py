@@ -104,29 +104,29 @@ def is_contaminated(min_share: float = MIN_SHARE) -> Column:
     return (F.col("n_hit") > 0) & (F.col("n_hit") >= F.col("n_words") * F.lit(min_share))
 
 
+def same_document(docs: DataFrame, found: DataFrame) -> Column:
+    return docs["doc_id"].eqNullSafe(found["doc_id"]) & F.xxhash64(docs["text"]).eqNullSafe(found["text_hash"])
+
+
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                          min_share: float = MIN_SHARE) -> DataFrame:
     """``docs`` without the contaminated documents."""
-    bad = contamination(docs, benchmark, window).filter(is_contaminated(min_share)).select(
-        F.col("doc_id").alias("bad_id"), F.col("text_hash").alias("bad_hash"))
-    return docs.join(saved(bad, "contaminated"), docs["doc_id"].eqNullSafe(F.col("bad_id"))
-                     & (F.xxhash64(docs["text"]) == F.col("bad_hash")), "left_anti")
+    bad = saved(contamination(docs, benchmark, window).filter(is_contaminated(min_share)).select("doc_id", "text_hash"), "contaminated")
+    return docs.join(bad, same_document(docs, bad), "left_anti")
 
 
 def without_spans(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` with every benchmark passage cut out of the texts, up to the word that follows it."""
-    hit = contamination(docs, benchmark, window).filter("n_hit > 0").select(
-        F.col("doc_id").alias("bad_id"), F.col("text_hash").alias("bad_hash"), "spans")
     spans = free_name(docs, "spans")
+    hit = saved(contamination(docs, benchmark, window).filter("n_hit > 0").select(
+        "doc_id", "text_hash", F.col("spans").alias(spans)), "benchmark-spans")
     pieces = F.split(docs["text"], WORD_START)
     # The first piece starts with a word, or else holds what stands before the first one.
     lead = F.when(docs["text"].rlike(rf"^{WORD_START}"), 1).otherwise(0)
     kept = F.filter(F.transform(pieces, lambda piece, i: F.struct(piece.alias("piece"), (i + lead).alias("nth"))),
                     lambda p: ~F.exists(spans, lambda s: (p["nth"] >= s["at"]) & (p["nth"] < s["at"] + s["length"])))
-    joined = docs.join(saved(hit, "benchmark-spans").withColumnRenamed("spans", spans),
-                       docs["doc_id"].eqNullSafe(F.col("bad_id")) & (F.xxhash64(docs["text"]) == F.col("bad_hash")), "left")
-    return joined.withColumn("text", F.when(F.col(spans).isNull(), docs["text"]).otherwise(
-        F.array_join(F.transform(kept, lambda p: p["piece"]), ""))).select(*docs.columns)
+    cut = F.when(F.col(spans).isNull(), docs["text"]).otherwise(F.array_join(F.transform(kept, lambda p: p["piece"]), ""))
+    return docs.join(hit, same_document(docs, hit), "left").select(*(cut.alias(c) if c == "text" else docs[c] for c in docs.columns))
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -125,12 +125,13 @@ def repeated_lines(docs: DataFrame, min_similarity: float = SIMILARITY) -> DataF
 
 def without_repeated_lines(docs: DataFrame, min_similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with each group of similar lines reduced to its first one.  Blank lines stay."""
-    found = saved(repeated_lines(docs, min_similarity).filter(F.size("repeated") > 0).select(
-        F.col("doc_id").alias("at_id"), "repeated"), "repeated-lines")
     gone = free_name(docs, "gone")
-    joined = docs.join(found.withColumnRenamed("repeated", gone), docs["doc_id"].eqNullSafe(F.col("at_id")), "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(gone, i))
-    return joined.withColumn("text", F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))).select(*docs.columns)
+    found = saved(repeated_lines(docs, min_similarity).filter(F.size("repeated") > 0).select(
+        "doc_id", F.col("repeated").alias(gone)), "repeated-lines")
+    kept = F.filter(F.split(docs["text"], "\n"), lambda line, i: ~F.array_contains(gone, i))
+    text = F.when(F.col(gone).isNull(), docs["text"]).otherwise(F.array_join(kept, "\n"))
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left").select(
+        *(text.alias(c) if c == "text" else docs[c] for c in docs.columns))
 
 
 def documents_by_line(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -137,12 +137,10 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SH
                 .filter(uses > 0).withColumn(use, F.explode(F.sequence(F.lit(1), uses.cast("int")))))
     shortened = ((F.col(use) > F.col(f"{cut}.epochs")) & (here == last)
                  & (word_count(F.col("text")) > F.col(f"{cut}.last.words")))
-    used = used.withColumn("text", F.when(shortened, first_words(F.col("text"), F.col(f"{cut}.last.words").cast("int")))
-                           .otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        used = used.withColumn("n_chars", F.when(shortened, F.length("text").cast(docs.schema["n_chars"].dataType))
-                               .otherwise(F.col("n_chars")))
-    return used.select(*docs.columns)
+    start = first_words(F.col("text"), F.col(f"{cut}.last.words").cast("int"))
+    changed = {"text": start, "n_chars": F.length(start)}
+    return used.select(*(F.when(shortened, changed[f.name].cast(f.dataType)).otherwise(F.col(f.name)).alias(f.name)
+                         if f.name in changed else F.col(f"`{f.name}`") for f in docs.schema))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -198,7 +198,7 @@ def climb(model: NgramModel, tokens: Tokens, levels: int):
     node, begin = numbers, np.zeros(len(numbers), np.int64)
     for level in range(1, levels):
         # The context of a text's first word is the END before it, and nothing more.
-        context = np.where((tokens.place >= max(level - 1, 0)) & (node >= 0), before(node), -1)
+        context = np.where(tokens.place >= level - 1, before(node), -1)
         code = node - begin
         if level == len(model.levels):
             yield context, code, None

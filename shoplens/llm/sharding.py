@@ -50,12 +50,12 @@ def shuffle_to_shards(df: DataFrame, n_shards: int = N_SHARDS, bucket_rows: int
                    "shard-orders")
 
     nth = F.row_number().over(Window.partitionBy(bucket).orderBy(mark))
-    placed = (scattered.withColumn(order, nth).join(orders, F.col(bucket) == F.col("of"))
-              .withColumn(place, F.col("start") + F.get("drawn", F.col(order) - 1)))
+    placed = (scattered.withColumn(order, nth).join(orders, F.col(bucket) == orders["of"])
+              .withColumn(place, orders["start"] + F.get(orders["drawn"], F.col(order) - 1)))
     shard = F.expr(f"`{place}` * {n_shards} div {max(rows, 1)}")
     first = F.expr(f"(shard * {rows}L + {n_shards - 1}) div {n_shards}")
-    return (placed.withColumn("shard", shard.cast("int")).withColumn("slot", F.col(place) - first)
-                  .sortWithinPartitions(place).select(*df.columns, "shard", "slot"))
+    return (placed.sortWithinPartitions(place).select(*(df[c] for c in df.columns), place, shard.cast("int").alias("shard"))
+                  .withColumn("slot", F.col(place) - first).drop(place))
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
