@@ -53,32 +53,44 @@ def query_param(url: Column | str, name: str) -> Column:
     NULL when the parameter is absent.
     """
     u = _c(url)
-    pattern = "^[^?#]*\\?(?:[^#]*&)?" + name + "=([^&#]*)"
+    pattern = "^[^?#]*\\?(?:[^#]*?&)??" + name + "=([^&#]*)"
     raw = F.regexp_extract(u, pattern, 1)
     return F.when(u.rlike(pattern), F.try_url_decode(raw))
 
 
-def prefix_join(origin: Column, href: Column) -> Column:
-    """Fixed-origin prefix: ``origin`` followed by ``href`` as is."""
-    return F.concat(origin, href)
+# Links whose resolution needs no rewriting: absolute ones, and rooted ones without dot segments.
+_ABSOLUTE = r"^https?://[^\s/?#]+(/[^\s?#]*)?(\?[^\s#]+)?(#\S+)?$"
+_ROOTED = r"^/(?!/)(?!\.)(?:(?!/\.)[^\s?#])*(\?[^\s#]+)?(#\S+)?$"
+_BASE = r"^https?://[^\s/?#\[\]]+(?:[/?#]|$)"
+
+
+def _resolved(base: str | None, href: str | None) -> str | None:
+    if base is None or href is None:
+        return href
+    try:
+        return urljoin(base, href)
+    except ValueError:
+        return None
 
 
 @F.pandas_udf(T.StringType())
 def _urljoin_udf(base: pd.Series, href: pd.Series) -> pd.Series:
-    out = []
-    for b, h in zip(base, href):
-        if h is None:
-            out.append(None)
-        elif b is None:
-            out.append(h)
-        else:
-            out.append(urljoin(b, h))
-    return pd.Series(out, dtype=object)
+    return pd.Series([_resolved(b, h) for b, h in zip(base, href)], dtype=object)
 
 
 def url_join(base: Column | str, href: Column | str) -> Column:
-    """Resolve ``href`` against ``base`` (standard relative-reference rules)."""
-    return _urljoin_udf(_c(base), _c(href))
+    """Resolve ``href`` against ``base`` (standard relative-reference rules).
+
+    Without a base the link stays as it is.  A link that can't be resolved, such
+    as one with half an IPv6 address, gives NULL.
+    """
+    b, h = _c(base), _c(href)
+    known = F.coalesce(b.rlike(_BASE), F.lit(False))
+    absolute = F.coalesce(known & h.rlike(_ABSOLUTE) & ~h.rlike(r"[\[\]]"), F.lit(False))
+    rooted = F.coalesce(known & h.rlike(_ROOTED), F.lit(False))
+    rest = ~(absolute | rooted)
+    return (F.when(absolute, h).when(rooted, F.concat(url_origin(b), h))
+             .otherwise(_urljoin_udf(F.when(rest, b), F.when(rest, h))))
 
 
 def form_encode(value: Column | str) -> Column:

@@ -26,8 +26,6 @@ from dataclasses import dataclass, field as dc_field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_NODE = 2**31 - 1
-
 
 @dataclass(frozen=True)
 class Step:
@@ -192,7 +190,7 @@ def subtree_text(nodes: DataFrame, elems: DataFrame, keys: tuple[str, ...], name
     joined = unrolled(e, out="t_node").join(texts, ["page_id", "t_node"], "left")
     agg = joined.groupBy("page_id", *keys).agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(
-            F.when(F.col("t_node").isNotNull(), F.struct(F.col("t_node"), F.col("t_text"))))),
+            F.when(F.col("t_text").isNotNull(), F.struct(F.col("t_node"), F.col("t_text"))))),
             lambda x: x["t_text"]), sep).alias(name))
     return agg
 

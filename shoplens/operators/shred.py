@@ -173,6 +173,10 @@ class _TreeBuilder(HTMLParser):
         if parent is not None and self.nodes[parent][10] is None:
             self.nodes[parent][10] = node_id  # first direct text child, resolved below
 
+    def parse_marked_section(self, i, report=1):
+        # "<![" with anything but CDATA is a comment up to the next ">", as in browsers.
+        return self.parse_bogus_comment(i)
+
     def handle_comment(self, data):
         self.last_text.pop(self._parent(), None)
 
@@ -205,16 +209,8 @@ def parse_nodes(html: str | None) -> list[list]:
     if not html:
         return []
     builder = _TreeBuilder()
-    try:
-        builder.feed(_drop_cut_tag(html))
-        return builder.finish()
-    except Exception:  # a parser failure keeps what was built so far
-        builder._close_to(0, closed=False)
-        nodes = builder.nodes
-        for row in nodes:
-            if row[5] == "element" and isinstance(row[10], int):
-                row[10] = nodes[row[10]][10]
-        return nodes
+    builder.feed(_drop_cut_tag(html))
+    return builder.finish()
 
 
 def _shred_batches(batches, with_kind: bool, skip_repeats: bool = False):

@@ -9,11 +9,12 @@ received' messages and the numeric run duration.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.operators.running import count_before
+from shoplens.sources.tables import read_table
 
 LOG_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()),
@@ -201,12 +202,8 @@ def ingest(log: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     rows = events(log)
     good = rows.filter(F.col("ts").isNotNull()).select(*EVENT_TABLE_COLUMNS)
     bad = rows.filter(F.col("ts").isNull()).select(*LOG_SCHEMA.fieldNames())
-    loaded = _existing(spark, table_path)
-    if loaded is not None:
-        good = good.join(loaded.select("event_id"), "event_id", "left_anti")
-    held = _existing(spark, quarantine_path)
-    if held is not None:
-        bad = bad.join(held.select("event_id"), "event_id", "left_anti")
+    good = good.join(read_table(spark, table_path, "event_id long"), "event_id", "left_anti")
+    bad = bad.join(read_table(spark, quarantine_path, "event_id long"), "event_id", "left_anti")
     good = good.withColumn("day", F.to_date("ts"))
     schema = good.schema
     good.write.mode("append").partitionBy("day").parquet(table_path)
@@ -214,21 +211,6 @@ def ingest(log: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path).select(*EVENT_TABLE_COLUMNS)
 
 
-def _existing(spark, path: str) -> DataFrame | None:
-    """A table written by an earlier run, or None before the first one."""
-    import os
-    local = path[5:] if path.startswith("file:") else path
-    if "://" not in local and not os.path.exists(local):
-        return None
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
-__all__ = ["Window"]
-
-
 # Reference SQL (DuckDB) for the crawl-log queries, over a ``crawl_log`` view.
 _EVENTS_CTE = """
 WITH ev AS (

@@ -158,7 +158,8 @@ def illegal_transitions(events: DataFrame) -> DataFrame:
     for a, b in ALLOWED_MOVES:
         ok = ok | ((F.col("prev_status") == a) & (F.col("status") == b))
     first_ok = F.col("prev_status").isNull() & (F.col("status") == PENDING)
-    return (ev.filter(~(ok | first_ok))
+    # Comparing with no previous status gives NULL, which is not an allowed move either.
+    return (ev.filter(~(F.coalesce(ok, F.lit(False)) | first_ok))
             .select("task_id", "seq", "prev_status", "status"))
 
 

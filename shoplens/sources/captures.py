@@ -12,6 +12,7 @@ from __future__ import annotations
 import threading
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -154,12 +155,18 @@ class NodeStore:
 
     @classmethod
     def _key(cls, captures: DataFrame) -> tuple | None:
-        try:
-            files = tuple(sorted(captures.inputFiles()))
-            plan = captures.semanticHash()
-        except Exception:
-            return None
-        return (files, captures.sparkSession.sparkContext.applicationId, plan)
+        plan = (captures.sparkSession.sparkContext.applicationId, captures.semanticHash())
+        if getattr(cls._scope, "folder", None):
+            return plan     # a micro-batch stays the same while its scope lasts
+        # The files' sizes and times belong to it, for a table may be replaced at the same path.  They are
+        # summed up by a job that reads no column, once for each DataFrame.
+        if not hasattr(captures, "_files_now"):
+            try:
+                files = captures.select(F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file"))
+            except AnalysisException:
+                return None     # not read from files
+            captures._files_now = tuple(files.agg(F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))).first())
+        return (*plan, *captures._files_now)
 
     @classmethod
     def paths(cls, captures: DataFrame) -> tuple[str, str]:

@@ -12,6 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from shoplens.sources.tables import read_table
+
+MAX_FILES = 500     # of a stream's backlog that one batch takes
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -20,27 +25,20 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
        .partitionBy("batch_id").parquet(path))
 
 
-def earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id`` (None before the first)."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
-        return None
-    return df.filter(F.col("batch_id") < int(batch_id))
-
-
 def read_all(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema + ", batch_id long")
+    return read_table(spark, path, f"{schema}, batch_id long")
 
 
 def new_keys(batch: DataFrame, spark: SparkSession, path: str, batch_id: int, keys: list[str]) -> DataFrame:
-    """Rows of ``batch`` whose keys no earlier batch has written."""
-    seen = earlier(spark, path, batch_id)
-    if seen is None:
-        return batch
+    """Rows of ``batch`` whose keys no earlier batch has written.
+
+    Of the earlier batches only files are read whose range of the first key meets
+    the batch's.  Keys that rise over time are thus compared with recent ones only.
+    """
+    low, high = batch.select(F.min(keys[0]), F.max(keys[0])).first()
+    schema = T.StructType([batch.schema[k] for k in keys] + [T.StructField("batch_id", T.LongType())])
+    seen = read_table(spark, path, schema).filter(
+        (F.col("batch_id") < int(batch_id)) & F.col(keys[0]).between(F.lit(low), F.lit(high)))
     return batch.join(seen.select(*keys).distinct(), keys, "left_anti")
 
 

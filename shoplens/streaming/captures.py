@@ -7,13 +7,14 @@ so a replayed batch replaces its output instead of duplicating it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.urls import product_id
 from shoplens.plans import detail, listing, offers, quality, reviews
-from shoplens.sources.captures import CAPTURE_SCHEMA, META_COLUMNS, NodeStore, is_usable
-from shoplens.streaming.batches import new_keys, read_all, run_available, stream_source, write_batch
+from shoplens.sources.captures import CAPTURE_SCHEMA, NodeStore, is_usable
+from shoplens.sources.tables import read_table
+from shoplens.streaming.batches import MAX_FILES, new_keys, read_all, run_available, stream_source, write_batch
 
 
 class ProductDedupStream:
@@ -36,7 +37,7 @@ class ProductDedupStream:
                          F.col("_f.fetched_at").alias("fetched_at")))
         write_batch(new_keys(first, spark, self.products, batch_id, ["product_id"]), self.products, batch_id)
 
-    def start(self, spark: SparkSession, capture_dir: str, max_files: int | None = None):
+    def start(self, spark: SparkSession, capture_dir: str, max_files: int | None = MAX_FILES):
         reader = spark.readStream.schema(CAPTURE_SCHEMA)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
@@ -87,7 +88,7 @@ class CaptureItemStream:
         for df in (cards, template, caps):
             df.unpersist()
 
-    def start(self, spark: SparkSession, capture_dir: str, max_files: int | None = None):
+    def start(self, spark: SparkSession, capture_dir: str, max_files: int | None = MAX_FILES):
         reader = spark.readStream.schema(CAPTURE_SCHEMA)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
@@ -97,10 +98,7 @@ class CaptureItemStream:
     def counts(self, spark: SparkSession) -> DataFrame:
         parts = []
         for kind in self.TABLES[:4]:
-            try:
-                n = spark.read.parquet(self.table(kind)).groupBy().count()
-            except Exception:
-                n = spark.createDataFrame([(0,)], "count long")
+            n = read_table(spark, self.table(kind), "page_id long, batch_id long").groupBy().count()
             parts.append(n.select(F.lit(kind).alias("kind"), F.col("count").alias("n_items")))
         out = parts[0]
         for p in parts[1:]:
@@ -123,6 +121,3 @@ def capture_error_rows(captures: DataFrame, reasons: DataFrame, cards: DataFrame
         p = p.select(*quality.V2_COLUMNS)
         out = p if out is None else out.unionByName(p)
     return out
-
-
-__all__ = ["ProductDedupStream", "CaptureItemStream", "capture_error_rows", "META_COLUMNS", "Window"]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.plans import crawl
-from shoplens.streaming.batches import new_keys, read_all, run_available, stream_source, write_batch
+from shoplens.streaming.batches import MAX_FILES, new_keys, read_all, run_available, stream_source, write_batch
 
 
 class EventStream:
@@ -47,7 +47,7 @@ class EventStream:
         write_batch(urls, self.urls, batch_id)
         fresh.unpersist()
 
-    def start(self, spark: SparkSession, log_dir: str, max_files: int | None = None):
+    def start(self, spark: SparkSession, log_dir: str, max_files: int | None = MAX_FILES):
         reader = spark.readStream.schema(crawl.LOG_SCHEMA)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.plans import tasks
-from shoplens.streaming.batches import new_keys, read_all, run_available, stream_source, write_batch
+from shoplens.streaming.batches import MAX_FILES, new_keys, read_all, run_available, stream_source, write_batch
 
 POLL_EVERY_MINUTES = 5
 
@@ -40,15 +40,19 @@ class DuePoller:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        snap = batch.dropDuplicates(["id"])
+        # Several snapshots may arrive in one batch; each task's row comes from the latest.
+        columns = tasks.TASK_SCHEMA.fieldNames()
+        snap = (batch.groupBy("id").agg(F.max_by(F.struct(*columns), "snapshot_at").alias("latest"))
+                .select("latest.*"))
         ct = tasks.cron_time()
         pending = (snap.filter((F.col("status") == tasks.PENDING) & ct.isNotNull())
                    .select("id", "task_name", "start_date", ct.alias("cron_time")))
         pending = new_keys(pending, spark, self.published, batch_id, ["id"])
-        polls = self.polls.select("instant", F.to_date("instant").alias("day"),
-                                  F.date_format("instant", "HH:mm").alias("hhmm"))
-        due = (pending.join(polls, (pending["start_date"] == polls["day"]) & (polls["hhmm"] >= pending["cron_time"]))
-               .groupBy("id", "task_name").agg(F.min("instant").alias("published_at")))
+        polls = (self.polls.groupBy(F.to_date("instant").alias("start_date"))
+                 .agg(F.array_sort(F.collect_set("instant")).alias("instants")))
+        reached = F.filter("instants", lambda t: F.date_format(t, "HH:mm") >= F.col("cron_time"))
+        due = (pending.join(polls, "start_date").select("id", "task_name", F.get(reached, 0).alias("published_at"))
+               .filter("published_at IS NOT NULL"))
         due = due.persist()
         write_batch(due, self.published, batch_id)
         marked = (snap.join(due.select("id", F.lit(True).alias("_pub")), "id", "left")
@@ -57,11 +61,13 @@ class DuePoller:
         write_batch(marked, self.snapshots, batch_id)
         due.unpersist()
 
-    def start(self, spark: SparkSession, snapshot_dir: str, max_files: int | None = None):
+    def start(self, spark: SparkSession, snapshot_dir: str, max_files: int | None = MAX_FILES):
         reader = spark.readStream.schema(tasks.TASK_SCHEMA)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        return run_available(reader.parquet(stream_source(snapshot_dir)).writeStream.foreachBatch(self.process),
+        snapshots = reader.parquet(stream_source(snapshot_dir)).select(
+            "*", F.col("_metadata.file_modification_time").alias("snapshot_at"))
+        return run_available(snapshots.writeStream.foreachBatch(self.process),
                              self.checkpoint)
 
     def result(self, spark: SparkSession) -> DataFrame:
