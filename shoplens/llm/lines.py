@@ -130,7 +130,8 @@ def without_repeated_lines(docs: DataFrame, min_similarity: float = SIMILARITY)
         "doc_id", F.col("repeated").alias(gone)), "repeated-lines")
     kept = F.filter(F.split(docs["text"], "\n"), lambda line, i: ~F.array_contains(gone, i))
     text = F.when(F.col(gone).isNull(), docs["text"]).otherwise(F.array_join(kept, "\n"))
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left").select(
+    # Merged at any size: a broadcast would do for few documents only, and then give way to this.
+    return docs.join(found.hint("merge"), docs["doc_id"].eqNullSafe(found["doc_id"]), "left").select(
         *(text.alias(c) if c == "text" else docs[c] for c in docs.columns))
 
 
