@@ -13,15 +13,13 @@ sides are filtered by tag / class first, and no join compares the nodes of
 a page pairwise: the rows produced are exactly the (scope, descendant)
 matches, at most the summed subtree sizes of the scopes.
 
-``gather`` evaluates many fields of one scope kind (a card, an ad, a page) in
-one plan: all field matches are unioned and folded by one aggregation per
-scope, with ``min_by(value, node_id)`` for "first in document order" and an
-ordered ``collect_list`` for "all".
+Fields of one page part are read without joins, see ``trees``.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field as dc_field
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,23 +40,31 @@ class Step:
     child: bool = False                      # joined to the previous step by '>'
 
     def cond(self) -> Column:
-        c = F.col("kind") == "element"
+        """Whether a row of the node table matches."""
+        return self._matches(F.col)
+
+    def test(self, node: Column) -> Column:
+        """Whether a node given as a struct matches."""
+        return self._matches(lambda name: node[name])
+
+    def _matches(self, get: Callable[[str], Column]) -> Column:
+        c = get("kind") == "element"
         if self.tag:
-            c = c & (F.col("tag") == self.tag)
+            c = c & (get("tag") == self.tag)
         for name in self.cls:
-            c = c & F.array_contains("classes", name)
+            c = c & F.array_contains(get("classes"), name)
         if self.id is not None:
-            c = c & (F.col("elem_id") == self.id)
+            c = c & (get("elem_id") == self.id)
         if self.has:
-            c = c & F.col("attrs").getItem(self.has).isNotNull()
+            c = c & get("attrs")[self.has].isNotNull()
         if self.eq:
-            c = c & (F.col("attrs").getItem(self.eq[0]) == self.eq[1])
+            c = c & (get("attrs")[self.eq[0]] == self.eq[1])
         if self.contains:
-            c = c & F.col("attrs").getItem(self.contains[0]).contains(self.contains[1])
+            c = c & get("attrs")[self.contains[0]].contains(self.contains[1])
         if self.nth is not None:
-            c = c & (F.col("sib_idx") == self.nth)
+            c = c & (get("sib_idx") == self.nth)
         if self.nonempty:
-            c = c & (F.col("attrs").getItem(self.nonempty) != "")
+            c = c & (get("attrs")[self.nonempty] != "")
         return c
 
 
@@ -147,20 +153,12 @@ def distinct_matches(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return df.dropDuplicates(["page_id", *keys, "node_id"])
 
 
-def ranked(df: DataFrame, keys: tuple[str, ...], name: str) -> DataFrame:
-    """Add the 1-based document-order rank of each row within its keys."""
-    from pyspark.sql import Window
-    w = Window.partitionBy(*keys).orderBy("node_id")
-    return df.withColumn(name, F.row_number().over(w))
-
-
 @dataclass(frozen=True)
 class Field:
     """One output column of a scope.
 
     ``take`` is ``text`` (first direct text node of the match), ``attr:NAME``,
-    ``texts`` (every direct text node, see ``direct_texts``), ``inner``
-    (all text of the first match's subtree), ``exists`` or ``count``.
+    ``inner`` (all text of the first match's subtree), ``exists`` or ``count``.
     ``many`` collects every match in document order instead of the first.
     """
 
@@ -168,128 +166,3 @@ class Field:
     path: tuple[Step, ...]
     take: str = "text"
     many: bool = False
-    extra: dict = dc_field(default_factory=dict, compare=False, hash=False)
-
-
-def _value(take: str) -> Column:
-    if take in ("text", "inner"):
-        return F.col("text")
-    if take.startswith("attr:"):
-        return F.col("attrs").getItem(take[5:])
-    return F.lit(None).cast("string")
-
-
-def subtree_text(nodes: DataFrame, elems: DataFrame, keys: tuple[str, ...], name: str,
-                 sep: str = "") -> DataFrame:
-    """Concatenated text of every text node under each element, in order."""
-    keys = tuple(k for k in keys if k != "page_id")
-    texts = nodes.filter(F.col("kind") == "text").select(
-        "page_id", F.col("node_id").alias("t_node"), F.col("text").alias("t_text"))
-    # The element's own id starts its span, so elements without text keep a row.
-    e = elems.select("page_id", *keys, (F.col("node_id") - 1).alias("s_node"), F.col("end_id").alias("s_end"))
-    joined = unrolled(e, out="t_node").join(texts, ["page_id", "t_node"], "left")
-    agg = joined.groupBy("page_id", *keys).agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(
-            F.when(F.col("t_text").isNotNull(), F.struct(F.col("t_node"), F.col("t_text"))))),
-            lambda x: x["t_text"]), sep).alias(name))
-    return agg
-
-
-def _matches_by_last_step(nodes: DataFrame, anc: DataFrame | None, group: list[Field],
-                          keys: tuple[str, ...], child: bool) -> DataFrame:
-    """Matches of several fields' last steps below one ancestor frame, in one join.
-
-    Every field contributes its candidates tagged with the field name; the
-    union meets the ancestor frame once, so fields sharing a scope (and a
-    path prefix) cost one join instead of one each.
-    """
-    parts = []
-    for f in group:
-        last = f.path[-1]
-        cand = nodes.filter(last.cond()).select(
-            "page_id", "node_id", "end_id", "parent_id", F.lit(f.name).alias("_f"), _value(f.take).alias("_v"))
-        if f.many and f.take.startswith("attr:"):
-            cand = cand.filter(F.col("_v").isNotNull())
-        parts.append(cand)
-    cands = parts[0]
-    for p in parts[1:]:
-        cands = cands.unionByName(p)
-    if anc is None:
-        return cands.select("page_id", "node_id", "end_id", "_f", "_v")
-    cols = ("node_id", "end_id", "_f", "_v")
-    if child:
-        return _children(anc, cands, keys, cols)
-    return inside(anc, cands, keys, cols)
-
-
-def gather(nodes: DataFrame, scope: DataFrame | None, keys: tuple[str, ...],
-           fields: list[Field], base: DataFrame) -> DataFrame:
-    """Evaluate ``fields`` for every scope row of ``base`` in one plan.
-
-    ``scope`` is an ``as_scope`` frame (None for page-wide fields, keys
-    ``('page_id',)``); ``base`` carries the key columns and is left-joined so
-    scopes without matches keep NULL / 0 / false fields.  Fields are grouped
-    by path prefix: each group's last steps meet their ancestors in a single
-    join, and all groups fold in a single aggregation.
-    """
-    keys = tuple(k for k in keys if k != "page_id")
-    all_keys = ("page_id", *keys)
-    groups: dict[tuple, list[Field]] = {}
-    for f in fields:
-        groups.setdefault((f.path[:-1], f.path[-1].child), []).append(f)
-    parts = []
-    for (prefix, child), group in groups.items():
-        if prefix:
-            pre = select_path(nodes, prefix, scope, keys)
-            anc = distinct_matches(pre, keys).select(
-                "page_id", *keys, F.col("node_id").alias("s_node"), F.col("end_id").alias("s_end"))
-        else:
-            anc = scope
-        m = _matches_by_last_step(nodes, anc, group, keys, child)
-        if prefix and any(f.many or f.take == "count" for f in group):
-            m = m.dropDuplicates(["page_id", *keys, "node_id", "_f"])
-        parts.append(m)
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    aggs = []
-    for f in fields:
-        is_f = F.col("_f") == f.name
-        if f.take == "exists":
-            aggs.append(F.max(F.when(is_f, F.lit(True))).alias(f.name))
-        elif f.take == "count":
-            aggs.append(F.count(F.when(is_f, F.lit(1))).alias(f.name))
-        elif f.take == "inner":
-            aggs.append(F.min_by(F.struct("node_id", "end_id"), F.when(is_f, F.col("node_id")))
-                        .alias(f"_inner_{f.name}"))
-        elif f.many:
-            aggs.append(F.collect_list(F.when(is_f, F.struct(F.col("node_id").alias("pos"),
-                                                             F.col("_v").alias("value")))).alias(f.name))
-        else:
-            aggs.append(F.min_by(F.col("_v"), F.when(is_f, F.col("node_id"))).alias(f.name))
-    folded = union.groupBy(*all_keys).agg(*aggs)
-    out = base.join(folded, list(all_keys), "left")
-    for f in fields:
-        if f.take == "exists":
-            out = out.withColumn(f.name, F.coalesce(F.col(f.name), F.lit(False)))
-        elif f.take == "count":
-            out = out.withColumn(f.name, F.coalesce(F.col(f.name), F.lit(0)).cast("int"))
-        elif f.many:
-            out = out.withColumn(f.name, F.transform(
-                F.array_sort(F.coalesce(F.col(f.name), F.array())), lambda x: x["value"]))
-    inner = [f for f in fields if f.take == "inner"]
-    if inner:
-        # The first match of every "inner" field, tagged by field, meets the
-        # text nodes in one join; one aggregation spreads the texts back out.
-        firsts = None
-        for f in inner:
-            col = f"_inner_{f.name}"
-            part = folded.filter(F.col(col).isNotNull()).select(
-                *all_keys, F.lit(f.name).alias("_f"),
-                F.col(f"{col}.node_id").alias("node_id"), F.col(f"{col}.end_id").alias("end_id"))
-            firsts = part if firsts is None else firsts.unionByName(part)
-        txt = subtree_text(nodes, firsts, (*all_keys, "_f"), "_txt")
-        spread = txt.groupBy(*all_keys).agg(
-            *[F.max(F.when(F.col("_f") == f.name, F.col("_txt"))).alias(f.name) for f in inner])
-        out = out.drop(*[f"_inner_{f.name}" for f in inner]).join(spread, list(all_keys), "left")
-    return out

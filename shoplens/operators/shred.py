@@ -13,6 +13,7 @@ lower-cased, truncated bodies never raise.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -213,62 +214,47 @@ def parse_nodes(html: str | None) -> list[list]:
     return builder.finish()
 
 
-def _shred_batches(batches, with_kind: bool, skip_repeats: bool = False):
-    def fresh():
-        return [[] for _ in range(14)]
+NODE_FIELDS = [f.name for f in NODE_SCHEMA.fields[1:]]
+NODE_STRUCT = T.StructType(NODE_SCHEMA.fields[1:])
+PAGE_SCHEMA = T.StructType([T.StructField("page_id", T.LongType()), T.StructField("page_kind", T.StringType()),
+                            T.StructField("nodes", T.ArrayType(NODE_STRUCT))])
+BATCH_NODES = 50_000
 
-    cols = fresh()
-    seen: set[int] = set()
+
+def _page_batch(pages: list[tuple]) -> pa.RecordBatch:
+    """(page_id, kind, node rows) of some pages as Arrow columns."""
+    kinds = list(_ARROW_SCHEMA)[1:]
+    columns = [list(c) for c in zip(*(row for _, _, rows in pages for row in rows))] or [[] for _ in kinds]
+    columns[9] = [None if a is None else list(a.items()) for a in columns[9]]
+    offsets = [0]
+    for _, _, rows in pages:
+        offsets.append(offsets[-1] + len(rows))
+    nodes = pa.StructArray.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, kinds)], fields=kinds)
+    return pa.RecordBatch.from_arrays([pa.array([p for p, _, _ in pages], pa.int64()), pa.array([k for _, k, _ in pages], pa.string()),
+                                       pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), nodes)], ["page_id", "page_kind", "nodes"])
+
+
+def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
     for batch in batches:
-        page_ids = batch.column("page_id").to_pylist()
-        htmls = batch.column("html").to_pylist()
-        kinds = batch.column("page_kind").to_pylist() if with_kind else [None] * len(page_ids)
-        for page_id, html, kind in zip(page_ids, htmls, kinds):
-            if skip_repeats:
-                if page_id in seen:
-                    continue
-                seen.add(page_id)
-            rows = parse_nodes(html)
-            if not rows:
-                continue
-            # Transpose the page's rows into columns in one pass.
-            cols[0].extend([page_id] * len(rows))
-            for k, values in enumerate(zip(*rows)):
-                cols[k + 1].extend(values)
-            cols[13].extend([kind] * len(rows))
-            if len(cols[0]) >= 65536:
-                yield _to_batch(cols, with_kind)
-                cols = fresh()
-    if cols[0]:
-        yield _to_batch(cols, with_kind)
-
-
-def _to_batch(cols, with_kind: bool) -> pa.RecordBatch:
-    attrs = [None if a is None else list(a.items()) for a in cols[10]]
-    arrays = [pa.array(c, type=f.type) for c, f in zip(cols[:10], _ARROW_SCHEMA)]
-    arrays.append(pa.array(attrs, type=_ARROW_SCHEMA.field("attrs").type))
-    arrays.append(pa.array(cols[11], type=pa.string()))
-    arrays.append(pa.array(cols[12], type=pa.bool_()))
-    schema = _ARROW_SCHEMA
-    if with_kind:
-        arrays.append(pa.array(cols[13], type=pa.string()))
-        schema = _ARROW_SCHEMA.append(pa.field("page_kind", pa.string()))
-    return pa.RecordBatch.from_arrays(arrays, schema=schema)
-
-
-def shred(pages: DataFrame, carry_kind: bool = False, skip_repeats: bool = False) -> DataFrame:
-    """Node rows for every page of ``pages`` (columns ``page_id``, ``html``).
-
-    Narrow: no shuffle, one Python pass per page; partitioning of the input
-    decides the parallelism.  With ``carry_kind`` the page's ``kind`` column
-    is copied onto its nodes as ``page_kind``.  With ``skip_repeats`` a
-    page_id already parsed by the same task is skipped: on input
-    hash-partitioned by page_id whose repeated rows are copies, that keeps
-    one copy of every page without sorting the bodies.
+        for page_id, kind, html in zip(*(c.to_pylist() for c in batch.columns)):
+            held.append((page_id, kind, parse_nodes(html)))
+            size += len(held[-1][2])
+            if size >= BATCH_NODES:
+                yield _page_batch(held)
+                held, size = [], 0
+    if held:
+        yield _page_batch(held)
+
+
+def shred_pages(pages: DataFrame) -> DataFrame:
+    """page_id, page_kind and nodes (in document order) of ``pages`` (page_id, kind, html).
+
+    Narrow: no shuffle, one Python pass per page.
     """
-    if carry_kind:
-        schema = T.StructType(NODE_SCHEMA.fields + [T.StructField("page_kind", T.StringType())])
-        return (pages.select("page_id", "html", F.col("kind").alias("page_kind"))
-                .mapInArrow(lambda it: _shred_batches(it, True, skip_repeats), schema))
-    return pages.select("page_id", "html").mapInArrow(
-        lambda it: _shred_batches(it, False, skip_repeats), NODE_SCHEMA)
+    return pages.select("page_id", "kind", "html").mapInArrow(_parsed, PAGE_SCHEMA)
+
+
+def node_rows(pages: DataFrame) -> DataFrame:
+    """The node table of shredded pages: a row for each node."""
+    return pages.select("page_id", F.inline("nodes"), "page_kind")

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.text import py_strip
 from shoplens.functions.urls import product_id
-from shoplens.operators.select import (Field, S, C, as_scope, distinct_matches, elements, gather,
-                                       select_path, unrolled)
-from shoplens.sources.captures import NodeStore, page_meta, page_nodes
+from shoplens.operators.select import C, Field, S, as_scope, distinct_matches, elements, select_path, unrolled
+from shoplens.operators.trees import with_fields
+from shoplens.sources.captures import NodeStore, page_meta, page_nodes, page_trees
 
 SOURCE = "Amazon"
 MAX_VARIANTS = 3    # variant links followed per product
@@ -51,10 +51,8 @@ def detail_pages(captures: DataFrame) -> DataFrame:
 
 
 def _build_detail_pages(captures: DataFrame) -> DataFrame:
-    nodes = page_nodes(captures, "detail")
     pages = page_meta(captures, "detail").withColumn("product_id", product_id("original_url"))
-    got = gather(nodes, None, ("page_id",), [TITLE], pages.select("page_id"))
-    return pages.join(got, "page_id")
+    return pages.join(with_fields(page_trees(captures, "detail"), [TITLE]), "page_id")
 
 
 def titled_pages(captures: DataFrame) -> DataFrame:
@@ -63,9 +61,8 @@ def titled_pages(captures: DataFrame) -> DataFrame:
 
 def product_details(captures: DataFrame) -> DataFrame:
     """One wide row per titled product page."""
-    nodes = page_nodes(captures, "detail")
     pages = page_meta(captures, "detail").withColumn("product_id", product_id("original_url"))
-    got = gather(nodes, None, ("page_id",), DETAIL_FIELDS, pages.select("page_id"))
+    got = with_fields(page_trees(captures, "detail"), DETAIL_FIELDS)
     rows = pages.join(got.filter(F.col("title").isNotNull()), "page_id")
     variants = _without(F.col("variant_ids"), F.col("product_id"))
     return rows.select(

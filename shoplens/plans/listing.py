@@ -1,8 +1,7 @@
 """Search-listing pages: product cards, brand ads, video ads, templates, paging.
 
-All builders read the listing part of the node table and the usable listing
-pages' metadata; each scope kind (card, ad card, ad product, video ad, page)
-is evaluated by one ``gather`` plan.
+All builders read the usable listing pages' own nodes, so cards, ads and their
+fields are found without a shuffle, and join the pages' metadata.
 """
 
 from __future__ import annotations
@@ -13,9 +12,9 @@ from pyspark.sql import functions as F
 from shoplens.functions.text import py_strip
 from shoplens.functions.urls import product_id, query_param, url_join, url_origin
 from shoplens.operators.asof import next_at_or_after
-from shoplens.operators.select import (Field, S, C, as_scope, elements, gather, ranked,
-                                       select_path, subtree_text)
-from shoplens.sources.captures import NodeStore, page_meta, page_nodes
+from shoplens.operators.select import C, Field, S
+from shoplens.operators.trees import inner_text, scopes, with_fields
+from shoplens.sources.captures import NodeStore, page_meta, page_trees
 
 SOURCE = "Amazon"
 MAX_ADS = 10          # brand-ad cards kept per page
@@ -94,11 +93,8 @@ def product_card_rows(captures: DataFrame) -> DataFrame:
 
 
 def _build_card_rows(captures: DataFrame) -> DataFrame:
-    nodes = page_nodes(captures, "listing")
     pages = page_meta(captures, "listing")
-    cards = ranked(elements(nodes, S("div", has="data-asin")), ("page_id",), "card_pos")
-    keys = ("page_id", "card_pos")
-    got = gather(nodes, as_scope(cards, keys), keys, CARD_FIELDS, cards.select(*keys))
+    got = with_fields(scopes(page_trees(captures, "listing"), (S("div", has="data-asin"),), "card_pos"), CARD_FIELDS)
     got = got.filter(F.col("href").isNotNull() & (F.col("href") != ""))
     return got.join(pages, "page_id").select(
         "page_id", F.col("card_pos").cast("int").alias("card_pos"),
@@ -119,18 +115,15 @@ def product_cards(captures: DataFrame) -> DataFrame:
         "badges", "deals")
 
 
-def _ad_cards(nodes: DataFrame) -> DataFrame:
-    ads = ranked(elements(nodes, S(contains=("id", "CardInstance"))), ("page_id",), "ad_pos")
+def _ad_cards(captures: DataFrame) -> DataFrame:
+    ads = scopes(page_trees(captures, "listing"), (S(contains=("id", "CardInstance")),), "ad_pos")
     return ads.filter(F.col("ad_pos") <= MAX_ADS)
 
 
 def brand_ads(captures: DataFrame) -> DataFrame:
     """The first ten brand-ad cards of each listing page."""
-    nodes = page_nodes(captures, "listing")
     pages = page_meta(captures, "listing")
-    ads = _ad_cards(nodes)
-    keys = ("page_id", "ad_pos")
-    got = gather(nodes, as_scope(ads, keys), keys, AD_FIELDS, ads.select(*keys))
+    got = with_fields(_ad_cards(captures), AD_FIELDS)
     return got.join(pages, "page_id").select(
         "page_id", F.col("ad_pos").cast("int").alias("ad_pos"), F.lit("sponsored_brand").alias("type"),
         "brand_name", "logo_image", F.col("logo_image").alias("main_image_url"), "brand_message",
@@ -140,18 +133,11 @@ def brand_ads(captures: DataFrame) -> DataFrame:
 
 def brand_ad_products(captures: DataFrame) -> DataFrame:
     """Products nested in the first ten brand-ad cards of each page."""
-    nodes = page_nodes(captures, "listing")
     pages = page_meta(captures, "listing")
-    ads = _ad_cards(nodes)
-    prods = (select_path(nodes, (S(has="data-asin"),), as_scope(ads, ("page_id", "ad_pos")), ("ad_pos",))
-             .select("page_id", "ad_pos", "node_id", "end_id",
-                     F.col("attrs").getItem("data-asin").alias("product_id")))
-    prods = ranked(prods, ("page_id", "ad_pos"), "prod_pos")
-    keys = ("page_id", "ad_pos", "prod_pos")
-    got = gather(nodes, as_scope(prods, keys), keys, AD_PRODUCT_FIELDS,
-                 prods.select(*keys, "product_id"))
-    names = subtree_text(nodes, prods, keys, "raw_name")
-    return (got.join(names, list(keys), "left").join(pages, "page_id")
+    products = scopes(_ad_cards(captures), (S(has="data-asin"),), "prod_pos")
+    got = with_fields(products.withColumn("product_id", F.col("scope.attrs")["data-asin"])
+                      .withColumn("raw_name", inner_text(F.col("nodes"))), AD_PRODUCT_FIELDS)
+    return (got.join(pages, "page_id")
             .select("page_id", F.col("ad_pos").cast("int").alias("ad_pos"),
                     F.col("prod_pos").cast("int").alias("prod_pos"),
                     py_strip("raw_name").alias("product_name"),
@@ -161,11 +147,8 @@ def brand_ad_products(captures: DataFrame) -> DataFrame:
 
 def video_ads(captures: DataFrame) -> DataFrame:
     """One row per sponsored video ad."""
-    nodes = page_nodes(captures, "listing")
     pages = page_meta(captures, "listing")
-    vids = ranked(elements(nodes, S("span", "sbv-video-single-product")), ("page_id",), "video_pos")
-    keys = ("page_id", "video_pos")
-    got = gather(nodes, as_scope(vids, keys), keys, VIDEO_FIELDS, vids.select(*keys))
+    got = with_fields(scopes(page_trees(captures, "listing"), (S("span", "sbv-video-single-product"),), "video_pos"), VIDEO_FIELDS)
     return got.join(pages, "page_id").select(
         "page_id", F.col("video_pos").cast("int").alias("video_pos"), F.lit("sponsored_video").alias("type"),
         py_strip("title").alias("title"), "reviews", "ratings", "price", "image_url",
@@ -181,9 +164,7 @@ def page_template(captures: DataFrame) -> DataFrame:
 
 
 def _build_page_template(captures: DataFrame) -> DataFrame:
-    nodes = page_nodes(captures, "listing")
-    pages = page_meta(captures, "listing")
-    got = gather(nodes, None, ("page_id",), TEMPLATE_FIELDS, pages.select("page_id"))
+    got = with_fields(page_trees(captures, "listing"), TEMPLATE_FIELDS)
     c1, c2, c3 = F.col("c1"), F.col("c2"), F.col("c3")
     template = (F.when((c1 > 0) & (c1 < 5), F.lit(TEMPLATE_GENERAL))
                 .when(c1 >= 5, F.lit(TEMPLATE_HORIZONTAL))
@@ -204,9 +185,8 @@ def empty_listing_pages(captures: DataFrame, template: DataFrame | None = None)
 
 def next_page_links(captures: DataFrame) -> DataFrame:
     """Next search-results page link of each listing page before the fifth."""
-    nodes = page_nodes(captures, "listing")
     pages = page_meta(captures, "listing").filter(F.col("page_count") < MAX_PAGES)
-    got = gather(nodes, None, ("page_id",), NEXT_FIELDS, pages.select("page_id"))
+    got = with_fields(page_trees(captures, "listing"), NEXT_FIELDS)
     return (got.filter(F.col("next_href").isNotNull()).join(pages, "page_id")
             .select("page_id", "run_id", (F.col("page_count") + 1).cast("int").alias("next_page"),
                     F.concat(url_origin("original_url"), F.col("next_href")).alias("next_url")))
@@ -224,7 +204,6 @@ def walk_chain(starts: DataFrame, links: DataFrame, candidates: DataFrame, key_p
     at or after the page's fetch time (ties by lower page_id), found with the
     skew-safe as-of lookup.  Returns start_page_id, depth, page_id, status.
     """
-    spark = starts.sparkSession
     keys = [k for _, k in key_pairs]
     level = starts.select("start_page_id", F.lit(1).alias("depth"), "page_id",
                           "status", "fetched_at")
@@ -252,7 +231,6 @@ def walk_chain(starts: DataFrame, links: DataFrame, candidates: DataFrame, key_p
     out = reached[0]
     for r in reached[1:]:
         out = out.unionByName(r)
-    del spark
     return out
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.errors import error_id, network_reason, response_reason
-from shoplens.functions.urls import url_origin
+from shoplens.operators.trees import with_fields
 from shoplens.plans import detail, listing, offers, reviews
-from shoplens.sources.captures import page_meta, read_captures
+from shoplens.sources.captures import page_meta, page_nodes, page_trees
 
 DIMENSION_BROADCAST_ROWS = 10_000
 
@@ -161,12 +161,9 @@ def missing_attribute_errors(captures: DataFrame, reasons: DataFrame,
 
 def detail_raw_fields(captures: DataFrame) -> DataFrame:
     """Usable detail pages with their raw (unstripped) required fields."""
-    from shoplens.operators.select import gather
-    from shoplens.sources.captures import page_meta, page_nodes
-    nodes = page_nodes(captures, "detail")
     pages = page_meta(captures, "detail")
     fields = [detail.TITLE] + [f for f in detail.DETAIL_FIELDS if f.name in ("price", "brand", "rating")]
-    got = gather(nodes, None, ("page_id",), fields, pages.select("page_id"))
+    got = with_fields(page_trees(captures, "detail"), fields)
     return pages.join(got, "page_id").withColumnRenamed("price", "price_raw").withColumnRenamed("brand", "brand_raw")
 
 
@@ -254,7 +251,6 @@ def structure_errors(captures: DataFrame, reasons: DataFrame) -> DataFrame:
     UNKNOWN_ERROR; all are Parsing Errors.
     """
     from pyspark.sql import Window
-    from shoplens.sources.captures import page_meta, page_nodes
     out = None
     for scope, kind, step, reason in STRUCTURE_SCOPES:
         nodes = page_nodes(captures, kind)
@@ -279,12 +275,6 @@ def read_reasons(spark, path: str) -> DataFrame:
     return spark.read.schema(ERROR_REASON_SCHEMA).parquet(path)
 
 
-__all__ = ["response_errors", "network_errors", "missing_attribute_errors", "invalid_response_errors",
-           "offer_short_panel_errors", "review_errors_v2", "error_table", "worst_error_per_run",
-           "error_counts_by_reason", "structure_errors", "read_failures", "read_reasons",
-           "read_captures", "url_origin"]
-
-
 DEFAULT_RELAY = "https://relay.example.net/v1/"
 
 

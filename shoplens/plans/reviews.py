@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.errors import error_category, error_id
 from shoplens.functions.text import py_strip
-from shoplens.operators.select import Field, S, as_scope, elements, gather, ranked, select_path
+from shoplens.operators.select import Field, S, select_path
+from shoplens.operators.trees import field, scopes, with_fields
 from shoplens.plans.listing import walk_chain
-from shoplens.sources.captures import SIGNIN_MARK, NodeStore, not_signin, page_meta, page_nodes
+from shoplens.sources.captures import SIGNIN_MARK, NodeStore, not_signin, page_meta, page_nodes, page_trees
 
 NA = "N/A"
 NO_VOTES = "0"
@@ -27,7 +28,6 @@ REVIEW_FIELDS = [
     Field("review_date", (S("span", "review-date"),), "inner"),
     Field("review_description", (S("span", "review-text-content"), S("span")), "inner"),
     Field("author_href", (S("a", "a-profile"),), "attr:href"),
-    Field("has_author_link", (S("a", "a-profile"),), "exists"),
     Field("images", (S("img", "review-image-tile"),), "attr:src", many=True),
     Field("helpful_votes", (S("span", "cr-vote-text"),), "inner"),
 ]
@@ -55,12 +55,10 @@ def review_rows(captures: DataFrame) -> DataFrame:
 
 def _build_review_rows(captures: DataFrame) -> DataFrame:
     pages = review_pages(captures)
-    nodes = page_nodes(captures, "reviews").join(pages.select("page_id"), "page_id", "left_semi")
-    blocks = ranked(elements(nodes, S("div", eq=("data-hook", "review"))), ("page_id",), "review_pos")
-    keys = ("page_id", "review_pos")
-    got = gather(nodes, as_scope(blocks, keys), keys, REVIEW_FIELDS, blocks.select(*keys))
-    page = gather(nodes, None, ("page_id",), PAGE_FIELDS, pages.select("page_id"))
-    out = got.join(pages, "page_id").join(page, "page_id", "left")
+    trees = page_trees(captures, "reviews")
+    # The page's own fields are read before its reviews are taken apart.
+    page = trees.select("*", *(field(F.col("nodes"), f).alias(f.name) for f in PAGE_FIELDS))
+    out = with_fields(scopes(page, (S("div", eq=("data-hook", "review")),), "review_pos"), REVIEW_FIELDS).join(pages, "page_id")
 
     def inner(name):
         return F.coalesce(py_strip(name), F.lit(NA))

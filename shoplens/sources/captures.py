@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.operators.shred import NODE_SCHEMA, shred
+from shoplens.operators.shred import PAGE_SCHEMA, node_rows, shred_pages
 from shoplens.session import scratch_path
+from shoplens.sources.tables import small
 
 CAPTURE_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
@@ -41,10 +42,9 @@ META_COLUMNS = [f.name for f in CAPTURE_SCHEMA.fields if f.name != "html"]
 
 META_TABLE_SCHEMA = T.StructType([f for f in CAPTURE_SCHEMA.fields if f.name != "html"] + [
     T.StructField("has_body", T.BooleanType()), T.StructField("usable", T.BooleanType())])
-NODE_TABLE_SCHEMA = T.StructType(NODE_SCHEMA.fields + [T.StructField("page_kind", T.StringType())])
 
 SIGNIN_MARK = "/ap/signin"
-PARSE_TASKS_PER_SPLIT = 4   # parse tasks per input split of the capture scan
+PARSE_TASKS_PER_CORE = 2
 
 
 def read_captures(spark: SparkSession, path: str) -> DataFrame:
@@ -101,8 +101,8 @@ class NodeStore:
     * ``meta``: one row per page_id with the capture's metadata, whether it
       has a body and whether it is usable -- so plans never scan the HTML
       column again just to filter or join on page metadata;
-    * ``nodes``: the shredded node table of the usable pages, partitioned by
-      page kind so a plan reading only listing pages prunes the rest.
+    * ``nodes``: the usable pages with their nodes, a row for each page, partitioned
+      by page kind so a plan reading only listing pages prunes the rest.
 
     Writing them cuts the lineage: a lost executor re-reads parquet instead
     of re-parsing HTML.
@@ -182,11 +182,8 @@ class NodeStore:
         return paths
 
     @classmethod
-    def nodes(cls, captures: DataFrame, kind: str | None = None) -> DataFrame:
-        nodes = captures.sparkSession.read.schema(NODE_TABLE_SCHEMA).parquet(cls.paths(captures)[1])
-        if kind is not None:
-            nodes = nodes.filter(F.col("page_kind") == kind)
-        return nodes
+    def trees(cls, captures: DataFrame) -> DataFrame:
+        return captures.sparkSession.read.schema(PAGE_SCHEMA).parquet(cls.paths(captures)[1])
 
     @classmethod
     def meta(cls, captures: DataFrame) -> DataFrame:
@@ -225,25 +222,37 @@ class NodeStore:
         meta = distinct_captures(captures).withColumn(
             "usable", (F.col("status") == 200) & F.col("has_body"))
         meta.write.mode("overwrite").option("compression", "zstd").parquet(meta_path)
-        # Pages are hash-partitioned by page_id with an explicit partition
-        # count (parsing is CPU-bound Python, so the count follows the input
-        # size and adaptive execution does not pack the bodies into a few
-        # tasks).  Every copy of a page lands in the same task, where the
-        # shredder parses the first and skips the rest: no sort of the
-        # bodies, no second exchange.
-        usable = captures.filter(is_usable()).select("page_id", "kind", "html")
-        n_parse = max(2 * spark.sparkContext.defaultParallelism,
-                      PARSE_TASKS_PER_SPLIT * captures.rdd.getNumPartitions())
-        pages = usable.repartition(n_parse, "page_id")
-        nodes = shred(pages, carry_kind=True, skip_repeats=True)
-        (nodes.write.mode("overwrite").partitionBy("page_kind")
-              .option("compression", "zstd").parquet(node_path))
+        shredded = shred_pages(parse_input(captures))
+        (shredded.write.mode("overwrite").partitionBy("page_kind")
+                 .option("compression", "zstd").parquet(node_path))
         return meta_path, node_path
 
 
+def parse_input(captures: DataFrame) -> DataFrame:
+    """page_id, kind and html of the usable pages, each once.
+
+    Repeated rows are few, so only their bodies are shuffled to keep one of them; all
+    others are parsed where they are read.  An input of fewer splits than there are
+    cores is dealt out first: parsing takes far longer than that.
+    """
+    spark = captures.sparkSession
+    usable = captures.filter(is_usable()).select("page_id", "kind", "html")
+    repeated = small(captures.groupBy("page_id").count().filter("count > 1").select("page_id"))
+    once = usable.join(repeated, "page_id", "left_anti")
+    if captures.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        once = once.repartition(PARSE_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return once.unionByName(usable.join(repeated, "page_id", "left_semi").dropDuplicates(["page_id"]))
+
+
+def page_trees(captures: DataFrame, kind: str) -> DataFrame:
+    """page_id and nodes of the usable pages of one kind, a row for each page."""
+    return NodeStore.trees(captures).filter(F.col("page_kind") == kind).select("page_id", "nodes")
+
+
 def page_nodes(captures: DataFrame, kind: str | None = None) -> DataFrame:
     """Node table of the usable pages of ``captures`` (optionally one kind)."""
-    return NodeStore.nodes(captures, kind)
+    trees = NodeStore.trees(captures)
+    return node_rows(trees if kind is None else trees.filter(F.col("page_kind") == kind))
 
 
 def page_meta(captures: DataFrame, kind: str | None = None, usable: bool = True) -> DataFrame:

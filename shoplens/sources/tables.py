@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -20,3 +21,8 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
+
+
+def small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+    """``df``, a table of ids, to be broadcast in a join if it has ``max_rows`` or fewer."""
+    return F.broadcast(df) if df.count() <= max_rows else df

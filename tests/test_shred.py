@@ -78,28 +78,25 @@ def test_comments_split_text_nodes():
     assert texts == ["a", "b"]
 
 
-def test_repeated_pages_are_shredded_once(spark):
-    from shoplens.operators.shred import shred
-    # Made-up pages; page 1 arrives three times (copies), page 2 once.
-    pages = [(1, "<div><p>a</p></div>"), (2, "<p>b</p>"), (1, "<div><p>a</p></div>"),
-             (1, "<div><p>a</p></div>")]
-    df = spark.createDataFrame(pages, "page_id long, html string").repartition(3, "page_id")
-    rows = shred(df, skip_repeats=True).collect()
-    per_page = {}
-    for r in rows:
-        per_page.setdefault(r.page_id, []).append(r.node_id)
-    assert sorted(per_page[1]) == list(range(len(parse_nodes(pages[0][1]))))
-    assert sorted(per_page[2]) == list(range(len(parse_nodes(pages[1][1]))))
+def test_each_page_is_parsed_once(spark):
+    from shoplens.sources.captures import CAPTURE_SCHEMA, page_nodes
+    # Made-up pages; page 1 arrives three times (copies), page 2 once, page 3 is not usable.
+    pages = [(1, "<div><p>a</p></div>", 200), (2, "<p>b</p>", 200), (1, "<div><p>a</p></div>", 200), (3, "<p>c</p>", 500),
+             (1, "<div><p>a</p></div>", 200)]
+    df = spark.createDataFrame([(i, "t", "r", "s", "detail", "u", None, None, 1, False, None, status, None, html)
+                                for i, html, status in pages], CAPTURE_SCHEMA).repartition(3)
+    rows = [(r.page_id, r.node_id) for r in page_nodes(df, "detail").collect()]
+    assert sorted(rows) == [(i, n) for i, html in ((1, pages[0][1]), (2, pages[1][1])) for n in range(len(parse_nodes(html)))]
 
 
 def test_inside_matches_plain_interval_test(spark):
     from shoplens.operators.select import S, as_scope, elements as select_elements, select_path
-    from shoplens.operators.shred import shred
+    from shoplens.operators.shred import node_rows, shred_pages
     # Made-up pages with nested scopes, empty scopes and text outside any scope.
     pages = [(1, '<div class="s"><b>1</b><div class="s"><b>2</b></div></div><b>3</b>'),
              (2, '<div class="s"></div><div class="s"><i><b>4</b></i></div>'),
              (3, "<b>5</b>")]
-    nodes = shred(spark.createDataFrame(pages, "page_id long, html string"))
+    nodes = node_rows(shred_pages(spark.createDataFrame(pages, "page_id long, html string").selectExpr("*", "'x' AS kind")))
     scopes = select_elements(nodes, S("div", "s"))
     got = sorted((r.page_id, r.s, r.node_id) for r in select_path(
         nodes, (S("b"),), as_scope(scopes.withColumn("s", scopes.node_id), ("page_id", "s")), ("s",)).collect())
