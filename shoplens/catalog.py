@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import crawl, detail, listing, offers, pages, quality, reviews, tasks
+from shoplens.plans import crawl, detail, export, listing, market, offers, pages, quality, reviews, tasks
 from shoplens.session import ensure_package_on_workers
 from shoplens.sources.captures import read_captures
 
@@ -332,11 +332,39 @@ def error_table_job(spark, base_dir):
 
 
 def grouped_export(spark, base_dir):
+    return export.run_documents_job(captures(spark, base_dir), _out(spark, "run-documents"))
+
+
+def item_hooks_job(spark, base_dir):
     from shoplens.plans import jobs
-    from shoplens.sources.captures import usable_pages
-    caps = captures(spark, base_dir)
-    return jobs.grouped_export_job(listing.listing_items(caps), usable_pages(caps, "listing").select("run_id"),
-                                   _out(spark, "grouped-export"))
+    items = listing.listing_items(captures(spark, base_dir)).select(*jobs.ITEM_COLUMNS)
+    out = export.item_hooks_job(items, _out(spark, "item-hooks"))
+    return out.select(*export.ITEM_KEY, "category", "dropped_by")
+
+
+def product_catalog_job(spark, base_dir):
+    return market.product_catalog_job(captures(spark, base_dir), _out(spark, "product-catalog"))
+
+
+def price_history_job(spark, base_dir):
+    return market.price_history_job(captures(spark, base_dir), _out(spark, "price-history"))
+
+
+def review_archive_job(spark, base_dir):
+    return market.review_archive_job(captures(spark, base_dir), _out(spark, "review-archive"))
+
+
+def keyword_brand_share(spark, base_dir):
+    return market.keyword_brand_share(captures(spark, base_dir))
+
+
+def recrawl_plan_job(spark, base_dir):
+    return tasks.recrawl_plan_job(task_table(spark, base_dir), captures(spark, base_dir), fallback_captures(spark, base_dir),
+                                  failures(spark, base_dir), _out(spark, "recrawl-plan"))
+
+
+def schedule_lateness(spark, base_dir):
+    return tasks.schedule_lateness(task_table(spark, base_dir), captures(spark, base_dir), failures(spark, base_dir))
 
 
 def crawl_log_ingest(spark, base_dir):

@@ -17,18 +17,3 @@ def py_strip(col: Column | str) -> Column:
     """Remove leading and trailing Unicode white space (no-break space included)."""
     c = F.col(col) if isinstance(col, str) else col
     return F.regexp_replace(c, _STRIP_RE, "")
-
-
-def strip_or(col: Column | str, default: str) -> Column:
-    """Stripped value, or ``default`` when the value is absent."""
-    return F.coalesce(py_strip(col), F.lit(default))
-
-
-def ordered_join(pairs: Column, sep: str) -> Column:
-    """Join an array of struct(pos, value) by ``sep`` in ``pos`` order."""
-    return F.array_join(F.transform(F.array_sort(pairs), lambda x: x["value"]), sep)
-
-
-def ordered_values(pairs: Column) -> Column:
-    """Values of an array of struct(pos, value) in ``pos`` order."""
-    return F.transform(F.array_sort(pairs), lambda x: x["value"])

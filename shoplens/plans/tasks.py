@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.functions.urls import query_param
+from shoplens.sinks.writers import overwrite_table, read_back
+from shoplens.sources.captures import SIGNIN_MARK
+
 TASK_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("task_name", T.StringType()),
@@ -209,6 +213,52 @@ def run_capture_coverage(tasks: DataFrame, captures: DataFrame, failures: DataFr
                                         for c in ("seeds", "pages", "usable", "failures")])
 
 
+def schedule_lateness(tasks: DataFrame, captures: DataFrame, failures: DataFrame, zone: str = "UTC") -> DataFrame:
+    """When each task was due in the scheduler's ``zone``, when its requests ended, and how late the first one was."""
+    ended = (captures.select("task_id", F.col("fetched_at").alias("at")).unionByName(failures.select("task_id", F.col("failed_at").alias("at")))
+             .groupBy("task_id").agg(F.min("at").alias("first_at"), F.max("at").alias("last_at")))
+    cron = F.when(cron_time().rlike("^[0-9]{2}:[0-9]{2}$"), cron_time())
+    due = F.to_utc_timestamp(F.try_to_timestamp(F.concat_ws(" ", F.col("start_date").cast("string"), cron), F.lit("yyyy-MM-dd HH:mm")), zone)
+    late = (F.unix_micros("first_at") - F.unix_micros("due_at")) / 1e6
+    return (tasks.withColumn("due_at", due).join(ended, F.col("id") == F.col("task_id"), "left")
+            .select("id", "status", "due_at", "first_at", "last_at", late.alias("late_s")))
+
+
+def recrawl_plan(tasks: DataFrame, captures: DataFrame, fallbacks: DataFrame, failures: DataFrame) -> DataFrame:
+    """Seed URLs of started tasks without a usable page, why, and how often they were tried."""
+    seeds = (explode_seeds(tasks.filter(F.col("status") != PENDING)).select("task_id", "url").distinct())
+    signin = F.coalesce(F.col("response_url").contains(SIGNIN_MARK), F.lit(False))
+    bodied = F.coalesce(F.length("html") > 0, F.lit(False))
+
+    def fetched(table: DataFrame) -> DataFrame:
+        # Flags first, so that no body is shuffled to drop repeated rows.
+        return table.select("page_id", "task_id", F.col("original_url").alias("url"), (F.col("status") == 200).alias("ok"),
+                            signin.alias("signin"), bodied.alias("bodied")).dropDuplicates(["page_id"])
+
+    pages = fetched(captures).unionByName(fetched(fallbacks)).groupBy("task_id", "url").agg(
+        F.count("*").alias("pages"), F.max(F.col("ok") & F.col("bodied") & ~F.col("signin")).alias("usable"),
+        F.max(F.col("ok") & F.col("signin")).alias("signin"), F.max(~F.col("ok")).alias("bad_status"))
+    failed = failures.groupBy("task_id", F.coalesce("original_url", query_param("request_url", "url")).alias("url")).agg(F.count("*").alias("failures"))
+    reason = (F.when(F.col("signin"), "signin").when(F.col("bad_status"), "status").when(F.col("pages") > 0, "empty")
+              .when(F.col("failures") > 0, "network").otherwise("never_fetched"))
+    return (seeds.join(pages, ["task_id", "url"], "left").join(failed, ["task_id", "url"], "left")
+            .filter(~F.coalesce("usable", F.lit(False)))
+            .select("task_id", "url", reason.alias("reason"), (F.coalesce("pages", F.lit(0)) + F.coalesce("failures", F.lit(0))).alias("attempts")))
+
+
+def recrawl_plan_job(tasks: DataFrame, captures: DataFrame, fallbacks: DataFrame, failures: DataFrame, out_dir: str) -> DataFrame:
+    """Write the plan, and beside it a new PENDING task for each task that has URLs to crawl again."""
+    plan = recrawl_plan(tasks, captures, fallbacks, failures)
+    overwrite_table(plan, f"{out_dir}/plan")
+    plan = read_back(tasks.sparkSession, f"{out_dir}/plan", plan.schema)
+    urls = plan.groupBy("task_id").agg(F.array_sort(F.collect_set("url")).alias("urls"))
+    again = tasks.join(urls, F.col("id") == F.col("task_id")).select(
+        F.concat("id", F.lit("-again")).alias("id"), "task_name", F.col("urls").alias("task_urls"), "start_date", "functionality",
+        F.lit(PENDING).alias("status"), F.lit(None).cast("string").alias("celery_task_id"), F.lit(None).cast("string").alias("system_info"))
+    overwrite_table(again, f"{out_dir}/tasks")
+    return plan
+
+
 # Reference SQL (DuckDB) over ``tasks`` / ``status_events`` views.  The
 # instant and scraper name are the defaults the named queries use.
 DUE_TASKS_SQL = """

@@ -105,25 +105,3 @@ def test_review_table_is_overwritten_each_run(spark, sf01):
     out = tempfile.mkdtemp(prefix="reviews-")
     n = jobs.review_items_job(caps, out).count()
     assert jobs.review_items_job(caps, out).count() == n
-
-
-def test_ordered_export_keeps_every_item_in_document_order(spark):
-    import glob
-    import json
-    # Made-up items: one large run spread over many pages, two small runs, and a
-    # type that belongs to neither list.
-    rows = [("hot", p, t, i) for p in range(60) for i in (1, 2) for t in ("organic_product", "sponsored_brand")]
-    rows += [("a", 5, "sponsored_product", 1), ("b", 7, "sponsored_video", 3), ("b", 7, "other", 1)]
-    items = spark.createDataFrame(rows, "run_id string, page_id long, item_type string, item_pos int") \
-        .withColumn("item_url", F.lit(None).cast("string")).withColumn("task_id", F.lit("t")) \
-        .withColumn("scraper_name", F.lit("s")).repartition(7)
-    out = tempfile.mkdtemp(prefix="export-")
-    jobs.write_grouped(items, out)
-    docs = {r.run_id: json.loads(r.doc) for r in jobs.grouped_export(items).collect()}
-    for run in ("hot", "a", "b"):
-        for category in ("products", "sponsored_ads"):
-            files = sorted(glob.glob(f"{out}/run_id={run}/category={category}/*.json"))
-            got = [(x["page_id"], x["item_pos"], x["item_type"]) for f in files for x in map(json.loads, open(f))]
-            want = [(x["page_id"], x["item_pos"], x["item_type"]) for x in docs[run][category]]
-            assert got == want
-    assert len(docs["hot"]["products"]) == 120 and len(docs["b"]["sponsored_ads"]) == 1
