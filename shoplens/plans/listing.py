@@ -196,49 +196,40 @@ def walk_chain(starts: DataFrame, links: DataFrame, candidates: DataFrame, key_p
                max_depth: int | None) -> DataFrame:
     """Follow successor links level by level from ``starts``.
 
-    ``starts``: start_page_id, page_id, fetched_at.  ``links``: per page the
-    lookup keys of its successor (columns named by the left side of
-    ``key_pairs``) plus ``fetched_at``; pages without a row end their chain.
-    ``candidates``: captures that may be reached (page_id, status, fetched_at
-    and the right-side key columns).  The successor is the earliest candidate
-    at or after the page's fetch time (ties by lower page_id), found with the
-    skew-safe as-of lookup.  Returns start_page_id, depth, page_id, status.
+    ``starts``: start_page_id, page_id, status.  ``links``: per page the lookup keys
+    of its successor (columns named by the left side of ``key_pairs``) plus
+    ``fetched_at``; pages without a row end their chain.  ``candidates``: captures
+    that may be reached (page_id, status, fetched_at and the right-side key columns).
+    The successor is the earliest candidate at or after the page's fetch time (ties
+    by lower page_id).  All successors are found in one skew-safe as-of lookup; the
+    levels then follow that small page-to-page table.  Returns start_page_id, depth,
+    page_id, status.
     """
     keys = [k for _, k in key_pairs]
-    level = starts.select("start_page_id", F.lit(1).alias("depth"), "page_id",
-                          "status", "fetched_at")
-    reached = [level.select("start_page_id", "depth", "page_id", "status")]
+    wanted = links.select("page_id", "fetched_at", *[F.col(src).alias(dst) for src, dst in key_pairs])
+    reachable = candidates.select(F.col("page_id").alias("to_page"), "status", "fetched_at", *keys)
+    successors = (next_at_or_after(wanted, reachable, "page_id", keys, "fetched_at", "to_page", ["to_page", "status"])
+                  .filter(F.col("match").isNotNull())
+                  .select("page_id", "match.to_page", F.col("match.status").alias("to_status")).checkpoint())
+    level = starts.select("start_page_id", F.lit(1).alias("depth"), "page_id", "status")
+    reached = level
     depth = 1
-    cand = candidates.select("page_id", "status", "fetched_at", *keys)
     while max_depth is None or depth < max_depth:
-        step = (level.select("start_page_id", "depth", "page_id")
-                .join(links, "page_id")
-                .select("start_page_id", "depth", "fetched_at",
-                        *[F.col(src).alias(dst) for src, dst in key_pairs]))
-        found = next_at_or_after(step, cand.withColumnRenamed("page_id", "to_page"),
-                                 "start_page_id", keys, "fetched_at", "to_page",
-                                 ["to_page", "status"])
-        level = (found.filter(F.col("match").isNotNull())
-                 .select("start_page_id", (F.col("depth") + 1).alias("depth"),
-                         F.col("match.to_page").alias("page_id"),
-                         F.col("match.status").alias("status"),
-                         F.col("match.fetched_at").alias("fetched_at")))
-        level = level.checkpoint()
+        depth += 1
+        level = (level.join(successors, "page_id")
+                 .select("start_page_id", F.lit(depth).alias("depth"), F.col("to_page").alias("page_id"),
+                         F.col("to_status").alias("status"))).checkpoint()
         if level.isEmpty():
             break
-        reached.append(level.select("start_page_id", "depth", "page_id", "status"))
-        depth += 1
-    out = reached[0]
-    for r in reached[1:]:
-        out = out.unionByName(r)
-    return out
+        reached = reached.unionByName(level)
+    return reached
 
 
 def listing_chain_walk(captures: DataFrame) -> DataFrame:
     """Every page reached from each listing seed page along next-page links."""
     pages = page_meta(captures, "listing")
     starts = (pages.filter(F.col("page_count") == 1)
-              .select(F.col("page_id").alias("start_page_id"), "page_id", "status", "fetched_at"))
+              .select(F.col("page_id").alias("start_page_id"), "page_id", "status"))
     links = (next_page_links(captures).join(pages.select("page_id", "fetched_at"), "page_id")
              .select("page_id", "run_id", F.col("next_url").alias("next_url"),
                      F.col("next_page"), "fetched_at"))
