@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import crawl, detail, export, listing, market, offers, pages, quality, reviews, tasks
+from shoplens.plans import crawl, detail, export, fields, listing, market, offers, pages, quality, reviews, tasks
 from shoplens.session import ensure_package_on_workers
 from shoplens.sources.captures import read_captures
 
@@ -358,6 +358,14 @@ def keyword_brand_share(spark, base_dir):
     return market.keyword_brand_share(captures(spark, base_dir))
 
 
+def selector_rules_job(spark, base_dir, rules=fields.RULES):
+    return fields.selected_values(captures(spark, base_dir), rules)
+
+
+def field_fill_rates(spark, base_dir):
+    return fields.field_fill_job(captures(spark, base_dir), _out(spark, "declared-fields"))
+
+
 def recrawl_plan_job(spark, base_dir):
     return tasks.recrawl_plan_job(task_table(spark, base_dir), captures(spark, base_dir), fallback_captures(spark, base_dir),
                                   failures(spark, base_dir), _out(spark, "recrawl-plan"))

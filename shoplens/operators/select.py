@@ -37,7 +37,9 @@ class Step:
     contains: tuple[str, str] | None = None  # [attr*="v"]
     nth: int | None = None                   # :nth-child(n)
     nonempty: str | None = None              # attribute present and not ''
+    tests: tuple[tuple[str, str, str], ...] = ()    # (operator, attribute, value); '' tests that it is there
     child: bool = False                      # joined to the previous step by '>'
+    after: bool = False                      # joined to it by '+' (within page trees)
 
     def cond(self) -> Column:
         """Whether a row of the node table matches."""
@@ -63,6 +65,10 @@ class Step:
             c = c & get("attrs")[self.contains[0]].contains(self.contains[1])
         if self.nth is not None:
             c = c & (get("sib_idx") == self.nth)
+        for operator, name, value in self.tests:
+            own = get("attrs")[name]
+            c = c & {"": own.isNotNull(), "=": own == value, "*=": own.contains(value) & F.lit(value != ""),
+                     "^=": own.startswith(value) & F.lit(value != ""), "$=": own.endswith(value) & F.lit(value != "")}[operator]
         if self.nonempty:
             c = c & (get("attrs")[self.nonempty] != "")
         return c
