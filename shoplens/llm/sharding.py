@@ -50,7 +50,8 @@ def shuffle_to_shards(df: DataFrame, n_shards: int = N_SHARDS, bucket_rows: int
                    "shard-orders")
 
     nth = F.row_number().over(Window.partitionBy(bucket).orderBy(mark))
-    placed = (scattered.withColumn(order, nth).join(orders, F.col(bucket) == orders["of"])
+    # As many tasks as buckets, so that their memory doesn't follow the size of the table.
+    placed = (scattered.repartition(n_buckets, bucket).withColumn(order, nth).join(orders, F.col(bucket) == orders["of"])
               .withColumn(place, orders["start"] + F.get(orders["drawn"], F.col(order) - 1)))
     shard = F.expr(f"`{place}` * {n_shards} div {max(rows, 1)}")
     first = F.expr(f"(shard * {rows}L + {n_shards - 1}) div {n_shards}")
