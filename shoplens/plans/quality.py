@@ -241,6 +241,10 @@ STRUCTURE_SCOPES = [
 ]
 
 
+# Elements whose end tag may be left out.
+OPTIONAL_END = ("html head body li dt dd p rt rp optgroup option colgroup caption thead tbody tfoot tr td th").split()
+
+
 def structure_errors(captures: DataFrame, reasons: DataFrame) -> DataFrame:
     """Rows for card, ad, video and page scopes left unterminated.
 
@@ -248,15 +252,17 @@ def structure_errors(captures: DataFrame, reasons: DataFrame) -> DataFrame:
     be read whole; it is reported while the rest of the page is kept.  Cards
     and videos give UNEXPECTED_STRUCTURE, brand-ad cards MISSING_ATTRIBUTE
     (the code the crawler gives a broken ad card), whole detail and offer pages
-    UNKNOWN_ERROR; all are Parsing Errors.
+    UNKNOWN_ERROR; all are Parsing Errors.  A page that just leaves out end tags
+    which are optional, such as </body>, was read whole and gives no row.
     """
     from pyspark.sql import Window
     out = None
     for scope, kind, step, reason in STRUCTURE_SCOPES:
         nodes = page_nodes(captures, kind)
+        cut = nodes.filter(~F.col("closed") & ~F.col("tag").isin(OPTIONAL_END)).select("page_id").distinct()
         el = nodes.filter(step.cond()).select("page_id", "node_id", "closed")
         el = el.withColumn("scope_pos", F.row_number().over(Window.partitionBy("page_id").orderBy("node_id")))
-        bad = el.filter(~F.col("closed")).select("page_id", "scope_pos", F.lit(scope).alias("scope"),
+        bad = el.filter(~F.col("closed")).join(cut, "page_id", "left_semi").select("page_id", "scope_pos", F.lit(scope).alias("scope"),
                                                  F.lit(reason).alias("reason"))
         out = bad if out is None else out.unionByName(bad)
     pages = page_meta(captures)

@@ -9,8 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shoplens import catalog
 from shoplens.functions.urls import query_param, url_join
 from shoplens.operators.shred import parse_nodes
+from shoplens.plans.quality import structure_errors
 from shoplens.plans.tasks import STATUS_EVENT_SCHEMA, TASK_SCHEMA, illegal_transitions
 from shoplens.sinks.writers import append_log, read_back, read_log, write_run_partitions
 from shoplens.sources.captures import CAPTURE_SCHEMA, page_meta, read_captures
@@ -110,3 +112,11 @@ def test_tasks_are_polled_from_the_latest_snapshot(spark, tmp_path):
             poller.process(new.unionByName(old), 0)
         found = [str(r["published_at"]) for r in poller.result(spark).collect()]
         assert found == (["2026-03-02 09:05:00"] if again == "PENDING" else [])
+
+
+def test_only_pages_that_are_cut_off_have_structure_errors(spark, sf01):
+    bodies = ["<html><body><p>whole<p>page", "<html><body><div><p>cut", "<html><body><div></div></body></html>"]
+    pages = spark.createDataFrame([(i, "t", "r", "s", "detail", "https://shop.example.com/", "p", None, 1, False, None, 200, None, html)
+                                   for i, html in enumerate(bodies)], CAPTURE_SCHEMA)
+    found = structure_errors(pages, catalog.reasons(spark, sf01)).select("page_id", "scope").collect()
+    assert [tuple(r) for r in found] == [(1, "detail_page")]
