@@ -38,6 +38,8 @@ MIN_COUNT = 2           # of n-grams of two or more words
 DISCOUNT = 0.75         # taken off each count, for n-grams that were never seen
 ADDED = 0.1             # to each word's count
 SEGMENT_KEYS = 2_000_000    # about as many n-grams are counted for a segment
+SLICE_BYTES = 6 << 20   # of text that is looked up at once: the more, the more words come again
+OFTEN = 48              # words after the same context in a slice, from which on they are looked up together
 HELD_KEYS = 2_000_000   # a task merges its counts when it has this many
 END = np.uint64(0xE4D)  # stands for the end of a text, and before its first word
 BYTE_STEP = 7 / 255     # of the decimal logarithms that a byte can hold, from 0 to -7
@@ -122,9 +124,9 @@ def mapped(path: str, key: str) -> np.ndarray:
     return np.load(f"{name}/{key}.npy", mmap_mode="r")
 
 
-def by_segment(segments: tuple[Segment, ...], of: np.ndarray) -> Iterator[tuple[Segment, np.ndarray]]:
-    """Each segment with the places in ``of`` (segment numbers) that belong to it."""
-    order = np.argsort(of, kind="stable")
+def by_segment(segments: tuple[Segment, ...], of: np.ndarray, order: np.ndarray | None = None) -> Iterator[tuple[Segment, np.ndarray]]:
+    """Each segment with the places in ``of`` (segment numbers) that belong to it, by ``order`` if that sorts them."""
+    order = np.argsort(of, kind="stable") if order is None else order
     cuts = np.searchsorted(of[order], np.arange(len(segments) + 1))
     for segment, a, b in zip(segments, cuts, cuts[1:]):
         if b > a and segment.size:
@@ -144,6 +146,32 @@ def find_words(model: NgramModel, hashes: np.ndarray) -> tuple[np.ndarray, np.nd
     return number[back], count[back]
 
 
+def place_of(codes: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """Where in ``codes[low:high]``, which is sorted, each wanted code is or would be.
+
+    ``new`` marks where another range begins.  Ranges that are searched very often are
+    searched at once, the others all together, halving every range in each step.
+    """
+    found = low.copy()
+    begins = np.flatnonzero(new)
+    ends = np.append(begins[1:], len(new))
+    rest = np.ones(len(new), bool)
+    for a, b in zip(*(x[ends - begins >= OFTEN].tolist() for x in (begins, ends))):
+        found[a:b] += np.searchsorted(codes[low[a]:high[a]], wanted[a:b].astype(codes.dtype, copy=False))
+        found[a:b][wanted[a:b] < 0] = high[a]
+        rest[a:b] = False
+    rest = np.flatnonzero(rest & (low < high))
+    low, high, wanted = low[rest], high[rest], wanted[rest]
+    while len(rest):
+        middle = (low + high) // 2
+        less = codes[middle] < wanted
+        low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+        found[rest] = low
+        on = low < high
+        rest, low, high, wanted = rest[on], low[on], high[on], wanted[on]
+    return found
+
+
 def find_nodes(model: NgramModel, level: int, context: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, ...]:
     """Node (-1: none), begin of the context's successors, probability and backoff weight of each pair.
 
@@ -152,22 +180,26 @@ def find_nodes(model: NgramModel, level: int, context: np.ndarray, code: np.ndar
     node, begin = np.full(len(context), -1), np.zeros(len(context), np.int64)
     p, backoff = np.zeros(len(context)), np.ones(len(context))
     known = np.flatnonzero(context >= 0)
-    for segment, at in by_segment(model.levels[level], context[known] // model.widths[level]):
+    # In the order of the contexts, neighbours are looked up in the same part of the files.
+    order = np.argsort(context[known])
+    for segment, at in by_segment(model.levels[level], context[known] // model.widths[level], order):
         at = known[at]
         pointers = MonotoneList(*(mapped(segment.path, k) if k != "shift" else int(mapped(segment.path, k)[0])
                                   for k in ("shift", "low", "bits", "ranks")))
         local = context[at] - segment.first
         inside = local < len(pointers.low) - 1
         at, local = at[inside], local[inside]
-        low, high = pointers[local], pointers[local + 1]
+        # Contexts come again and again; each is looked up once.
+        new = np.diff(local, prepend=-1) > 0
+        own, back = local[new], np.cumsum(new) - 1
+        ends = np.union1d(own, own + 1)
+        found, place = pointers[ends], np.searchsorted(ends, own)
+        low, high = found[place][back], found[place + 1][back]
         begin[at] = low + segment.base
-        backoff[at] = from_byte(mapped(segment.path, "backoff")[local])
-        codes, end = mapped(segment.path, "codes"), high
-        while (low < high).any():
-            middle = (low + high) // 2
-            less = (low < high) & (codes[np.minimum(middle, segment.size - 1)] < code[at])
-            low, high = np.where(less, middle + 1, low), np.where(less, high, np.minimum(middle, high))
-        same = (low < end) & (codes[np.minimum(low, segment.size - 1)] == code[at])
+        backoff[at] = from_byte(mapped(segment.path, "backoff")[own])[back]
+        codes, wanted = np.asarray(mapped(segment.path, "codes")), code[at]
+        low = place_of(codes, low, high, wanted, new)
+        same = (low < high) & (codes[np.minimum(low, segment.size - 1)] == wanted)
         node[at[same]] = low[same] + segment.base
         p[at[same]] = from_byte(mapped(segment.path, "p")[low[same]])
     return node, begin, p, backoff
@@ -188,12 +220,11 @@ def text_tokens(texts: pa.Array) -> Tokens:
     return Tokens(np.concatenate([[END], hashes]), np.concatenate([[-1], place]), np.concatenate([[-1], np.repeat(np.arange(len(texts)), sizes)]))
 
 
-def climb(model: NgramModel, tokens: Tokens, levels: int):
-    """For each level from the second on: context and code of each token there, and what find_nodes says of them.
+def climb(model: NgramModel, tokens: Tokens, numbers: np.ndarray, levels: int):
+    """For each level from the second on, given the words' numbers: context and code of each token there, and what find_nodes says of them.
 
     The last one, level ``levels``, isn't looked up if the model doesn't have it yet.
     """
-    numbers, _ = find_words(model, tokens.hashes)
     before = lambda x: np.concatenate([[-1], x[:-1]])
     node, begin = numbers, np.zeros(len(numbers), np.int64)
     for level in range(1, levels):
@@ -237,7 +268,7 @@ def add_level(texts: DataFrame, model: NgramModel, n_segments: int) -> NgramMode
         if not level:
             hashes, count = np.unique(tokens.hashes[1:], return_counts=True)
             return np.zeros(len(hashes), np.uint64), hashes, count
-        *_, (context, code, _) = climb(model, tokens, level + 1)
+        *_, (context, code, _) = climb(model, tokens, find_words(model, tokens.hashes)[0], level + 1)
         some = (context >= 0) & (code >= 0)
         return context[some], code[some], np.ones(some.sum(), np.int64)
 
@@ -254,7 +285,7 @@ def add_level(texts: DataFrame, model: NgramModel, n_segments: int) -> NgramMode
                 yield pa.record_batch([pa.array(x) for x in zip(*rows)], ["segment", "context", "code", "n"])
 
         for batch in batches:
-            for part in row_slices(batch, "text"):
+            for part in row_slices(batch, "text", SLICE_BYTES):
                 held.append(pairs(part))
                 if sum(len(x[0]) for x in held) > HELD_KEYS:
                     yield from sent()
@@ -319,10 +350,10 @@ def train(texts: DataFrame, order: int = ORDER) -> NgramModel:
 def score_texts(texts: pa.Array, model: NgramModel) -> pa.Array:
     """n_tokens, n_known and the decimal log-probabilities of each text: by single words, and by the model."""
     tokens = text_tokens(texts)
-    _, count = find_words(model, tokens.hashes)
+    numbers, count = find_words(model, tokens.hashes)
     base = (count + ADDED) / (model.tokens + ADDED * (model.words + 1))
     p = base
-    for _, _, (own, backoff) in climb(model, tokens, len(model.levels)):
+    for _, _, (own, backoff) in climb(model, tokens, numbers, len(model.levels)):
         p = own + backoff * p
     of = tokens.text[1:]
     total = lambda x: np.bincount(of, x[1:], len(texts))
@@ -336,7 +367,7 @@ def with_scores(docs: DataFrame, model: NgramModel, name: str = "scores") -> Dat
 
     @F.arrow_udf("struct<n_tokens:bigint,n_known:bigint,base_score:double,score:double>")
     def scored(texts: pa.Array) -> pa.Array:
-        return by_slices(texts, lambda part: score_texts(part, model), SCORES)
+        return by_slices(texts, lambda part: score_texts(part, model), SCORES, SLICE_BYTES)
 
     return docs.withColumn(name, scored(F.col("text")))
 

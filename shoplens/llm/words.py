@@ -110,7 +110,7 @@ def row_slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES)
             yield batch.slice(a, b - a)
 
 
-def by_slices(texts: pa.Array, work: Callable[[pa.Array], pa.Array], kind: pa.DataType) -> pa.Array:
+def by_slices(texts: pa.Array, work: Callable[[pa.Array], pa.Array], kind: pa.DataType, max_bytes: int = SLICE_BYTES) -> pa.Array:
     """What ``work`` makes of ``texts``, a slice at a time, so that memory doesn't follow the size of the column."""
     return pa.concat_arrays([pa.array([], kind), *(
-        work(part.column(0)) for part in row_slices(pa.record_batch([texts], ["text"]), "text"))])
+        work(part.column(0)) for part in row_slices(pa.record_batch([texts], ["text"]), "text", max_bytes))])
