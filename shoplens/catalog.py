@@ -354,6 +354,10 @@ def review_archive_job(spark, base_dir):
     return market.review_archive_job(captures(spark, base_dir), _out(spark, "review-archive"))
 
 
+def review_opinions(spark, base_dir):
+    return market.review_opinions(market.review_archive(market.review_observations(captures(spark, base_dir))))
+
+
 def keyword_brand_share(spark, base_dir):
     return market.keyword_brand_share(captures(spark, base_dir))
 

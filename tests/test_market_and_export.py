@@ -185,3 +185,11 @@ def test_lateness_follows_the_time_zone(spark, sf01):
         assert row["late_s"] == (pytest.approx((row["first_at"] - due).total_seconds()) if due and row["first_at"] else None)
         if due:
             assert local[t["id"]]["due_at"] == due - timedelta(hours=5.5)
+
+
+def test_opinions_on_traits(spark):
+    texts = {1: "Great battery, but the box was damaged.", 2: "The battery is not good", 3: "battery battery battery good", 4: "size one two three four good",
+             5: "never broke, the quality", 6: "cheap price great", 7: None, 8: ""}
+    archive = spark.createDataFrame([("p", str(i), "d", "t", text) for i, text in texts.items()], ", ".join(f"{k} string" for k in market.REVIEW_KEY))
+    assert {tuple(r) for r in market.review_opinions(archive).collect()} == {
+        ("p", "battery", 2, 1), ("p", "box", 0, 1), ("p", "quality", 1, 0), ("p", "price", 0, 1)}
