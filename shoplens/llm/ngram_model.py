@@ -250,7 +250,9 @@ def unpacked(data: bytes, kind) -> np.ndarray:
 def merged(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
     """(context, code, count) arrays as one, each pair once."""
     context, code, count = (np.concatenate(x) for x in zip(*parts))
-    order = np.lexsort((code, context))
+    # One number for both sorts several times faster, where they fit into it.
+    small = len(code) and int(context.max()) < 1 << 31 and int(code.max()) < 1 << 32
+    order = np.argsort(context << 32 | code) if small else np.lexsort((code, context)) if context.any() else np.argsort(code)
     context, code = context[order], code[order]
     first = np.flatnonzero(np.concatenate([[True], (np.diff(context) != 0) | (np.diff(code) != 0)])) if len(order) else order
     return context[first], code[first], np.add.reduceat(count[order], first) if len(order) else count
