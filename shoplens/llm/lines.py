@@ -5,9 +5,9 @@ agree in a band of the signature are candidates; their exact Jaccard similarity
 decides.  What is linked forms groups, and of each group the first line in the
 corpus stays.
 
-A band's lines are each compared with the lowest and with the one before them, not
-with all.  Similar lines meet in most of their bands, so the links that matter are
-found several times over, while a band that very many lines share stays cheap.
+All lines of a band are compared with each other.  In a band of up to ``CROWDED`` lines
+that is done pair by pair.  The lines of larger ones, such as those made from a common
+template, are dealt to blocks, and a task compares the shingle sets of two blocks at once.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import components
+from shoplens.llm.ngram_join import compared, dealt_to_tasks
 from shoplens.llm.tables import free_name, saved, small
 from shoplens.llm.words import mixed, row_slices
 from shoplens.session import ensure_package_on_workers
@@ -27,6 +28,7 @@ from shoplens.session import ensure_package_on_workers
 SHINGLE = 8         # characters
 BANDS, ROWS = 8, 4  # lines of similarity 0.8 share a band with a probability of 98.5 %
 SIMILARITY = 0.8
+CROWDED = 16        # lines of a band, above which they are compared in blocks
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.random.default_rng(8).integers(1, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -96,14 +98,40 @@ def similar_lines(lines: DataFrame, min_similarity: float = SIMILARITY) -> DataF
 
     in_band = Window.partitionBy("band").orderBy("line")
     marks = lines.select("line", "text").mapInArrow(bands, "band long, line long")
-    near = marks.withColumn("lowest", F.first("line").over(in_band)).withColumn("before", F.lag("line").over(in_band))
-    pairs = saved(near.filter("line <> lowest").select("line", F.explode(F.array("lowest", "before")).alias("other"))
-                  .filter("line <> other").distinct(), "line-pairs")
-    ids = saved(pairs.select("line").union(pairs.select("other")).distinct().withColumnRenamed("line", "known"), "paired-lines")
+    near = marks.withColumn("before", F.lag("line").over(in_band)).withColumn("after", F.lead("line").over(in_band))
+    shared = saved(near.filter("line <> before OR line <> after").select("band", "line").distinct()
+                   .withColumn("n", F.count("*").over(Window.partitionBy("band"))), "shared-bands")
+    ids = saved(shared.select(F.col("line").alias("known")).distinct(), "paired-lines")
     texts = saved(lines.join(small(ids), F.col("line") == F.col("known")).groupBy("line").agg(F.first("text").alias("text")), "line-texts")
+    # In these bands, the lines up to this many places before are all that come before.
+    others = F.collect_list("line").over(in_band.rowsBetween(1 - CROWDED, -1))
+    pairs = (shared.filter(F.col("n") <= CROWDED).withColumn("others", others)
+             .select("line", F.explode("others").alias("other")).distinct())
     both = (pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("text_a")), F.col("line") == F.col("a"))
             .join(texts.select(F.col("line").alias("b"), F.col("text").alias("text_b")), F.col("other") == F.col("b")))
-    return components(both.filter(alike("text_a", "text_b")).select("a", "b")).withColumnRenamed("node", "line")
+    links = both.filter(alike("text_a", "text_b")).select("a", "b")
+    return components(links.unionAll(crowd_links(shared.filter(F.col("n") > CROWDED), texts, min_similarity))).withColumnRenamed("node", "line")
+
+
+def crowd_links(crowds: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs (a, b) that connect all similar lines of each band in ``crowds`` (band, line)."""
+    # Very similar lines share several bands; a band with the same lines as another one is left out.
+    bands = (crowds.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("line")).alias("members"))
+             .groupBy("n", "members").agg(F.min("band").alias("region")))
+
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in row_slices(batch, "text"):
+                hashes, firsts = shingle_hashes(part.column("text").to_pylist())
+                sets = pa.array([np.unique(x).view(np.int64) for x in np.split(hashes, firsts[1:])], pa.list_(pa.int64()))
+                yield pa.record_batch([part.column("region"), part.column("line"), pa.array(np.ones(len(sets), np.int64)), sets],
+                                      ["region", "point", "copies", "grams"])
+
+    sets = saved(crowds.join(bands.select("region"), F.col("band") == F.col("region")).join(texts, "line").select("region", "line", "text")
+                 .mapInArrow(make, "region long, point long, copies long, grams array<long>"), "line-sets")
+    percent = 100 * min_similarity
+    return (dealt_to_tasks(sets, percent).groupBy("task").applyInArrow(lambda table: compared(table, percent), "point long, lowest long, links long")
+            .select(F.col("point").alias("a"), F.col("lowest").alias("b")))
 
 
 def repeated_lines(docs: DataFrame, min_similarity: float = SIMILARITY) -> DataFrame:

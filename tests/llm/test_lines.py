@@ -18,6 +18,19 @@ def test_similar_lines_go_and_others_stay(docs_of):
     assert sum(a == b for a, b in zip(kept, expected)) >= 58    # a pair is missed now and then
 
 
+def test_similar_lines_among_many_from_one_template(docs_of):
+    draw = random.Random(9)
+    letters = lambda n: "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    template = letters(171)
+    heads = [letters(8) for _ in range(700)]
+    first, second = ([template + head + letters(21) for head in heads] for _ in range(2))
+    assert all(similarity(a, b) >= 0.8 for a, b in zip(first, second))
+    assert all(similarity(a, b) < 0.8 for a, b in zip(first, first[1:]))
+    found = {r["doc_id"]: r["repeated"] for r in repeated_lines(docs_of(["\n".join(x) for x in zip(first, second)])).collect()}
+    assert sum(places == [1] for places in found.values()) >= 0.96 * len(heads)     # so many share a band
+    assert not any(0 in places for places in found.values())
+
+
 def test_odd_rows(odd_docs, no_docs):
     kept = without_repeated_lines(odd_docs)
     assert kept.schema == odd_docs.schema and kept.count() == odd_docs.count()
