@@ -5,7 +5,8 @@ log-odds of a word are shrunk by a Dirichlet prior that expects it equally often
 in both, and count only as far as they are certain.  Words that don't speak for
 toxicity cost a little.  A toxic passage is then a maximal scoring segment: a run
 of words whose sum can't be raised by making it longer or shorter.  One scan finds
-all of them.
+all of them.  A word that comes again in a segment says little more, so a segment is
+worth what its best part scores with each word counted once.
 
 How high a segment scores by chance depends on the length of the text.  For sums
 of this kind the highest ones follow an extreme-value distribution: clean text of
@@ -16,6 +17,7 @@ worth as a probability.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -74,6 +76,23 @@ def segments(at: list[int], scores: list[float], gap_cost: float = GAP_COST) ->
     return [(a, b, after - before) for a, b, before, after, _ in found]
 
 
+def once_each(at: list[int], words: list[int], scores: list[float], gap_cost: float = GAP_COST) -> float:
+    """What the best part of a segment scores if a word that comes again in it costs ``gap_cost``.
+
+    The best part begins where one of its words comes for the last time.
+    """
+    last: dict[int, tuple[int, float]] = {}     # by where the words came last
+    best = 0.0
+    for place, word, score in zip(at, words, scores):
+        last.pop(word, None)
+        last[word] = place, score + gap_cost
+        total = 0.0
+        for begin, own in reversed(last.values()):
+            total += own
+            best = max(best, total - gap_cost * (place - begin + 1))
+    return best
+
+
 def text_segments(texts: pa.Array, model: ToxicityModel):
     """The words of ``texts``, and for each text with scoring words its number and segments."""
     words = split_words(texts, PUNCTUATION)
@@ -82,13 +101,19 @@ def text_segments(texts: pa.Array, model: ToxicityModel):
     where = np.minimum(np.searchsorted(model.words, words.hashes), len(model.words) - 1)
     hits = np.flatnonzero(model.words[where] == words.hashes)
     of = np.searchsorted(words.firsts, hits, "right") - 1
-    # A word counts once in a text, as in training: repeats say little more.
-    once = np.sort(np.unique(of * len(model.words) + where[hits], return_index=True)[1])
-    hits, of = hits[once], of[once]
-    scores = model.scores[where[hits]]
+    known = where[hits]
+    scores, places = model.scores[known], hits - words.firsts[of]
     cuts = np.flatnonzero(np.diff(of, prepend=-1, append=-1)) if len(of) else []
-    return words, [(int(of[a]), segments((hits[a:b] - words.firsts[of[a]]).tolist(), scores[a:b].tolist()))
-                   for a, b in zip(cuts, cuts[1:])]
+    found = []
+    for a, b in zip(cuts, cuts[1:]):
+        at, own, worth = (x[a:b].tolist() for x in (places, known, scores))
+        segs = []
+        for first, last, score in segments(at, worth):
+            i, j = bisect_left(at, first), bisect_right(at, last)
+            repeats = len(set(own[i:j])) < j - i
+            segs.append((first, last, once_each(at[i:j], own[i:j], worth[i:j]) if repeats else score))
+        found.append((int(of[a]), segs))
+    return words, found
 
 
 def evidence(found: list[tuple[int, int, float]], n_words: int, model: ToxicityModel) -> float:
@@ -114,30 +139,31 @@ def score_texts(texts: pa.Array, model: ToxicityModel) -> pa.Array:
 
 
 def _word_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each word with the numbers of toxic and of clean documents of the partition that have it."""
+    """Each word with the numbers of toxic and of clean documents of the partition that have it, and its uses in clean ones."""
     held: list[tuple[np.ndarray, np.ndarray]] = []
 
     def merged() -> tuple[np.ndarray, np.ndarray]:
         hashes, place = np.unique(np.concatenate([h for h, _ in held]), return_inverse=True)
         counts = np.concatenate([c for _, c in held])
-        return hashes, np.stack([np.bincount(place, counts[:, k], len(hashes)) for k in (0, 1)], 1)
+        return hashes, np.stack([np.bincount(place, counts[:, k], len(hashes)) for k in range(3)], 1)
 
     for batch in batches:
         for part in row_slices(batch, "text"):
             words = split_words(part.column("text"), PUNCTUATION)
             toxic = part.column("toxic").to_numpy(zero_copy_only=False).astype(bool)
-            own = [np.unique(words.hashes[a:b]) for a, b in zip(words.firsts, words.firsts[1:])]
+            own = [np.unique(words.hashes[a:b], return_counts=True) for a, b in zip(words.firsts, words.firsts[1:])]
             for label in (True, False):
-                if of := [x for x, y in zip(own, toxic) if y == label and len(x)]:
-                    hashes, n = np.unique(np.concatenate(of), return_counts=True)
-                    held.append((hashes, np.stack([n * label, n * (not label)], 1)))
+                if of := [x for x, y in zip(own, toxic) if y == label and len(x[0])]:
+                    hashes, place, n = np.unique(np.concatenate([h for h, _ in of]), return_inverse=True, return_counts=True)
+                    uses = np.bincount(place, np.concatenate([u for _, u in of]), len(hashes))
+                    held.append((hashes, np.stack([n * label, n * (not label), uses * (not label)], 1)))
         if len(held) > 20:
             held = [merged()]
     if held:
         hashes, counts = merged()
         for a in range(0, len(hashes), 100_000):
             yield pa.record_batch([pa.array(hashes[a:a + 100_000].view(np.int64)), *(
-                pa.array(counts[a:a + 100_000, k].astype(np.int64)) for k in (0, 1))], ["word", "toxic", "clean"])
+                pa.array(counts[a:a + 100_000, k].astype(np.int64)) for k in range(3))], ["word", "toxic", "clean", "clean_uses"])
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, learn: Column, max_rows: int = MAX_TRAINING) -> DataFrame:
@@ -161,8 +187,8 @@ def fit_toxicity(training: DataFrame) -> ToxicityModel:
     empty = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 1.0, 1.0, 1.0, -5.0)
     if not n_toxic or not n_clean:
         return empty
-    counts = (training.mapInArrow(_word_documents, "word long, toxic long, clean long")
-              .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = (training.mapInArrow(_word_documents, "word long, toxic long, clean long, clean_uses long")
+              .groupBy("word").agg(*(F.sum(c).alias(c) for c in ("toxic", "clean", "clean_uses")))
               .filter(F.col("toxic") >= 2).toPandas())
     toxic, clean = counts["toxic"].to_numpy(float), counts["clean"].to_numpy(float)
     prior = PRIOR_DOCUMENTS * (toxic + clean) / (n_toxic + n_clean)
@@ -173,7 +199,7 @@ def fit_toxicity(training: DataFrame) -> ToxicityModel:
         return empty
     hashes, scores = counts["word"].to_numpy().view(np.uint64)[kept], sure[kept]
     order = np.argsort(hashes)
-    share = (clean + prior)[kept] / max(totals[False]["words"], n_clean)
+    share = (counts["clean_uses"].to_numpy(float) + prior)[kept] / max(totals[False]["words"], n_clean)
     model = ToxicityModel(hashes[order], scores[order], *extreme_values(scores, share))
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.llm.toxicity import fit_toxicity, segments, training_rows, with_toxicity, without_toxic
+from shoplens.llm.toxicity import fit_toxicity, once_each, segments, training_rows, with_toxicity, without_toxic
 
 
 def by_hand(scores):
@@ -48,6 +48,24 @@ def test_held_out_documents(labelled):
     assert {"vile", "nasty", "horrid", "mean"} <= words
 
 
+def test_a_passage_in_words_that_came_before(labelled, docs_of):
+    """Made-up text: each word of the passage also stands alone, far before it."""
+    model = fit_toxicity(labelled.select("text", (F.col("toxic") > 0).alias("toxic")))
+    calm, passage = " calm" * 150 + " ", "vile nasty horrid mean"
+    row = with_toxicity(docs_of([calm.join([*passage.split(), passage, "end"])]), model).first()["toxicity"]
+    assert row["score"] >= 0.7 and passage in [p["text"] for p in row["passages"]]
+
+
+def test_repeats_in_a_segment_count_once():
+    draw = random.Random(3)
+    for _ in range(200):
+        at = sorted(draw.sample(range(30), draw.randrange(1, 9)))
+        words = [draw.randrange(4) for _ in at]
+        parts = [(at[j] - at[i] + 1, set(words[i:j + 1])) for i in range(len(at)) for j in range(i, len(at))]
+        best = max(sum(w + 1.5 for w in own) - 0.5 * (n - len(own)) for n, own in parts)
+        assert once_each(at, words, [w + 1.5 for w in words], 0.5) == pytest.approx(best)
+
+
 def test_odd_rows(labelled, odd_docs, no_docs):
     labels = labelled.select("doc_id", "toxic")
     model = fit_toxicity(labelled.select("text", (F.col("toxic") > 0).alias("toxic")))
