@@ -187,6 +187,17 @@ def test_lateness_follows_the_time_zone(spark, sf01):
             assert local[t["id"]]["due_at"] == due - timedelta(hours=5.5)
 
 
+def test_traits_are_found_in_the_reviews(spark):
+    """Made-up reviews of things that no fixed list names."""
+    texts = ["The zipper is great. We took it along on our long summer trip through northern mountains",
+             "Terrible handle! My brother carried this bag during several weeks abroad last autumn"] * 20
+    rows = [("P", f"u{i}", "d", "t", text) for i, text in enumerate(texts)]
+    archive = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in market.REVIEW_KEY))
+    found = {r["trait"]: (r["n_for"], r["n_against"]) for r in market.review_opinions(archive).collect()}
+    assert found["zipper"] == (20, 0) and found["handle"] == (0, 20)
+    assert not {"the", "is", "trip", "mountains", "autumn"} & set(found)
+
+
 def test_opinions_on_traits(spark):
     texts = {1: "Great battery, but the box was damaged.", 2: "The battery is not good", 3: "battery battery battery good", 4: "size one two three four good",
              5: "never broke, the quality", 6: "cheap price great", 7: None, 8: ""}
