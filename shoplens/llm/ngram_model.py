@@ -1,7 +1,7 @@
 """A smoothed n-gram language model in a compact trie, built and queried in parallel.
 
-The nodes of level k are the k-grams that occur ``MIN_COUNT`` times or more, sorted
-by their first k - 1 words and then by the last.  Three things keep a level small:
+The nodes of level k are all k-grams of the training texts, sorted by their first
+k - 1 words and then by the last.  Three things keep a level small:
 
 - Where each node's successors begin in the next level only ever rises, so these
   pointers are kept in Elias-Fano form.
@@ -34,7 +34,6 @@ from shoplens.llm.words import by_slices, row_slices, split_words
 from shoplens.session import ensure_package_on_workers, scratch_path
 
 ORDER = 3
-MIN_COUNT = 2           # of n-grams of two or more words
 DISCOUNT = 0.75         # taken off each count, for n-grams that were never seen
 ADDED = 0.1             # to each word's count
 SEGMENT_KEYS = 2_000_000    # about as many n-grams are counted for a segment
@@ -304,15 +303,15 @@ def add_level(texts: DataFrame, model: NgramModel, n_segments: int) -> NgramMode
         if not level:
             write_arrays(path, hashes=code, counts=count)
         else:
-            seen = count >= MIN_COUNT
-            context, code, count = context[seen] - first, code[seen], count[seen]
+            context = context - first
             n = min(width, contexts - first)
             # Every token but the last of a text has one after it, so a context's count is that of its node.
             p = (count - DISCOUNT) / node_counts(model, level - 1, context + first)
             pointers = MonotoneList.of(np.searchsorted(context, np.arange(n + 1)))
             stored = from_byte(to_byte(p))
             # 255 stands for the lowest probability, which no backoff weight needs.
-            write_arrays(path, codes=code.astype(np.uint32) if level > 1 or contexts < 1 << 32 else code, counts=count, p=to_byte(p),
+            write_arrays(path, codes=code.astype(np.uint32) if level > 1 or contexts < 1 << 32 else code,
+                         counts=count.astype(np.min_scalar_type(count.max())), p=to_byte(p),
                          backoff=to_byte(np.maximum(1 - np.bincount(context, stored, n), 1e-6)), shift=np.array([pointers.shift]),
                          low=pointers.low, bits=pointers.bits, ranks=pointers.ranks)
         return pa.table({"segment": [number], "path": [path], "size": [len(code)], "total": [total]})

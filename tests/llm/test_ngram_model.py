@@ -5,7 +5,7 @@ from math import log10
 import numpy as np
 import pytest
 
-from shoplens.llm.ngram_model import ADDED, DISCOUNT, MIN_COUNT, MonotoneList, from_byte, to_byte, train, with_scores
+from shoplens.llm.ngram_model import ADDED, DISCOUNT, MonotoneList, from_byte, to_byte, train, with_scores
 
 
 def test_monotone_lists():
@@ -23,9 +23,8 @@ def by_hand(texts, order):
     for t in tokens:
         for n in range(2, order + 1):
             grams.update(tuple(t[i - n:i]) for i in range(n, len(t) + 1))
-    for g, c in grams.items():
-        if c >= MIN_COUNT and (len(g) == 2 or grams[g[:-1]] >= MIN_COUNT and grams[g[1:]] >= MIN_COUNT):
-            after[g[:-1]].append(g)
+    for g in grams:
+        after[g[:-1]].append(g)
 
     def probability(context, word):
         if not context:
