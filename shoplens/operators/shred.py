@@ -5,22 +5,23 @@ order.  Each element carries the interval ``(node_id, end_id]`` that holds
 exactly its descendants, so "X inside Y" is an equi-join on ``page_id`` with
 a range condition, and "X child of Y" an equi-join on ``parent_id``.
 
-The parse runs once per page inside ``mapInArrow`` (stdlib ``html.parser``
-with the usual implied-end-tag rules); everything downstream is DataFrame
-work.  Entities are decoded, comments dropped, tags and attribute names
-lower-cased, truncated bodies never raise.
+The parse runs once per page inside ``mapInArrow`` and gives the tree of the
+HTML standard (``html.py``); everything downstream is DataFrame work.
+Entities are decoded, comments dropped, tags and attribute names lower-cased,
+truncated bodies never raise.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.operators.html import Element, parse
+
 NODE_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType(), False),
     T.StructField("node_id", T.IntegerType(), False),
@@ -53,165 +54,42 @@ _ARROW_SCHEMA = pa.schema([
     pa.field("closed", pa.bool_()),
 ])
 
-# Elements that never have content (HTML void elements).
-VOID_TAGS = frozenset(
-    "area base br col embed hr img input link meta param source track wbr keygen".split())
-
-# Start tags that close an open <p> (block-level content).
-_CLOSES_P = frozenset(
-    "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 "
-    "header hr main nav ol p pre section table ul li dd dt".split())
-
-# Implied end tags: a start tag closes an open element of the listed kind,
-# searching no further than the listed boundary elements.
-_IMPLIED = {
-    "li": ({"li"}, {"ul", "ol", "table", "div", "body"}),
-    "dt": ({"dt", "dd"}, {"dl", "table", "body"}),
-    "dd": ({"dt", "dd"}, {"dl", "table", "body"}),
-    "tr": ({"tr", "td", "th"}, {"table", "tbody", "thead", "tfoot"}),
-    "td": ({"td", "th"}, {"tr", "table"}),
-    "th": ({"td", "th"}, {"tr", "table"}),
-    "option": ({"option"}, {"select", "datalist", "optgroup"}),
-    "tbody": ({"tbody", "thead", "tfoot", "tr", "td", "th"}, {"table"}),
-    "thead": ({"tbody", "thead", "tfoot", "tr", "td", "th"}, {"table"}),
-    "tfoot": ({"tbody", "thead", "tfoot", "tr", "td", "th"}, {"table"}),
-}
-_P_BOUNDARY = frozenset("button td th table li div body html".split())
-
-
-class _TreeBuilder(HTMLParser):
-    """Builds the flat node list for one page."""
-
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        # [node_id, parent, end, depth, sib, kind, tag, id, classes, attrs, text, closed]
-        self.nodes: list[list] = []
-        self.stack: list[int] = []   # open element node ids
-        self.child_count: dict[int, int] = {}
-        self.last_text: dict[int | None, int] = {}
-
-    # -- helpers -------------------------------------------------------
-    def _parent(self) -> int | None:
-        return self.stack[-1] if self.stack else None
-
-    def _close_top(self, closed: bool = True) -> None:
-        node_id = self.stack.pop()
-        row = self.nodes[node_id]
-        row[2] = len(self.nodes) - 1
-        row[11] = closed
-
-    def _close_to(self, idx: int, closed: bool = True) -> None:
-        while len(self.stack) > idx:
-            self._close_top(closed)
-
-    def _find_open(self, tags, boundary) -> int:
-        for i in range(len(self.stack) - 1, -1, -1):
-            tag = self.nodes[self.stack[i]][6]
-            if tag in tags:
-                return i
-            if tag in boundary:
-                return -1
-        return -1
-
-    def _new_element(self, tag: str, attrs) -> int:
-        parent = self._parent()
-        node_id = len(self.nodes)
-        amap: dict[str, str] = {}
-        for name, value in attrs:
-            if name not in amap:
-                amap[name] = "" if value is None else value
-        elem_id = amap.get("id")
-        cls = amap.get("class")
-        classes = cls.split() if cls is not None else []
-        sib = self.child_count.get(parent, 0) + 1
-        self.child_count[parent] = sib
-        depth = len(self.stack)
-        self.nodes.append([node_id, parent, node_id, depth, sib, "element", tag,
-                           elem_id, classes, amap, None, True])
-        self.last_text.pop(parent, None)
-        return node_id
-
-    # -- parser callbacks ------------------------------------------------
-    def handle_starttag(self, tag, attrs):
-        if tag in _IMPLIED:
-            tags, boundary = _IMPLIED[tag]
-            idx = self._find_open(tags, boundary)
-            if idx >= 0:
-                self._close_to(idx)
-        if tag in _CLOSES_P:
-            idx = self._find_open({"p"}, _P_BOUNDARY)
-            if idx >= 0:
-                self._close_to(idx)
-        node_id = self._new_element(tag, attrs)
-        if tag not in VOID_TAGS:
-            self.nodes[node_id][11] = False
-            self.stack.append(node_id)
-
-    def handle_startendtag(self, tag, attrs):
-        self._new_element(tag, attrs)
-
-    def handle_endtag(self, tag):
-        if tag in VOID_TAGS:
-            return
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.nodes[self.stack[i]][6] == tag:
-                self._close_to(i)
-                return
-
-    def handle_data(self, data):
-        if not data:
-            return
-        parent = self._parent()
-        prev = self.last_text.get(parent)
-        if prev is not None and prev == len(self.nodes) - 1:
-            self.nodes[prev][10] += data
-            return
-        node_id = len(self.nodes)
-        depth = len(self.stack)
-        self.nodes.append([node_id, parent, node_id, depth, None, "text", None,
-                           None, None, None, data, None])
-        self.last_text[parent] = node_id
-        if parent is not None and self.nodes[parent][10] is None:
-            self.nodes[parent][10] = node_id  # first direct text child, resolved below
-
-    def parse_marked_section(self, i, report=1):
-        # "<![" with anything but CDATA is a comment up to the next ">", as in browsers.
-        return self.parse_bogus_comment(i)
-
-    def handle_comment(self, data):
-        self.last_text.pop(self._parent(), None)
-
-    def handle_pi(self, data):
-        self.last_text.pop(self._parent(), None)
-
-    def finish(self) -> list[list]:
-        self.close()
-        self._close_to(0, closed=False)
-        # Elements hold the id of their first direct text child; swap in its text.
-        nodes = self.nodes
-        for row in nodes:
-            if row[5] == "element" and row[10] is not None:
-                row[10] = nodes[row[10]][10]
-        return nodes
-
-
-def _drop_cut_tag(html: str) -> str:
-    """Remove a tag cut off at the end of a truncated body."""
-    cut = html.rfind("<")
-    if cut >= 0 and html.find(">", cut) < 0:
-        nxt = html[cut + 1:cut + 2]
-        if nxt.isalpha() or nxt in ("/", "!", "?"):
-            return html[:cut]
-    return html
 
 
 def parse_nodes(html: str | None) -> list[list]:
-    """Node rows of one page (without page_id), in document order."""
+    """Node rows of one page (without page_id), in document order.
+
+    An element's ``text`` is the first text directly inside it.
+    """
     if not html:
         return []
-    builder = _TreeBuilder()
-    builder.feed(_drop_cut_tag(html))
-    return builder.finish()
+    rows: list[list] = []
+
+    def element_row(element: Element, parent: int | None, depth: int, sibling: int) -> list:
+        attrs = element.attrs
+        rows.append([len(rows), parent, 0, depth, sibling, "element", element.tag, attrs.get("id"),
+                     attrs["class"].split() if "class" in attrs else [], attrs, None, element.closed])
+        return rows[-1]
+
+    root = parse(html)
+    # The open elements' rows, what is left of their children, and how many elements were among these.
+    open_rows = [[element_row(root, None, 0, 1), iter(root.children), 0]]
+    while open_rows:
+        top = open_rows[-1]
+        row, children, _ = top
+        for child in children:
+            if isinstance(child, str):
+                if row[10] is None:
+                    row[10] = child
+                rows.append([len(rows), row[0], len(rows), row[3] + 1, None, "text", None, None, None, None, child, None])
+            elif child is not None:
+                top[2] += 1
+                open_rows.append([element_row(child, row[0], row[3] + 1, top[2]), iter(child.children), 0])
+                break
+        else:
+            row[2] = len(rows) - 1
+            open_rows.pop()
+    return rows
 
 
 NODE_FIELDS = [f.name for f in NODE_SCHEMA.fields[1:]]

@@ -63,7 +63,7 @@ def test_unclosed_inline_and_stray_end_tags():
     b = [r for r in rows if r[6] == "b"][0]
     p = [r for r in rows if r[6] == "p"][0]
     assert div[0] < b[0] <= div[2]
-    assert p[1] is None
+    assert p[1] == div[1]
 
 
 def test_attribute_without_value_and_repeated_attribute():
