@@ -1,19 +1,9 @@
-"""Selection over the node table: CSS-like steps compiled to DataFrame joins.
+"""What to select on a page: CSS-like steps and fields, as plain data.
 
 A selector is a tuple of ``Step`` values (tag, classes, id, attribute tests,
-``:nth-child``), each related to the previous one as a descendant (interval
-join on ``page_id`` with ``node_id`` inside the ancestor's ``(node_id,
-end_id]``) or a child (equi-join on ``parent_id``).  Steps are plain data, so
-the rule tables of the item builders read like the selectors they stand for.
-
-Every join is an equi-join.  "Inside" unrolls each scope's interval into
-one row per descendant id (``inside``) and meets the candidates on
-``(page_id, node_id)``; "child" meets them on ``(page_id, parent_id)``.  Both
-sides are filtered by tag / class first, and no join compares the nodes of
-a page pairwise: the rows produced are exactly the (scope, descendant)
-matches, at most the summed subtree sizes of the scopes.
-
-Fields of one page part are read without joins, see ``trees``.
+``:nth-child``), each related to the previous one as a descendant, a child or
+the next sibling.  So the rule tables of the item builders read like the
+selectors they stand for.  ``trees`` reads them from a page's nodes.
 """
 
 from __future__ import annotations
@@ -21,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -85,80 +75,6 @@ def C(tag: str | None = None, cls: str | tuple[str, ...] = (), **kw) -> Step:
     return S(tag, cls, child=True, **kw)
 
 
-_NODE_COLS = ("node_id", "end_id", "parent_id", "sib_idx", "text", "attrs")
-
-
-def unrolled(scope: DataFrame, start: str = "s_node", end: str = "s_end", out: str = "node_id") -> DataFrame:
-    """One row per scope row and descendant id: ``(start, end]`` unrolled.
-
-    Scopes without descendants give no rows.  The ``start``/``end`` columns
-    are dropped; the other scope columns ride along.
-    """
-    ids = F.when(F.col(end) > F.col(start), F.sequence(F.col(start) + 1, F.col(end)))
-    return scope.select(*[c for c in scope.columns if c not in (start, end)], F.explode(ids).alias(out))
-
-
-def inside(anc: DataFrame, cands: DataFrame, keys: tuple[str, ...], cols: tuple[str, ...]) -> DataFrame:
-    """Candidates lying inside each ancestor interval, as an equi-join.
-
-    ``anc`` holds ``page_id``, ``keys``, ``s_node``, ``s_end``; ``cands``
-    holds ``page_id``, ``node_id`` and ``cols``.
-    """
-    spans = unrolled(anc.select("page_id", *keys, "s_node", "s_end"))
-    picked = cands.select("page_id", "node_id", *[c for c in cols if c != "node_id"])
-    return spans.join(picked, ["page_id", "node_id"]).select("page_id", *keys, *cols)
-
-
-def elements(nodes: DataFrame, step: Step) -> DataFrame:
-    """Element rows matching one step."""
-    return nodes.filter(step.cond()).select("page_id", *_NODE_COLS)
-
-
-def as_scope(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Scope frame: ``page_id``, keys, and the scope element's interval."""
-    return df.select("page_id", *[k for k in keys if k != "page_id"],
-                     F.col("node_id").alias("s_node"), F.col("end_id").alias("s_end"))
-
-
-def select_path(nodes: DataFrame, path: tuple[Step, ...], scope: DataFrame | None = None,
-                keys: tuple[str, ...] = ()) -> DataFrame:
-    """Elements matching ``path`` inside each scope (or page-wide).
-
-    Returns ``page_id``, the scope keys and the matched element's columns.
-    The same element may appear more than once when intermediate steps match
-    nested elements; ``first``-style consumers are insensitive to that,
-    list-style ones call ``distinct_matches``.
-    """
-    keys = tuple(k for k in keys if k != "page_id")
-    cur = None
-    anc = scope
-    for i, step in enumerate(path):
-        cands = elements(nodes, step)
-        if anc is None:
-            cur = cands
-        else:
-            if step.child:
-                cur = _children(anc, cands, keys, _NODE_COLS)
-            else:
-                cur = inside(anc, cands, keys, _NODE_COLS)
-        if i < len(path) - 1:
-            anc = cur.select("page_id", *keys, F.col("node_id").alias("s_node"),
-                             F.col("end_id").alias("s_end"))
-    return cur
-
-
-def _children(anc: DataFrame, cands: DataFrame, keys: tuple[str, ...], cols: tuple[str, ...]) -> DataFrame:
-    """Candidates whose parent is the ancestor element (equi-join on the parent id)."""
-    a = anc.select("page_id", *keys, F.col("s_node").alias("parent_id"))
-    picked = cands.select("page_id", "parent_id", *[c for c in cols if c != "parent_id"])
-    return a.join(picked, ["page_id", "parent_id"]).select("page_id", *keys, *cols)
-
-
-def distinct_matches(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    keys = tuple(k for k in keys if k != "page_id")
-    return df.dropDuplicates(["page_id", *keys, "node_id"])
-
-
 @dataclass(frozen=True)
 class Field:
     """One output column of a scope.

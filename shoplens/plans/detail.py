@@ -7,14 +7,14 @@ the product -> variant graph level by level from seed pages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import py_strip
 from shoplens.functions.urls import product_id
-from shoplens.operators.select import C, Field, S, as_scope, distinct_matches, elements, select_path, unrolled
-from shoplens.operators.trees import with_fields
-from shoplens.sources.captures import NodeStore, page_meta, page_nodes, page_trees
+from shoplens.operators.select import Field, S
+from shoplens.operators.trees import bound, field, find, own_texts, subtree, with_fields
+from shoplens.sources.captures import NodeStore, page_meta, page_trees
 
 SOURCE = "Amazon"
 MAX_VARIANTS = 3    # variant links followed per product
@@ -80,90 +80,54 @@ def product_details(captures: DataFrame) -> DataFrame:
         "task_id", "run_id", "scraper_name", "fetched_at")
 
 
-def _titled_ids(captures: DataFrame) -> DataFrame:
-    return titled_pages(captures).select("page_id")
+def _titled(captures: DataFrame, found: F.Column) -> DataFrame:
+    """page_id and what is ``found`` among the nodes, of the titled pages."""
+    trees = page_trees(captures, "detail").filter(field(F.col("nodes"), TITLE).isNotNull())
+    return trees.select("page_id", found.alias("found"))
+
+
+def _last_of_each_label(pairs: F.Column) -> F.Column:
+    """``pairs`` (label, value) without those whose label comes again."""
+    return bound(pairs, lambda all_pairs: F.filter(all_pairs, lambda pair, i: ~F.exists(
+        F.slice(all_pairs, i + 2, F.size(all_pairs)), lambda later: later["label"] == pair["label"])))
+
+
+def _pair(label: F.Column, value: F.Column) -> F.Column:
+    return F.struct(label.alias("label"), value.alias("value"))
 
 
 def detail_bullet_pairs(captures: DataFrame) -> DataFrame:
     """Detail-bullet labels paired with values by position; last label wins."""
-    nodes = page_nodes(captures, "detail")
-    titled = _titled_ids(captures)
-    bold = distinct_matches(select_path(nodes, (DETAIL_BULLETS_SCOPE, S(cls="a-text-bold"))), ())
-    bold = bold.join(titled, "page_id", "left_semi")
-    w = Window.partitionBy("page_id").orderBy("node_id")
-    labels = (bold.filter(F.col("text").isNotNull())
-              .select("page_id", F.row_number().over(w).alias("i"), py_strip("text").alias("label")))
-    # Only span siblings can hold a value, so filter before the join.
-    sib = nodes.filter((F.col("kind") == "element") & (F.col("tag") == "span")).select(
-        F.col("page_id").alias("n_page"), F.col("parent_id").alias("n_parent"),
-        F.col("sib_idx").alias("n_sib"), F.col("node_id").alias("n_node"),
-        F.col("tag").alias("n_tag"), F.col("text").alias("n_text"))
-    nxt = bold.join(sib, (F.col("n_page") == F.col("page_id")) & (F.col("n_parent") == F.col("parent_id"))
-                    & (F.col("n_sib") == F.col("sib_idx") + 1))
-    values = (nxt.filter(F.col("n_text").isNotNull())
-              .select("page_id", "n_node", "n_text").dropDuplicates(["page_id", "n_node"])
-              .select("page_id", F.row_number().over(Window.partitionBy("page_id").orderBy("n_node")).alias("i"),
-                      py_strip("n_text").alias("value")))
-    pairs = labels.join(values, ["page_id", "i"])
-    return (pairs.groupBy("page_id", "label")
-            .agg(F.max_by("value", "i").alias("value")))
-
-
-def _row_cells(nodes: DataFrame, rows: DataFrame, nth: int, name: str) -> DataFrame:
-    cells = select_path(nodes, (C("td", nth=nth), S("span")), rows.select(
-        "page_id", "row_node", F.col("node_id").alias("s_node"), F.col("end_id").alias("s_end")), ("row_node",))
-    first = cells.groupBy("page_id", "row_node").agg(F.min_by("text", "node_id").alias(name))
-    return first
+    def texts(*path) -> F.Column:
+        return F.filter(F.transform(find(F.col("nodes"), (DETAIL_BULLETS_SCOPE, *path)), lambda n: py_strip(n["text"])), lambda t: t.isNotNull())
+
+    bold = S(cls="a-text-bold")
+    pairs = bound(texts(bold), lambda labels: bound(texts(bold, S("span", after=True)), lambda values: F.slice(
+        F.zip_with(labels, values, _pair), 1, F.least(F.size(labels), F.size(values)))))
+    return _titled(captures, _last_of_each_label(pairs)).select("page_id", F.inline("found"))
 
 
 def detail_info_rows(captures: DataFrame) -> DataFrame:
     """Overview-table label/value pairs, with the fallback table when absent."""
-    nodes = page_nodes(captures, "detail")
-    titled = _titled_ids(captures)
-    primary = distinct_matches(select_path(nodes, OVERVIEW_ROWS), ()).withColumn("prio", F.lit(0))
-    fallback = distinct_matches(select_path(nodes, FALLBACK_ROWS), ()).withColumn("prio", F.lit(1))
-    rows = primary.unionByName(fallback).join(titled, "page_id", "left_semi")
-    rows = (rows.withColumn("best", F.min("prio").over(Window.partitionBy("page_id")))
-            .filter(F.col("prio") == F.col("best"))
-            .dropDuplicates(["page_id", "node_id"])
-            .withColumn("row_node", F.col("node_id")))
-    labels = _row_cells(nodes, rows, 1, "label_raw")
-    values = _row_cells(nodes, rows, 2, "value_raw")
-    cells = (rows.select("page_id", "row_node").join(labels, ["page_id", "row_node"], "left")
-             .join(values, ["page_id", "row_node"], "left")
-             .select("page_id", "row_node",
-                     F.coalesce(py_strip("label_raw"), F.lit("")).alias("label"),
-                     F.coalesce(py_strip("value_raw"), F.lit("")).alias("value")))
-    kept = cells.filter((F.col("label") != "") & (F.col("value") != ""))
-    return kept.groupBy("page_id", "label").agg(F.max_by("value", "row_node").alias("value"))
+    nodes = F.col("nodes")
+
+    def cell(row: F.Column, nth: int) -> F.Column:
+        cells = F.filter(subtree(nodes, row), lambda n: S("td", nth=nth).test(n) & (n["parent_id"] == row["node_id"]))
+        span = bound(F.get(cells, 0), lambda td: F.get(find(subtree(nodes, td), (S("span"),)), 0))
+        return F.coalesce(py_strip(span["text"]), F.lit(""))
+
+    rows = bound(find(nodes, OVERVIEW_ROWS), lambda overview: F.when(F.size(overview) > 0, overview).otherwise(find(nodes, FALLBACK_ROWS)))
+    pairs = F.filter(F.transform(rows, lambda row: _pair(cell(row, 1), cell(row, 2))), lambda p: (p["label"] != "") & (p["value"] != ""))
+    return _titled(captures, _last_of_each_label(pairs)).select("page_id", F.inline("found"))
 
 
 def detail_bullets(captures: DataFrame) -> DataFrame:
     """Feature bullets in order (stripped, blanks dropped) and the description."""
-    nodes = page_nodes(captures, "detail")
-    titled = _titled_ids(captures)
-    texts = nodes.filter(F.col("kind") == "text").select(
-        F.col("page_id").alias("t_page"), F.col("node_id").alias("t_node"),
-        F.col("parent_id").alias("t_parent"), F.col("text").alias("t_text"))
-    spans = distinct_matches(select_path(nodes, BULLET_SPANS), ())
-    bullet_rows = (spans.join(texts, (F.col("t_page") == F.col("page_id")) & (F.col("t_parent") == F.col("node_id")))
-                   .select("page_id", "t_node", py_strip("t_text").alias("b"))
-                   .filter(F.col("b") != ""))
-    bullets = bullet_rows.groupBy("page_id").agg(
-        F.collect_list(F.struct(F.col("t_node").alias("pos"), F.col("b").alias("value"))).alias("pairs"))
-    # Text nodes whose parent element lies inside the description block.
-    desc_scope = as_scope(elements(nodes, S(id="productDescription")), ("page_id",))
-    desc_texts = (unrolled(desc_scope, out="t_parent")
-                  .join(texts.withColumnRenamed("t_page", "page_id"), ["page_id", "t_parent"])
-                  .select("page_id", "t_node", "t_text").dropDuplicates(["page_id", "t_node"]))
-    desc = desc_texts.groupBy("page_id").agg(
-        F.collect_list(F.struct(F.col("t_node").alias("pos"), F.col("t_text").alias("value"))).alias("dpairs"))
-    out = titled.join(bullets, "page_id", "left").join(desc, "page_id", "left")
-    blist = F.transform(F.array_sort(F.coalesce(F.col("pairs"), F.array())), lambda x: x["value"])
-    dtext = F.array_join(F.transform(F.array_sort(F.coalesce(F.col("dpairs"), F.array())),
-                                     lambda x: x["value"]), " ")
-    return out.select("page_id", blist.alias("bullets"), F.size(blist).cast("int").alias("n_bullets"),
-                      py_strip(dtext).alias("product_description"))
+    nodes = F.col("nodes")
+    bullets = F.filter(F.transform(own_texts(nodes, find(nodes, BULLET_SPANS)), py_strip), lambda t: t != "")
+    description = F.array_join(own_texts(nodes, find(nodes, (S(id="productDescription"), S()))), " ")
+    return _titled(captures, F.struct(bullets.alias("bullets"), py_strip(description).alias("description"))).select(
+        "page_id", "found.bullets", F.size("found.bullets").cast("int").alias("n_bullets"), F.col("found.description").alias("product_description"))
 
 
 def untitled_detail_pages(captures: DataFrame) -> DataFrame:
@@ -174,16 +138,11 @@ def untitled_detail_pages(captures: DataFrame) -> DataFrame:
 
 def variant_links(captures: DataFrame, k: int = MAX_VARIANTS) -> DataFrame:
     """First ``k`` variant ids (own id removed, repeats kept) of titled pages."""
-    nodes = page_nodes(captures, "detail")
+    ids = F.transform(find(F.col("nodes"), (S("li", has="data-csa-c-item-id"),)), lambda n: n["attrs"]["data-csa-c-item-id"])
     pages = titled_pages(captures).select("page_id", "product_id")
-    lis = distinct_matches(select_path(nodes, (S("li", has="data-csa-c-item-id"),)), ())
-    ids = (lis.join(pages, "page_id")
-           .select("page_id", "product_id", "node_id",
-                   F.col("attrs").getItem("data-csa-c-item-id").alias("variant_id"))
-           .filter(~F.col("variant_id").eqNullSafe(F.col("product_id"))))
-    w = Window.partitionBy("page_id").orderBy("node_id")
-    return (ids.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-            .select("page_id", "product_id", F.col("rank").cast("int").alias("rank"), "variant_id"))
+    return (_titled(captures, ids).join(pages, "page_id")
+            .select("page_id", "product_id", F.posexplode(F.slice(_without(F.col("found"), F.col("product_id")), 1, k)).alias("at", "variant_id"))
+            .select("page_id", "product_id", (F.col("at") + 1).cast("int").alias("rank"), "variant_id"))
 
 
 def expand_variants(captures: DataFrame, k: int = MAX_VARIANTS, max_levels: int | None = None) -> DataFrame:
@@ -201,8 +160,7 @@ def expand_variants(captures: DataFrame, k: int = MAX_VARIANTS, max_levels: int
              .select(F.col("product_id").alias("parent_id"), "rank", "variant_id"))
     links = links.checkpoint()
     frontier = pages.filter(~F.col("is_variant")).select("product_id").distinct()
-    visited = None
-    levels = []
+    visited = None      # each level's ids are written once and added to it
     level = 0
     while max_levels is None or level < max_levels:
         level += 1
@@ -218,16 +176,12 @@ def expand_variants(captures: DataFrame, k: int = MAX_VARIANTS, max_levels: int
         new = new.checkpoint()
         if new.isEmpty():
             break
-        levels.append(new)
-        visited = new if visited is None else visited.unionByName(new).checkpoint()
+        visited = new if visited is None else visited.unionByName(new)
         frontier = new.select("product_id")
-    if not levels:
+    if visited is None:
         return captures.sparkSession.createDataFrame(
             [], "product_id string, level int, parent_id string, rank int")
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out.select("product_id", F.col("level").cast("int").alias("level"), "parent_id", "rank")
+    return visited.select("product_id", F.col("level").cast("int").alias("level"), "parent_id", "rank")
 
 
 def url_product_ids(captures: DataFrame) -> DataFrame:

@@ -194,34 +194,53 @@ def next_page_links(captures: DataFrame) -> DataFrame:
 
 def walk_chain(starts: DataFrame, links: DataFrame, candidates: DataFrame, key_pairs: list[tuple],
                max_depth: int | None) -> DataFrame:
-    """Follow successor links level by level from ``starts``.
+    """Follow successor links from ``starts``.
 
     ``starts``: start_page_id, page_id, status.  ``links``: per page the lookup keys
     of its successor (columns named by the left side of ``key_pairs``) plus
     ``fetched_at``; pages without a row end their chain.  ``candidates``: captures
     that may be reached (page_id, status, fetched_at and the right-side key columns).
     The successor is the earliest candidate at or after the page's fetch time (ties
-    by lower page_id).  All successors are found in one skew-safe as-of lookup; the
-    levels then follow that small page-to-page table.  Returns start_page_id, depth,
-    page_id, status.
+    by lower page_id).  All successors are found in one skew-safe as-of lookup.
+    Returns start_page_id, depth, page_id, status.
     """
     keys = [k for _, k in key_pairs]
     wanted = links.select("page_id", "fetched_at", *[F.col(src).alias(dst) for src, dst in key_pairs])
     reachable = candidates.select(F.col("page_id").alias("to_page"), "status", "fetched_at", *keys)
     successors = (next_at_or_after(wanted, reachable, "page_id", keys, "fetched_at", "to_page", ["to_page", "status"])
                   .filter(F.col("match").isNotNull())
-                  .select("page_id", "match.to_page", F.col("match.status").alias("to_status")).checkpoint())
-    level = starts.select("start_page_id", F.lit(1).alias("depth"), "page_id", "status")
-    reached = level
-    depth = 1
-    while max_depth is None or depth < max_depth:
-        depth += 1
-        level = (level.join(successors, "page_id")
-                 .select("start_page_id", F.lit(depth).alias("depth"), F.col("to_page").alias("page_id"),
-                         F.col("to_status").alias("status"))).checkpoint()
-        if level.isEmpty():
+                  .select("page_id", "match.to_page", F.col("match.status").alias("to_status")))
+    return follow(starts, successors, max_depth)
+
+
+def follow(starts: DataFrame, successors: DataFrame, max_depth: int | None = None) -> DataFrame:
+    """start_page_id, depth, page_id and status of every page that ``starts`` lead to, themselves at depth 1.
+
+    ``successors`` (page_id, to_page, to_status) has a row at most for each page.  Each
+    round doubles the distance: what is known up to some depth is taken that many pages
+    further, and steps of this length are put together to steps of twice the length.
+    So a chain of a thousand pages takes ten rounds.  Links that lead in a circle raise
+    an error, unless there is a ``max_depth``.
+    """
+    reached = starts.select("start_page_id", F.lit(1).alias("depth"), "page_id", "status")
+    steps, length = successors.checkpoint(), 1
+    n_steps = steps.count()
+    while max_depth is None or length < max_depth:
+        if max_depth is None and length > 2 * n_steps + 1:
+            raise ValueError("the links lead in a circle")
+        further = (reached.join(steps, "page_id")
+                   .select("start_page_id", (F.col("depth") + length).alias("depth"), F.col("to_page").alias("page_id"), F.col("to_status").alias("status")))
+        if max_depth is not None:
+            further = further.filter(F.col("depth") <= max_depth)
+        further = further.checkpoint()
+        if further.isEmpty():
             break
-        reached = reached.unionByName(level)
+        reached = reached.unionByName(further)
+        length *= 2
+        if max_depth is None or length < max_depth:
+            second = steps.select(F.col("page_id").alias("to_page"), F.col("to_page").alias("then_page"), F.col("to_status").alias("then_status"))
+            steps = (steps.join(second, "to_page").select("page_id", F.col("then_page").alias("to_page"), F.col("then_status").alias("to_status"))
+                     .checkpoint())
     return reached
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.errors import error_id, network_reason, response_reason
-from shoplens.operators.trees import with_fields
+from shoplens.operators.trees import find, with_fields
 from shoplens.plans import detail, listing, offers, reviews
-from shoplens.sources.captures import page_meta, page_nodes, page_trees
+from shoplens.sources.captures import page_meta, page_trees
 
 DIMENSION_BROADCAST_ROWS = 10_000
 
@@ -255,15 +255,12 @@ def structure_errors(captures: DataFrame, reasons: DataFrame) -> DataFrame:
     UNKNOWN_ERROR; all are Parsing Errors.  A page that just leaves out end tags
     which are optional, such as </body>, was read whole and gives no row.
     """
-    from pyspark.sql import Window
-    out = None
+    nodes, out = F.col("nodes"), None
     for scope, kind, step, reason in STRUCTURE_SCOPES:
-        nodes = page_nodes(captures, kind)
-        cut = nodes.filter(~F.col("closed") & ~F.col("tag").isin(OPTIONAL_END)).select("page_id").distinct()
-        el = nodes.filter(step.cond()).select("page_id", "node_id", "closed")
-        el = el.withColumn("scope_pos", F.row_number().over(Window.partitionBy("page_id").orderBy("node_id")))
-        bad = el.filter(~F.col("closed")).join(cut, "page_id", "left_semi").select("page_id", "scope_pos", F.lit(scope).alias("scope"),
-                                                 F.lit(reason).alias("reason"))
+        cut = F.exists(nodes, lambda n: (n["kind"] == "element") & ~n["closed"] & ~n["tag"].isin(OPTIONAL_END))
+        closed = F.transform(find(nodes, (step,)), lambda n: n["closed"])
+        bad = (page_trees(captures, kind).filter(cut).select("page_id", F.posexplode(closed).alias("at", "closed")).filter("NOT closed")
+               .select("page_id", (F.col("at") + 1).alias("scope_pos"), F.lit(scope).alias("scope"), F.lit(reason).alias("reason")))
         out = bad if out is None else out.unionByName(bad)
     pages = page_meta(captures)
     rows = out.join(pages, "page_id")

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.errors import error_category, error_id
 from shoplens.functions.text import py_strip
-from shoplens.operators.select import Field, S, select_path
-from shoplens.operators.trees import field, scopes, with_fields
+from shoplens.operators.select import Field, S
+from shoplens.operators.trees import field, find, scopes, with_fields
 from shoplens.plans.listing import walk_chain
-from shoplens.sources.captures import SIGNIN_MARK, NodeStore, not_signin, page_meta, page_nodes, page_trees
+from shoplens.sources.captures import SIGNIN_MARK, NodeStore, not_signin, page_meta, page_trees
 
 NA = "N/A"
 NO_VOTES = "0"
@@ -80,15 +80,11 @@ def _build_review_rows(captures: DataFrame) -> DataFrame:
 
 def review_next_page(captures: DataFrame) -> DataFrame:
     """Whether each usable review page has an enabled next link, and its href."""
-    pages = review_pages(captures)
-    nodes = page_nodes(captures, "reviews")
-    cands = select_path(nodes, NEXT_LINK)
     # An enabled link is one whose class attribute lacks 'a-disabled'.
-    ok = cands.filter(~F.coalesce(F.col("attrs").getItem("class"), F.lit("")).contains("a-disabled"))
-    first = ok.groupBy("page_id").agg(F.min_by(F.col("attrs").getItem("href"), F.col("node_id")).alias("next_href"),
-                                      F.lit(True).alias("has_next"))
-    return (pages.select("page_id").join(first, "page_id", "left")
-            .select("page_id", F.coalesce("has_next", F.lit(False)).alias("has_next"), "next_href"))
+    enabled = F.filter(find(F.col("nodes"), NEXT_LINK), lambda n: ~F.coalesce(n["attrs"]["class"], F.lit("")).contains("a-disabled"))
+    links = page_trees(captures, "reviews").select("page_id", F.get(enabled, 0).alias("link"))
+    return (links.join(review_pages(captures).select("page_id"), "page_id")
+            .select("page_id", F.col("link").isNotNull().alias("has_next"), F.col("link.attrs")["href"].alias("next_href")))
 
 
 def review_chain_walk(captures: DataFrame) -> DataFrame:

@@ -89,21 +89,18 @@ def test_each_page_is_parsed_once(spark):
     assert sorted(rows) == [(i, n) for i, html in ((1, pages[0][1]), (2, pages[1][1])) for n in range(len(parse_nodes(html)))]
 
 
-def test_inside_matches_plain_interval_test(spark):
-    from shoplens.operators.select import S, as_scope, elements as select_elements, select_path
-    from shoplens.operators.shred import node_rows, shred_pages
+def test_elements_inside_others(spark):
+    from pyspark.sql import functions as F
+    from shoplens.operators.select import S
+    from shoplens.operators.shred import shred_pages
+    from shoplens.operators.trees import find
     # Made-up pages with nested scopes, empty scopes and text outside any scope.
     pages = [(1, '<div class="s"><b>1</b><div class="s"><b>2</b></div></div><b>3</b>'),
              (2, '<div class="s"></div><div class="s"><i><b>4</b></i></div>'),
              (3, "<b>5</b>")]
-    nodes = node_rows(shred_pages(spark.createDataFrame(pages, "page_id long, html string").selectExpr("*", "'x' AS kind")))
-    scopes = select_elements(nodes, S("div", "s"))
-    got = sorted((r.page_id, r.s, r.node_id) for r in select_path(
-        nodes, (S("b"),), as_scope(scopes.withColumn("s", scopes.node_id), ("page_id", "s")), ("s",)).collect())
-    want = []
+    trees = shred_pages(spark.createDataFrame(pages, "page_id long, html string").selectExpr("*", "'x' AS kind"))
+    found = trees.select("page_id", F.transform(find(F.col("nodes"), (S("div", "s"), S("b"))), lambda n: n["node_id"])).collect()
     for page_id, html in pages:
         rows = parse_nodes(html)
-        for s in rows:
-            if s[6] == "div" and "s" in (s[8] or []):
-                want += [(page_id, s[0], b[0]) for b in rows if b[6] == "b" and s[0] < b[0] <= s[2]]
-    assert got == sorted(want)
+        scopes = [r for r in rows if r[6] == "div" and "s" in r[8]]
+        assert dict(found)[page_id] == [b[0] for b in rows if b[6] == "b" and any(s[0] < b[0] <= s[2] for s in scopes)]
