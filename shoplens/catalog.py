@@ -406,14 +406,14 @@ def request_errors(spark, base_dir):
 def stream_funnel(spark, base_dir):
     from shoplens.streaming.crawl import EventStream
     stream = EventStream(_out(spark, "event-stream"))
-    stream.start(spark, _t(base_dir, "crawl_log"))
+    stream.count_events(spark, _t(base_dir, "crawl_log"))
     return stream.funnel_counts(spark)
 
 
 def stream_url_state(spark, base_dir):
     from shoplens.streaming.crawl import EventStream
     stream = EventStream(_out(spark, "event-stream"))
-    stream.start(spark, _t(base_dir, "crawl_log"))
+    stream.follow_urls(spark, _t(base_dir, "crawl_log"))
     return stream.url_state(spark)
 
 

@@ -26,8 +26,8 @@ def build_session(master: str | None = None, app_name: str = "shoplens",
     UTC session time zone (all capture and log times are UTC), AQE with
     partition coalescing and skew-join splitting, bounded Arrow batches for
     large HTML bodies (the parquet reader's batch is kept small too, since a
-    batch of page bodies is megabytes per row group column), and the Spark
-    UI off.  ``driver_memory`` only takes effect when the session starts the
+    batch of page bodies is megabytes per row group column), stream state on
+    disk, and the Spark UI off.  ``driver_memory`` only takes effect when the session starts the
     JVM (local mode).
     """
     builder = SparkSession.builder.appName(app_name)
@@ -41,6 +41,7 @@ def build_session(master: str | None = None, app_name: str = "shoplens",
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
         .config("spark.sql.parquet.columnarReaderBatchSize", "512")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
     )
     if driver_memory:

@@ -10,12 +10,14 @@ lower id, so the replay sees exactly what the first attempt saw.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.sources.tables import read_table
 
+NO_BATCH_YET = ("STDS_COMMITTED_BATCH_UNAVAILABLE", "STDS_OFFSET_LOG_UNAVAILABLE")     # error conditions
 MAX_FILES = 500     # of a stream's backlog that one batch takes
 
 
@@ -42,6 +44,20 @@ def new_keys(batch: DataFrame, spark: SparkSession, path: str, batch_id: int, ke
     return batch.join(seen.select(*keys).distinct(), keys, "left_anti")
 
 
+def kept_state(spark: SparkSession, checkpoint: str, keys: str, values: str) -> DataFrame:
+    """The keys and aggregates that a stream has in its state, by the names that Spark gives them there.
+
+    Empty if the stream hasn't finished a batch yet.
+    """
+    try:
+        state = spark.read.format("statestore").load(checkpoint)
+    except PySparkException as e:
+        if e.getCondition() not in NO_BATCH_YET:
+            raise
+        return spark.createDataFrame([], f"{keys}, {values}")
+    return state.select("key.*", "value.*")
+
+
 def run_available(stream_writer, checkpoint: str):
     """Process everything available now, then stop (restartable)."""
     q = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -18,31 +18,27 @@ from shoplens.streaming.batches import MAX_FILES, new_keys, read_all, run_availa
 
 
 class ProductDedupStream:
-    """First capture of every product id from the detail-page stream."""
+    """First capture of every product id from the detail-page stream.
+
+    For each product, Spark's state store keeps the capture that won: of the first batch
+    that had any, the one fetched first.  A batch writes only the products that are new
+    with it, and reads nothing that earlier ones wrote.
+    """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self.products = f"{self.root}/products"
         self.checkpoint = f"{self.root}/_checkpoint"
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        pages = (batch.filter((F.col("kind") == "detail") & is_usable())
-                 .select("page_id", "fetched_at", product_id("original_url").alias("product_id"))
-                 .dropDuplicates(["page_id"])
-                 .filter(F.col("product_id").isNotNull()))
-        first = (pages.groupBy("product_id")
-                 .agg(F.min(F.struct("fetched_at", "page_id")).alias("_f"))
-                 .select("product_id", F.col("_f.page_id").alias("page_id"),
-                         F.col("_f.fetched_at").alias("fetched_at")))
-        write_batch(new_keys(first, spark, self.products, batch_id, ["product_id"]), self.products, batch_id)
-
-    def start(self, spark: SparkSession, capture_dir: str, max_files: int | None = MAX_FILES):
-        reader = spark.readStream.schema(CAPTURE_SCHEMA)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        return run_available(reader.parquet(stream_source(capture_dir)).writeStream.foreachBatch(self.process),
-                             self.checkpoint)
+    def start(self, spark: SparkSession, capture_dir: str, max_files: int = MAX_FILES):
+        pages = (spark.readStream.schema(CAPTURE_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(stream_source(capture_dir))
+                 .filter((F.col("kind") == "detail") & is_usable())
+                 # In a stream, the current time is that at which the batch began, also when the batch is run again.
+                 .select(product_id("original_url").alias("product_id"), "page_id", "fetched_at", F.current_timestamp().alias("batch"))
+                 .filter("product_id IS NOT NULL"))
+        first = (pages.groupBy("product_id").agg(F.min(F.struct("batch", "fetched_at", "page_id")).alias("first"), F.max("batch").alias("last_batch"))
+                 .filter("first.batch = last_batch").select("product_id", "first.page_id", "first.fetched_at"))
+        return run_available(first.writeStream.outputMode("update").foreachBatch(lambda df, n: write_batch(df, self.products, n)), self.checkpoint)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return read_all(spark, self.products, "product_id string, page_id long, fetched_at timestamp").select(

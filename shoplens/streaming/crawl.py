@@ -1,13 +1,13 @@
-"""The crawl event log as a stream: deduplicated events, funnel and URL state.
+"""The crawl event log as a stream: events per day and kind, and the state of each URL.
 
-Every micro-batch types its rows, drops event ids already loaded by earlier
-batches, appends the new events, and writes per-batch partial aggregates:
-event counts per (day, kind) and per-URL state (latest scheduling event,
-scheduled and item counts).  Partial aggregates merge associatively
-(sums, and the status of the highest event id), so the current funnel and
-URL state are small re-aggregations of the delta tables; replays of a
-batch overwrite their own partition, so restarts neither lose nor double
-count.  Late events count in their own day; nothing is dropped.
+Both are aggregations that Spark keeps in its state store, next to the ids of the
+events that were counted.  A batch touches the keys of its own events only, and a
+result is read from the state itself, whatever number of batches made it.  State and
+progress are committed together, so a restart neither loses an event nor counts one
+twice.  There is no watermark: late events count in their own day.
+
+The state grows with the event ids.  With RocksDB as the state store, which
+``build_session`` sets, it is kept on disk.
 """
 
 from __future__ import annotations
@@ -16,54 +16,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.plans import crawl
-from shoplens.streaming.batches import MAX_FILES, new_keys, read_all, run_available, stream_source, write_batch
+from shoplens.streaming.batches import MAX_FILES, kept_state, run_available, stream_source
 
 
 class EventStream:
-    """Folders of one event-log stream: events, deltas and its checkpoint."""
+    """Folders of the checkpoints, which hold the state, for one event log."""
 
     def __init__(self, root: str):
-        self.root = root.rstrip("/")
-        self.events = f"{self.root}/events"
-        self.funnel = f"{self.root}/funnel_deltas"
-        self.urls = f"{self.root}/url_deltas"
-        self.checkpoint = f"{self.root}/_checkpoint"
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        typed = crawl.typed(batch).dropDuplicates(["event_id"])
-        fresh = new_keys(typed, spark, self.events, batch_id, ["event_id"]).persist()
-        write_batch(fresh.select(*crawl.EVENT_TABLE_COLUMNS), self.events, batch_id)
-        write_batch(fresh.groupBy(F.to_date("ts").alias("day"), "log_type")
-                    .agg(F.count(F.lit(1)).alias("n")), self.funnel, batch_id)
-        lt = F.col("log_type")
-        urls = (fresh.filter(F.col("original_url").isNotNull()
-                             & lt.isin(crawl.SCHEDULED, crawl.DROPPED, crawl.ITEM_SCRAPED))
-                .groupBy("run_id", "original_url")
-                .agg(F.max(F.when(lt.isin(crawl.SCHEDULED, crawl.DROPPED), F.col("event_id"))).alias("last_event"),
-                     F.max_by("status_code", F.when(lt.isin(crawl.SCHEDULED, crawl.DROPPED),
-                                                    F.col("event_id"))).alias("status"),
-                     F.count_if(lt == crawl.ITEM_SCRAPED).alias("n_items")))
-        write_batch(urls, self.urls, batch_id)
-        fresh.unpersist()
-
-    def start(self, spark: SparkSession, log_dir: str, max_files: int | None = MAX_FILES):
-        reader = spark.readStream.schema(crawl.LOG_SCHEMA)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        stream = reader.parquet(stream_source(log_dir))
-        return run_available(stream.writeStream.foreachBatch(self.process), self.checkpoint)
+        self.funnel = f"{root.rstrip('/')}/funnel"
+        self.urls = f"{root.rstrip('/')}/urls"
+
+    def _events(self, spark: SparkSession, log_dir: str, max_files: int) -> DataFrame:
+        log = spark.readStream.schema(crawl.LOG_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(stream_source(log_dir))
+        return crawl.typed(log).dropDuplicates(["event_id"])
+
+    def count_events(self, spark: SparkSession, log_dir: str, max_files: int = MAX_FILES) -> None:
+        """Take in what is new in ``log_dir``, for ``funnel_counts``."""
+        counts = self._events(spark, log_dir, max_files).withColumn("day", F.to_date("ts")).groupBy("day", "log_type").agg(F.count("*").alias("n"))
+        run_available(counts.writeStream.outputMode("update").format("noop"), self.funnel)
+
+    def follow_urls(self, spark: SparkSession, log_dir: str, max_files: int = MAX_FILES) -> None:
+        """Take in what is new in ``log_dir``, for ``url_state``."""
+        kind = F.col("log_type")
+        scheduling = F.when(kind.isin(crawl.SCHEDULED, crawl.DROPPED), F.struct("event_id", "status_code"))
+        urls = (self._events(spark, log_dir, max_files)
+                .filter(F.col("original_url").isNotNull() & kind.isin(crawl.SCHEDULED, crawl.DROPPED, crawl.ITEM_SCRAPED))
+                .groupBy("run_id", "original_url").agg(F.max(scheduling).alias("last"), F.count(F.when(kind == crawl.ITEM_SCRAPED, 1)).alias("n_items")))
+        run_available(urls.writeStream.outputMode("update").format("noop"), self.urls)
+
+    def start(self, spark: SparkSession, log_dir: str, max_files: int = MAX_FILES) -> None:
+        self.count_events(spark, log_dir, max_files)
+        self.follow_urls(spark, log_dir, max_files)
 
     def funnel_counts(self, spark: SparkSession) -> DataFrame:
-        d = read_all(spark, self.funnel, "day date, log_type string, n long")
-        return d.groupBy("day", "log_type").agg(F.sum("n").cast("long").alias("n"))
+        """Events per day and kind, up to the last batch."""
+        return kept_state(spark, self.funnel, "day date, log_type string", "count long").select("day", "log_type", F.col("count").alias("n"))
 
     def url_state(self, spark: SparkSession) -> DataFrame:
-        d = read_all(spark, self.urls, "run_id string, original_url string, last_event long, status string, "
-                                       "n_items long")
-        merged = d.groupBy("run_id", "original_url").agg(
-            F.max_by("status", "last_event").alias("status"),
-            F.max("last_event").alias("last_event"),
-            F.sum("n_items").cast("long").alias("n_items"))
-        return (merged.filter(F.col("last_event").isNotNull())
-                .select("run_id", "original_url", "status", "n_items"))
+        """Last scheduling status and number of items of each scheduled URL, up to the last batch."""
+        state = kept_state(spark, self.urls, "run_id string, original_url string", "max struct<event_id:long,status_code:string>, count long")
+        return state.filter(F.col("max").isNotNull()).select("run_id", "original_url", F.col("max.status_code").alias("status"), F.col("count").alias("n_items"))

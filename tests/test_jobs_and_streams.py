@@ -60,15 +60,38 @@ def test_event_stream_restart_gives_batch_answer(spark, sf01):
     assert sorted(state.collect()) == sorted(crawl.url_state(ev).collect())
 
 
-def test_product_dedup_stream_emits_each_product_once(spark, sf01):
-    root = tempfile.mkdtemp(prefix="products-")
-    stream = ProductDedupStream(root)
-    stream.start(spark, f"{sf01}/captures.parquet")
-    stream.start(spark, f"{sf01}/captures.parquet")
-    got = stream.result(spark)
-    assert got.count() == got.select("product_id").distinct().count()
-    ids = catalog.url_product_id(spark, sf01).filter(F.col("product_id").isNotNull())
-    assert got.count() <= ids.select("product_id").distinct().count()
+def test_first_capture_of_each_product_wins_over_restarts(spark):
+    work = tempfile.mkdtemp(prefix="products-")
+
+    def arrive(name, pages):
+        # Made-up detail pages: page_id, product, minute of the fetch.
+        rows = [(i, "t", "r", "s", "detail", f"https://shop.example/dp/{p}", None, None, 1, False, None, 200, minute, "<p>x") for i, p, minute in pages]
+        df = spark.createDataFrame(rows, "page_id long, task_id string, run_id string, scraper_name string, kind string, original_url string, proxy_url string, "
+                                   "response_url string, page_count int, is_variant boolean, main_product_id string, status int, minute int, html string")
+        df.withColumn("fetched_at", F.expr("timestamp'2026-03-01 00:00:00' + make_dt_interval(0, 0, minute)")).drop("minute").coalesce(1).write.parquet(f"{work}/{name}")
+        os.makedirs(f"{work}/in", exist_ok=True)
+        for part in os.listdir(f"{work}/{name}"):
+            if part.endswith(".parquet"):
+                os.link(f"{work}/{name}/{part}", f"{work}/in/{name}-{part}")
+
+    def products(stream):
+        return sorted((r["product_id"], r["page_id"]) for r in stream.result(spark).collect())
+
+    arrive("a", [(1, "A", 9), (2, "A", 5), (3, "B", 5), (4, "B", 5), (3, "B", 5)])
+    ProductDedupStream(f"{work}/state").start(spark, f"{work}/in")
+    assert products(ProductDedupStream(f"{work}/state")) == [("A", 2), ("B", 3)]
+    # A page that was fetched earlier but arrives later doesn't replace the first one.
+    arrive("b", [(5, "A", 1), (6, "C", 7), (7, "C", 8)])
+    arrive("c", [(8, "C", 2), (9, "D", 3)])
+    again = ProductDedupStream(f"{work}/state")
+    again.start(spark, f"{work}/in", max_files=1)
+    again.start(spark, f"{work}/in", max_files=1)
+    found = products(again)
+    assert found[:2] == [("A", 2), ("B", 3)] and found[3:] == [("D", 9)] and found[2] in (("C", 6), ("C", 8))
+
+
+def test_streams_without_input_have_empty_results(spark):
+    assert EventStream(tempfile.mkdtemp(prefix="events-")).funnel_counts(spark).isEmpty()
 
 
 def test_listing_items_job_rerun_replaces_its_partitions(spark, sf01):
