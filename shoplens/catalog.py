@@ -18,6 +18,8 @@ from shoplens.sources.captures import read_captures
 # Default scheduler instant (local time) and scraper for the due-task jobs.
 DEFAULT_AS_OF = "2026-03-17 09:00:00"
 DEFAULT_TASK_NAME = "amz_listing"
+# The day on which URLs that are queued again are to be crawled.
+DEFAULT_CRAWL_ON = "2026-04-01"
 
 
 def _t(base_dir: str, name: str) -> str:
@@ -370,9 +372,27 @@ def field_fill_rates(spark, base_dir):
     return fields.field_fill_job(captures(spark, base_dir), _out(spark, "declared-fields"))
 
 
-def recrawl_plan_job(spark, base_dir):
+def recrawl_plan_job(spark, base_dir, crawl_on=DEFAULT_CRAWL_ON):
     return tasks.recrawl_plan_job(task_table(spark, base_dir), captures(spark, base_dir), fallback_captures(spark, base_dir),
-                                  failures(spark, base_dir), _out(spark, "recrawl-plan"))
+                                  failures(spark, base_dir), crawl_on, _out(spark, "recrawl-plan"))
+
+
+def lost_pages_job(spark, base_dir, crawl_on=DEFAULT_CRAWL_ON):
+    pages_seen = captures(spark, base_dir)
+    links = listing.next_page_requests(pages_seen).unionByName(reviews.next_page_requests(pages_seen))
+    return tasks.lost_pages_job(links, pages_seen, fallback_captures(spark, base_dir), failures(spark, base_dir), crawl_on, _out(spark, "lost-pages"))
+
+
+def relay_comparison_job(spark, base_dir):
+    return pages.relay_comparison(captures(spark, base_dir), fallback_captures(spark, base_dir), failures(spark, base_dir))
+
+
+def rank_changes_job(spark, base_dir):
+    return listing.rank_changes(listing.search_rank_positions(captures(spark, base_dir)))
+
+
+def review_walk_errors(spark, base_dir):
+    return reviews.review_walk_errors(captures(spark, base_dir))
 
 
 def schedule_lateness(spark, base_dir):

@@ -420,7 +420,7 @@ class Tree:
         part = self.table_part()
         in_cell = part in ("td", "th", "caption")
         if tag in ("body", "html"):
-            self.ended = self.ended or not part
+            self.ended = self.ended or tag == "html"
             return
         if tag in TABLE_LEVEL:
             if part and self.open[tag] and tag != "col":
@@ -471,7 +471,7 @@ class Tree:
 def parse(html: str) -> Element:
     """The ``html`` element of a page.
 
-    An element that was still open where the text broke off has ``closed`` False.  A
+    An element that is still open at the end of a text without </html> has ``closed`` False.  A
     last tag without its ">" is dropped.
     """
     html = html.replace("\r\n", "\n").replace("\r", "\n")

@@ -276,6 +276,37 @@ def search_rank_positions(captures: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("times_seen")))
 
 
+def rank_changes(positions: DataFrame) -> DataFrame:
+    """How each product moved in a keyword's results since the day on which it was crawled before.
+
+    ``positions`` are rows of ``search_rank_positions``.  A product that is missing on one of
+    the two days has entered or left, unless it stood deeper than anyone looked on the day
+    without it: then its move is unknown.
+    """
+    found = positions.filter("keyword IS NOT NULL AND product_id IS NOT NULL")
+    in_order = Window.partitionBy("keyword").orderBy("day")
+    days = (found.groupBy("keyword", "day").agg(F.max("best_position").alias("depth"))
+            .withColumn("prev_day", F.lag("day").over(in_order)).withColumn("prev_depth", F.lag("depth").over(in_order))
+            .withColumn("next_day", F.lead("day").over(in_order)))
+    # Each row is seen twice: on its own day, and as what was before on the next one.
+    seen = F.array(F.struct(F.col("day"), F.col("best_position").alias("position"), F.lit(None).cast("int").alias("prev_position")),
+                   F.struct(F.col("next_day").alias("day"), F.lit(None).cast("int").alias("position"), F.col("best_position").alias("prev_position")))
+    moves = (found.join(days.select("keyword", "day", "next_day"), ["keyword", "day"]).select("keyword", "type", "product_id", F.inline(seen))
+             .groupBy("keyword", "day", "type", "product_id").agg(F.max("position").alias("position"), F.max("prev_position").alias("prev_position")))
+    now, before = F.col("position"), F.col("prev_position")
+    move = (F.when(before.isNull(), F.when(now > F.col("prev_depth"), "unknown").otherwise("entered"))
+            .when(now.isNull(), F.when(before > F.col("depth"), "unknown").otherwise("left"))
+            .when(now < before, "rose").when(now > before, "fell").otherwise("same"))
+    return (moves.join(days.filter("prev_day IS NOT NULL").drop("next_day"), ["keyword", "day"])
+            .select("keyword", "day", "type", "product_id", "prev_day", "prev_position", "position", move.alias("move")))
+
+
+def next_page_requests(captures: DataFrame) -> DataFrame:
+    """Each next link of a listing page, with the page that it should lead to."""
+    return (next_page_links(captures).drop("run_id").join(page_meta(captures, "listing"), "page_id")
+            .select("page_id", "fetched_at", "task_id", "scraper_name", "run_id", "kind", "original_url", F.col("next_page").alias("page_number"), "next_url"))
+
+
 def listing_items(captures: DataFrame, cards: DataFrame | None = None,
                   template: DataFrame | None = None) -> DataFrame:
     """Cards, brand ads and video ads of listing pages in one typed table.

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.urls import query_param
-from shoplens.sources.captures import usable_pages
+from shoplens.sources.captures import not_signin, usable_pages
 
 FALLBACK_KEY = ["run_id", "original_url", "page_count"]
 SNIPPET_CHARS = 500
@@ -34,6 +34,28 @@ def proxy_target_url(captures: DataFrame) -> DataFrame:
         "proxy_url", "target_url", "country_code", "matches")
 
 
+def relay_comparison(captures: DataFrame, fallbacks: DataFrame, failures: DataFrame) -> DataFrame:
+    """How many requests each relay got per scraper and day, how many it served, and how many only it did."""
+    host = F.regexp_extract(F.coalesce("request_url", F.lit("")), "^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)
+    requests = ["run_id", "original_url", "page_count"]
+    bodied = F.coalesce(F.length("html") > 0, F.lit(False))
+
+    def fetched(table: DataFrame) -> DataFrame:
+        # Flags first, so that no body is shuffled to drop repeated rows.
+        return (table.select("page_id", "scraper_name", *requests, F.col("proxy_url").alias("request_url"), F.col("fetched_at").alias("at"),
+                             ((F.col("status") == 200) & bodied & not_signin()).alias("usable")).dropDuplicates(["page_id"]).drop("page_id"))
+
+    pages = fetched(captures).unionByName(fetched(fallbacks)).withColumn("relay", F.lower(host)).drop("request_url")
+    served = Window.partitionBy(*requests)
+    by = F.when(F.col("usable"), F.col("relay"))
+    pages = pages.withColumn("only", F.col("usable") & (F.min(by).over(served) == F.max(by).over(served))).withColumn("failed", F.lit(False))
+    failed = failures.dropDuplicates(["failure_id"]).select(
+        F.lower(host).alias("relay"), "scraper_name", F.col("failed_at").alias("at"), F.lit(False).alias("usable"), F.lit(False).alias("only"), F.lit(True).alias("failed"))
+    return (pages.select(*failed.columns).unionByName(failed).groupBy("relay", "scraper_name", F.to_date("at").alias("day"))
+            .agg(F.count("*").alias("n_requests"), F.count_if("failed").alias("n_failed"), F.count_if("usable").alias("n_usable"), F.count_if("only").alias("n_only"))
+            .withColumn("share", F.col("n_usable") / F.col("n_requests")))
+
+
 def body_snippet(captures: DataFrame) -> DataFrame:
     """First 500 characters and length of every captured body."""
     return (captures.select("page_id", "status", F.substring("html", 1, SNIPPET_CHARS).alias("snippet"),
@@ -80,3 +102,26 @@ SELECT proxy_url, any_value(target_url) AS target_url, any_value(country_code) A
        coalesce(bool_or(coalesce(target_url = response_url, false)), false) AS matches
 FROM t GROUP BY proxy_url
 """
+
+RELAY_COMPARISON_SQL = """
+WITH pages AS (
+  SELECT DISTINCT ON (page_id) * FROM captures UNION ALL SELECT DISTINCT ON (page_id) * FROM fallback_captures
+), served AS (
+  SELECT lower(regexp_extract(coalesce(proxy_url, ''), '^[^:]+://([^/?#:]*)', 1)) AS relay, scraper_name, CAST(fetched_at AS DATE) AS day,
+         coalesce(status = 200 AND length(html) > 0 AND NOT coalesce(contains(response_url, '/ap/signin'), false), false) AS usable,
+         run_id, original_url, page_count
+  FROM pages
+), counted AS (
+  SELECT s.*, usable AND NOT EXISTS (
+           SELECT 1 FROM served o WHERE o.usable AND o.relay <> s.relay AND o.run_id = s.run_id AND o.original_url = s.original_url
+                                    AND o.page_count = s.page_count) AS only_here, false AS failed
+  FROM served s
+), requests AS (
+  SELECT relay, scraper_name, day, usable, only_here, failed FROM counted
+  UNION ALL
+  SELECT lower(regexp_extract(request_url, '^[^:]+://([^/?#:]*)', 1)), scraper_name, CAST(failed_at AS DATE), false, false, true FROM fetch_failures
+)
+SELECT relay, scraper_name, day, count(*) AS n_requests, count(*) FILTER (WHERE failed) AS n_failed, count(*) FILTER (WHERE usable) AS n_usable,
+       count(*) FILTER (WHERE only_here) AS n_only, count(*) FILTER (WHERE usable) / count(*) AS share
+FROM requests GROUP BY ALL
+"""

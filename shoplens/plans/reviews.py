@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.errors import error_category, error_id
 from shoplens.functions.text import py_strip
+from shoplens.functions.urls import url_join
 from shoplens.operators.select import Field, S
 from shoplens.operators.trees import field, find, scopes, with_fields
 from shoplens.plans.listing import walk_chain
@@ -36,6 +37,7 @@ PAGE_FIELDS = [
     Field("product_name", (S("span", "product-title"),), "inner"),
 ]
 
+REVIEW = S("div", eq=("data-hook", "review"))
 NEXT_LINK = (S("li", "a-last"), S("a"))
 
 
@@ -58,7 +60,7 @@ def _build_review_rows(captures: DataFrame) -> DataFrame:
     trees = page_trees(captures, "reviews")
     # The page's own fields are read before its reviews are taken apart.
     page = trees.select("*", *(field(F.col("nodes"), f).alias(f.name) for f in PAGE_FIELDS))
-    out = with_fields(scopes(page, (S("div", eq=("data-hook", "review")),), "review_pos"), REVIEW_FIELDS).join(pages, "page_id")
+    out = with_fields(scopes(page, (REVIEW,), "review_pos"), REVIEW_FIELDS).join(pages, "page_id")
 
     def inner(name):
         return F.coalesce(py_strip(name), F.lit(NA))
@@ -136,6 +138,37 @@ def review_errors(captures: DataFrame) -> DataFrame:
         "run_id")
 
 
+WALK_ERRORS = {
+    "ReviewProcessingError": "An error occurred while processing a review.",
+    "NextPageNavigationError": "An error occurred while navigating to the next page.",
+}
+
+
+def review_walk_errors(captures: DataFrame) -> DataFrame:
+    """v1 error rows for pages cut off inside a review, and for those whose next page never came with reviews."""
+    pages = review_pages(captures)
+    blocks = find(F.col("nodes"), (REVIEW,))
+    held = page_trees(captures, "reviews").select("page_id", (F.size(blocks) > 0).alias("has_reviews"), F.exists(blocks, lambda b: ~b["closed"]).alias("cut"))
+    known = pages.join(held, "page_id").join(review_next_page(captures).select("page_id", "has_next"), "page_id")
+    arrived = known.filter("has_reviews").select("run_id", "original_url", (F.col("page_count") - 1).alias("page_count"))
+    failed = (known.filter("cut").withColumn("error_name", F.lit("ReviewProcessingError"))
+              .unionByName(known.filter("has_next").join(arrived, ["run_id", "original_url", "page_count"], "left_anti")
+                           .withColumn("error_name", F.lit("NextPageNavigationError"))))
+    description = F.create_map(*(F.lit(x) for item in WALK_ERRORS.items() for x in item))[F.col("error_name")]
+    return failed.select(
+        "page_id", error_id(F.col("original_url"), F.col("error_name")).alias("error_id"), "task_id", F.col("original_url").alias("request_url"),
+        error_category(F.col("error_name")).alias("error_category"), "error_name", description.alias("error_description"), "scraper_name",
+        F.date_format("fetched_at", "yyyy-MM-dd").alias("date"), F.date_format("fetched_at", "HH:mm:ss").alias("time"),
+        F.concat(F.col("error_name"), F.lit(" on page "), F.col("page_count"), F.lit(" of "), F.col("original_url")).alias("exception"))
+
+
+def next_page_requests(captures: DataFrame) -> DataFrame:
+    """Each enabled next link of a review page, with the page that it should lead to."""
+    return (review_next_page(captures).filter("has_next").join(review_pages(captures), "page_id")
+            .select("page_id", "fetched_at", "task_id", "scraper_name", "run_id", "kind", "original_url", (F.col("page_count") + 1).alias("page_number"),
+                    url_join("original_url", "next_href").alias("next_url")))
+
+
 # Reference SQL (DuckDB) over a ``captures`` view.
 SIGNIN_REDIRECTS_SQL = """
 SELECT DISTINCT ON (page_id) page_id, task_id, original_url, response_url FROM captures

@@ -224,41 +224,86 @@ def schedule_lateness(tasks: DataFrame, captures: DataFrame, failures: DataFrame
             .select("id", "status", "due_at", "first_at", "last_at", late.alias("late_s")))
 
 
-def recrawl_plan(tasks: DataFrame, captures: DataFrame, fallbacks: DataFrame, failures: DataFrame) -> DataFrame:
-    """Seed URLs of started tasks without a usable page, why, and how often they were tried."""
-    seeds = (explode_seeds(tasks.filter(F.col("status") != PENDING)).select("task_id", "url").distinct())
+def fetch_results(captures: DataFrame, fallbacks: DataFrame, keys: list[str]) -> DataFrame:
+    """What came of the captures that share ``keys``: how many pages, whether one is usable, and what was wrong with others."""
     signin = F.coalesce(F.col("response_url").contains(SIGNIN_MARK), F.lit(False))
     bodied = F.coalesce(F.length("html") > 0, F.lit(False))
 
     def fetched(table: DataFrame) -> DataFrame:
         # Flags first, so that no body is shuffled to drop repeated rows.
-        return table.select("page_id", "task_id", F.col("original_url").alias("url"), (F.col("status") == 200).alias("ok"),
-                            signin.alias("signin"), bodied.alias("bodied")).dropDuplicates(["page_id"])
+        return table.select("page_id", *keys, (F.col("status") == 200).alias("ok"), signin.alias("signin"), bodied.alias("bodied")).dropDuplicates(["page_id"])
 
-    pages = fetched(captures).unionByName(fetched(fallbacks)).groupBy("task_id", "url").agg(
+    return fetched(captures).unionByName(fetched(fallbacks)).groupBy(*keys).agg(
         F.count("*").alias("pages"), F.max(F.col("ok") & F.col("bodied") & ~F.col("signin")).alias("usable"),
         F.max(F.col("ok") & F.col("signin")).alias("signin"), F.max(~F.col("ok")).alias("bad_status"))
+
+
+def why_missing(failures: F.Column) -> F.Column:
+    """Why nothing usable came, by ``fetch_results`` and the number of ``failures``: the first reason that holds."""
+    return (F.when(F.col("signin"), "signin").when(F.col("bad_status"), "status").when(F.col("pages") > 0, "empty")
+            .when(failures > 0, "network").otherwise("never_fetched"))
+
+
+def tasks_for(urls: DataFrame, crawl_on: str, suffix: str) -> DataFrame:
+    """A new PENDING task for each row of ``urls`` (task_id, task_name, urls, functionality), due on the day ``crawl_on``.
+
+    Without a time of day in ``functionality``, it is due from the start of that day.
+    """
+    return urls.select(
+        F.concat("task_id", F.lit(suffix)).alias("id"), "task_name", F.col("urls").alias("task_urls"), F.to_date(F.lit(crawl_on)).alias("start_date"),
+        F.when(cron_time().isNotNull(), F.col("functionality")).otherwise('{"cron_time": "00:00"}').alias("functionality"),
+        F.lit(PENDING).alias("status"), F.lit(None).cast("string").alias("celery_task_id"), F.lit(None).cast("string").alias("system_info"))
+
+
+def recrawl_plan(tasks: DataFrame, captures: DataFrame, fallbacks: DataFrame, failures: DataFrame) -> DataFrame:
+    """Seed URLs of started tasks without a usable page, why, and how often they were tried."""
+    seeds = (explode_seeds(tasks.filter(F.col("status") != PENDING)).select("task_id", "url").distinct())
+    pages = fetch_results(captures, fallbacks, ["task_id", "original_url"]).withColumnRenamed("original_url", "url")
     failed = failures.groupBy("task_id", F.coalesce("original_url", query_param("request_url", "url")).alias("url")).agg(F.count("*").alias("failures"))
-    reason = (F.when(F.col("signin"), "signin").when(F.col("bad_status"), "status").when(F.col("pages") > 0, "empty")
-              .when(F.col("failures") > 0, "network").otherwise("never_fetched"))
     return (seeds.join(pages, ["task_id", "url"], "left").join(failed, ["task_id", "url"], "left")
             .filter(~F.coalesce("usable", F.lit(False)))
-            .select("task_id", "url", reason.alias("reason"), (F.coalesce("pages", F.lit(0)) + F.coalesce("failures", F.lit(0))).alias("attempts")))
+            .select("task_id", "url", why_missing(F.col("failures")).alias("reason"), (F.coalesce("pages", F.lit(0)) + F.coalesce("failures", F.lit(0))).alias("attempts")))
 
 
-def recrawl_plan_job(tasks: DataFrame, captures: DataFrame, fallbacks: DataFrame, failures: DataFrame, out_dir: str) -> DataFrame:
-    """Write the plan, and beside it a new PENDING task for each task that has URLs to crawl again."""
+def recrawl_plan_job(tasks: DataFrame, captures: DataFrame, fallbacks: DataFrame, failures: DataFrame, crawl_on: str,
+                     out_dir: str) -> DataFrame:
+    """Write the plan, and beside it a new task, due on the day ``crawl_on``, for each task that has URLs to crawl again."""
     plan = recrawl_plan(tasks, captures, fallbacks, failures)
     overwrite_table(plan, f"{out_dir}/plan")
     plan = read_back(tasks.sparkSession, f"{out_dir}/plan", plan.schema)
     urls = plan.groupBy("task_id").agg(F.array_sort(F.collect_set("url")).alias("urls"))
-    again = tasks.join(urls, F.col("id") == F.col("task_id")).select(
-        F.concat("id", F.lit("-again")).alias("id"), "task_name", F.col("urls").alias("task_urls"), "start_date", "functionality",
-        F.lit(PENDING).alias("status"), F.lit(None).cast("string").alias("celery_task_id"), F.lit(None).cast("string").alias("system_info"))
+    again = tasks_for(tasks.join(urls, F.col("id") == F.col("task_id")), crawl_on, "-again")
     overwrite_table(again, f"{out_dir}/tasks")
     return plan
 
 
+def lost_pages(links: DataFrame, captures: DataFrame, fallbacks: DataFrame, failures: DataFrame) -> DataFrame:
+    """The pages that ``links`` lead to and that never arrived in usable form, why, and from which task they are.
+
+    ``links``: run_id, kind, original_url, page_number and next_url of each link, with the
+    page_id, fetched_at, task_id and scraper_name of the page that holds it.  Of several links
+    to a page, the one fetched last counts.
+    """
+    target = ["run_id", "kind", "original_url", "page_number"]
+    latest = F.max_by(F.struct("next_url", "task_id", "scraper_name"), F.struct("fetched_at", "page_id")).alias("link")
+    wanted = links.groupBy(*target).agg(latest).select(*target, "link.*")
+    results = fetch_results(captures, fallbacks, ["run_id", "kind", "original_url", "page_count"]).withColumnRenamed("page_count", "page_number")
+    failed = failures.select("run_id", query_param("request_url", "url").alias("next_url")).distinct().withColumn("failures", F.lit(1))
+    return (wanted.join(results, target, "left").filter(~F.coalesce("usable", F.lit(False))).join(failed, ["run_id", "next_url"], "left")
+            .select(*target, "next_url", why_missing(F.col("failures")).alias("reason"), "task_id", "scraper_name"))
+
+
+def lost_pages_job(links: DataFrame, captures: DataFrame, fallbacks: DataFrame, failures: DataFrame, crawl_on: str, out_dir: str) -> DataFrame:
+    """Write the lost pages, and beside them a new task for each one that lost some, due on the day ``crawl_on``."""
+    lost = lost_pages(links, captures, fallbacks, failures)
+    overwrite_table(lost, f"{out_dir}/pages")
+    lost = read_back(captures.sparkSession, f"{out_dir}/pages", lost.schema)
+    urls = lost.filter("next_url IS NOT NULL").groupBy("task_id").agg(
+        F.min("scraper_name").alias("task_name"), F.array_sort(F.collect_set("next_url")).alias("urls"))
+    overwrite_table(tasks_for(urls.withColumn("functionality", F.lit(None).cast("string")), crawl_on, "-lost"), f"{out_dir}/tasks")
+    return lost.drop("task_id", "scraper_name")
+
+
 # Reference SQL (DuckDB) over ``tasks`` / ``status_events`` views.  The
 # instant and scraper name are the defaults the named queries use.
 DUE_TASKS_SQL = """

@@ -168,10 +168,12 @@ def test_recrawl_plan_and_its_tasks(spark, sf01, tmp_path):
                 reason = ("signin" if any(ok and signin for ok, signin, _ in tried) else "status" if any(not ok for ok, _, _ in tried)
                           else "empty" if tried else "network" if failed[t["id"], url] else "never_fetched")
                 expected[t["id"], url] = (reason, len(tried) + failed[t["id"], url])
-    got = {(r["task_id"], r["url"]): (r["reason"], r["attempts"]) for r in rows(tasks.recrawl_plan_job(*args, str(tmp_path)))}
+    got = {(r["task_id"], r["url"]): (r["reason"], r["attempts"]) for r in rows(tasks.recrawl_plan_job(*args, "2026-05-01", str(tmp_path)))}
     assert got == expected
     again = spark.read.parquet(str(tmp_path / "tasks")).collect()
     assert {(r["id"].removesuffix("-again"), u) for r in again for u in r["task_urls"]} == set(expected) and {r["status"] for r in again} == {"PENDING"}
+    queued = spark.read.parquet(str(tmp_path / "tasks"))
+    assert tasks.due_tasks(queued, "2026-05-01 23:59:00", None).count() == len(again) and tasks.due_tasks(queued, "2026-05-02 23:59:00", None).isEmpty()
 
 
 def test_lateness_follows_the_time_zone(spark, sf01):

@@ -37,6 +37,7 @@ CASES = {
     "error_category": quality.ERROR_CATEGORY_SQL,
     "with_fallback": pages.WITH_FALLBACK_SQL,
     "body_snippet": pages.BODY_SNIPPET_SQL,
+    "relay_comparison_job": pages.RELAY_COMPARISON_SQL,
     "proxy_target_url": pages.PROXY_TARGET_URL_SQL,
     "signin_redirects": reviews.SIGNIN_REDIRECTS_SQL,
     "review_errors": reviews.REVIEW_ERRORS_SQL,
