@@ -29,6 +29,7 @@ SHINGLE = 8         # characters
 BANDS, ROWS = 8, 4  # lines of similarity 0.8 share a band with a probability of 98.5 %
 SIMILARITY = 0.8
 CROWDED = 16        # lines of a band, above which they are compared in blocks
+PAIR_BYTES = 1 << 19    # of lines that are compared with others at once
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.random.default_rng(8).integers(1, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -55,10 +56,11 @@ def band_hashes(lines: list[str]) -> np.ndarray:
     """``BANDS`` hashes for each line; similar lines have at least one of them in common, nearly always."""
     hashes, firsts = shingle_hashes(lines)
     low = (hashes >> np.uint64(32)).astype(np.uint32)
+    low ^= low >> np.uint32(15)
     bands = np.zeros((len(lines), BANDS), np.uint64)
     for k, factor in enumerate(_FACTORS):
         # The product's upper half orders the shingles anew for each factor.
-        lowest = np.minimum.reduceat((low ^ (low >> np.uint32(15))) * factor, firsts)
+        lowest = np.minimum.reduceat(low * factor, firsts)
         bands[:, k // ROWS] = mixed(bands[:, k // ROWS] * PRIME + lowest.astype(np.uint64) + np.uint64(k + 1))
     return bands
 
@@ -70,6 +72,20 @@ def similarity(a: str, b: str) -> float:
     return len(x & y) / len(x | y)
 
 
+def similar_pairs(a: list[str], b: list[str], min_similarity: float) -> np.ndarray:
+    """For each line of ``a`` and the one of ``b`` beside it, whether they are similar, by the hashes of their shingles."""
+    places = {line: i for i, line in enumerate(dict.fromkeys(a + b))}
+    hashes, firsts = shingle_hashes(list(places))
+    sets = [np.unique(x) for x in np.split(hashes, firsts[1:])]
+    found = np.zeros(len(a), bool)
+    for i, (x, y) in enumerate(zip(a, b)):
+        fewer, more = sorted((sets[places[x]], sets[places[y]]), key=len)
+        if len(fewer) >= min_similarity * len(more):    # or else they can't be
+            both = np.count_nonzero(more[np.minimum(np.searchsorted(more, fewer), len(more) - 1)] == fewer)
+            found[i] = both / (len(fewer) + len(more) - both) >= min_similarity
+    return found
+
+
 def document_lines(docs: DataFrame) -> DataFrame:
     """doc_id, place and text of every line that isn't blank, and a number that equal lines share (``line``)."""
     text = F.btrim("text")
@@ -94,7 +110,9 @@ def similar_lines(lines: DataFrame, min_similarity: float = SIMILARITY) -> DataF
 
     @F.arrow_udf("boolean")
     def alike(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array([similarity(x, y) >= min_similarity for x, y in zip(a.to_pylist(), b.to_pylist())], pa.bool_())
+        parts = row_slices(pa.record_batch([a, b], ["a", "b"]), "a", PAIR_BYTES)
+        return pa.concat_arrays([pa.array([], pa.bool_()), *(
+            pa.array(similar_pairs(part.column("a").to_pylist(), part.column("b").to_pylist(), min_similarity)) for part in parts)])
 
     in_band = Window.partitionBy("band").orderBy("line")
     marks = lines.select("line", "text").mapInArrow(bands, "band long, line long")

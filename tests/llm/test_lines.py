@@ -1,6 +1,6 @@
 import random
 
-from shoplens.llm.lines import repeated_lines, similarity, without_repeated_lines
+from shoplens.llm.lines import SIMILARITY, repeated_lines, similar_pairs, similarity, without_repeated_lines
 
 
 def made_up_line(draw, n=120):
@@ -31,6 +31,37 @@ def test_similar_lines_among_many_from_one_template(docs_of):
     assert not any(0 in places for places in found.values())
 
 
+def by_hand(texts):
+    """The places of lines that are linked to an earlier one, by comparing all pairs."""
+    lines = [(i, k, line.strip()) for i, text in enumerate(texts) for k, line in enumerate(text.split("\n")) if line.strip()]
+    group = list(range(len(lines)))
+    pairs = [(x, y) for y in range(len(lines)) for x in range(y) if similarity(lines[x][2], lines[y][2]) >= SIMILARITY]
+    for _ in lines:
+        for x, y in pairs:
+            group[x] = group[y] = min(group[x], group[y])
+    return {(i, k) for n, (i, k, _) in enumerate(lines) if group[n] != n}
+
+
+def test_same_as_all_pairs(docs_of):
+    draw, texts = random.Random(4), []
+    for _ in range(12):
+        line = made_up_line(draw, draw.choice([6, 60, 300]))
+        copies = [line, line] + ["".join(draw.choice("xyz") if draw.random() < share else c for c in line) for share in (0.002, 0.005, 0.01, 0.03)]
+        texts.append("\n".join(copies))
+    draw.shuffle(texts)
+    found = {(r["doc_id"], place) for r in repeated_lines(docs_of(texts)).collect() for place in r["repeated"]}
+    expected = by_hand(texts)
+    assert found <= expected and len(found) >= 0.95 * len(expected)     # a pair is missed now and then
+
+
+def test_pairs_by_hashes_are_those_by_text():
+    draw = random.Random(5)
+    lines = [made_up_line(draw, n) for n in (3, 9, 80, 80, 400)]
+    pairs = [(x, y[:i] + "#" * (i % 3) + y[i + i % 3:]) for x in lines for y in lines for i in range(0, 60, 7)]
+    found = similar_pairs(*map(list, zip(*pairs)), SIMILARITY)
+    assert found.tolist() == [similarity(x, y) >= SIMILARITY for x, y in pairs] and found.any() and not found.all()
+
+
 def test_odd_rows(odd_docs, no_docs):
     kept = without_repeated_lines(odd_docs)
     assert kept.schema == odd_docs.schema and kept.count() == odd_docs.count()
