@@ -61,8 +61,8 @@ def shuffle_to_shards(df: DataFrame, n_shards: int = N_SHARDS, bucket_rows: int
 
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard and slot of every document, with its size and a checksum of its text."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    shards = saved(shuffle_to_shards(docs), "shards")
     text = F.coalesce("text", F.lit(""))
-    light = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
-                        F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"))
-    return shuffle_to_shards(light).withColumn("grown_shard", F.lit(None).cast("int"))
+    return shards.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+                         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
