@@ -8,9 +8,10 @@ one of these variants.  They meet by an equality join and are verified bit by bi
 Equal fingerprints are one entry of the index, so copies cost nothing.  Entries that
 share a variant are first compared with a few neighbours in order of their numbers.
 That joins nearly every crowd of near copies into one group.  Only crowds that still
-hold several groups are taken further: the other half is cut in two and indexed in
-the same way.  Its entries then differ in 18 bits at most, so a group is bounded, and
-each looks up all numbers in reach.
+hold several groups are taken further.  Up to ``PAIRWISE`` entries are compared with
+each other.  In larger crowds, the other half is cut in two and indexed in the same
+way.  Entries then differ in 18 bits at most, so a group is bounded, and the numbers in
+reach can be looked up.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ SHINGLE = 3         # words
 SEED = 42
 MAX_BITS = 3        # in which linked fingerprints may differ; the index relies on it
 NEIGHBOURS = 8      # entries before it with which each one is compared at once
+PAIRWISE = 8_192    # entries of a variant up to which all pairs are compared in one task
+ROWS_AT_ONCE = 256  # entries compared with all others at once
 
 
 def shingle_hashes(text: bytes, n: int = SHINGLE) -> list[int]:
@@ -92,35 +95,40 @@ def quarter_variants(crowds: DataFrame) -> DataFrame:
     other_half = "shiftrightunsigned(fingerprint, 32 - int(shiftrightunsigned(key, 32) & 32)) & 4294967295"
     part = f"shiftrightunsigned({other_half}, bit & 16) & 65535"
     return (crowds.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(31))))
-            .select(F.expr(f"shiftleft(key, 21) | shiftleft(bigint(bit), 16) | (({part}) & ~shiftleft(1L, bit & 15))").alias("key"), "fingerprint"))
+            .select(F.expr(f"shiftleft(key, 21) | shiftleft(bigint(bit), 16) | (({part}) & ~shiftleft(1L, bit & 15))").alias("key"),
+                    "fingerprint", "component"))
 
 
-def shared_variants(variants: DataFrame) -> DataFrame:
-    """key, fingerprint and n for the variants that n > 1 entries have, as a saved table."""
-    return saved(variants.withColumn("n", F.count("*").over(Window.partitionBy("key"))).filter("n > 1"), "shared-variants")
-
-
-def near(a: str, b: str) -> Column:
-    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= MAX_BITS
+def near(a: Column, b: Column) -> Column:
+    return F.bit_count(a.bitwiseXOR(b)) <= MAX_BITS
 
 
 def neighbour_links(shared: DataFrame) -> DataFrame:
-    """Pairs (a, b) of near entries that stand close to each other in a variant."""
+    """Pairs (a, b) that connect the near entries that stand close to each other in a variant.
+
+    A link is left out if there is a way around it by an entry that stands between its ends.
+    """
     before = Window.partitionBy("key").orderBy("fingerprint").rowsBetween(-NEIGHBOURS, -1)
-    return (shared.withColumn("b", F.collect_list("fingerprint").over(before)).select(F.col("fingerprint").alias("a"), F.explode("b").alias("b"))
-            .filter(near("a", "b")).distinct())
+    linked = F.filter("before", lambda x: near(x, F.col("fingerprint")))
+    needed = F.filter("linked", lambda x, i: ~F.exists(F.slice("linked", i + 2, NEIGHBOURS), lambda between: near(x, between)))
+    return (shared.withColumn("before", F.collect_list("fingerprint").over(before)).withColumn("linked", linked)
+            .select(F.col("fingerprint").alias("a"), F.explode(needed).alias("b")).distinct())
 
 
 def reachable(numbers: np.ndarray) -> np.ndarray:
     """The lowest of the numbers that can be reached from each in steps of ``MAX_BITS`` bits.
 
-    ``numbers`` are distinct, sorted and agree in most bits, so all steps are tried.
+    ``numbers`` are distinct, sorted and agree in most bits.  Up to ``PAIRWISE`` are
+    compared with each other; with more, it is less work to try all steps.
     """
-    free = [1 << bit for bit in range(64) if len(np.unique(numbers >> np.uint64(bit) & np.uint64(1))) > 1]
-    steps = [np.uint64(sum(bits)) for n in range(1, MAX_BITS + 1) for bits in combinations(free, n)]
     lowest, before = np.arange(len(numbers)), None
+    free = [1 << bit for bit in range(64) if len(numbers) > PAIRWISE and len(np.unique(numbers >> np.uint64(bit) & np.uint64(1))) > 1]
+    steps = [np.uint64(sum(bits)) for n in range(1, MAX_BITS + 1) for bits in combinations(free, n)]
     while before is None or (lowest != before).any():
-        before = lowest.copy()
+        before = lowest
+        if len(numbers) <= PAIRWISE:
+            rows = (numbers[i:i + ROWS_AT_ONCE, None] ^ numbers for i in range(0, len(numbers), ROWS_AT_ONCE))
+            lowest = np.concatenate([np.where(np.bitwise_count(row) <= MAX_BITS, lowest, len(numbers)).min(1) for row in rows])
         for step in steps:
             at = np.minimum(np.searchsorted(numbers, numbers ^ step), len(numbers) - 1)
             lowest = np.where(numbers[at] == numbers ^ step, np.minimum(lowest, lowest[at]), lowest)
@@ -128,26 +136,37 @@ def reachable(numbers: np.ndarray) -> np.ndarray:
 
 
 def crowd_links(crowds: DataFrame) -> DataFrame:
-    """Pairs (a, b) that connect all near entries of each variant in ``crowds`` (key, fingerprint)."""
+    """Pairs (a, b) that connect all near entries of each variant in ``crowds`` (key, fingerprint, component, n)."""
     def linked(table: pa.Table) -> pa.Table:
         numbers = np.sort(table.column("fingerprint").to_numpy().view(np.uint64))
         lowest = reachable(numbers)
         some = lowest != numbers
         return pa.table({"a": numbers[some].view(np.int64), "b": lowest[some].view(np.int64)})
 
-    return shared_variants(quarter_variants(crowds)).select("key", "fingerprint").groupBy("key").applyInArrow(linked, "a long, b long").distinct()
+    def links(entries: DataFrame) -> DataFrame:
+        return entries.select("key", "fingerprint").groupBy("key").applyInArrow(linked, "a long, b long")
+
+    few, many = crowds.filter(F.col("n") <= PAIRWISE), crowds.filter(F.col("n") > PAIRWISE)
+    return links(few).unionAll(links(several_groups(quarter_variants(many)))).distinct()
+
+
+def several_groups(entries: DataFrame) -> DataFrame:
+    """The entries whose ``key`` is shared by entries of another component."""
+    with_key = Window.partitionBy("key")
+    return (entries.withColumn("low", F.min("component").over(with_key)).withColumn("high", F.max("component").over(with_key))
+            .filter("low <> high").drop("low", "high"))
 
 
 def fingerprint_groups(prints: DataFrame) -> DataFrame:
     """node and component of every fingerprint that is near another one, from the ``fingerprint`` column."""
-    shared = shared_variants(half_variants(prints.select("fingerprint").distinct()))
+    sharing = F.count("*").over(Window.partitionBy("key"))
+    shared = saved(half_variants(prints.select("fingerprint").distinct()).withColumn("n", sharing).filter("n > 1"), "shared-variants")
     links = saved(neighbour_links(shared), "fingerprint-links")
     groups = components(links)
     # A crowd needs more than that only if it isn't in one group yet.
-    crowded = (shared.filter(F.col("n") > NEIGHBOURS + 1).join(groups, F.col("fingerprint") == F.col("node"), "left")
-               .withColumn("component", F.coalesce("component", "fingerprint")))
-    mixed = crowded.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high").select("key")
-    more = saved(crowd_links(crowded.join(mixed, "key").select("key", "fingerprint")), "crowd-links")
+    crowded = shared.filter(F.col("n") > NEIGHBOURS + 1).join(groups, F.col("fingerprint") == F.col("node"), "left").select(
+        "key", "fingerprint", "n", F.coalesce("component", "fingerprint").alias("component"))
+    more = saved(crowd_links(saved(several_groups(crowded), "crowds")), "crowd-links")
     return groups if more.isEmpty() else components(links.unionAll(more))
 
 

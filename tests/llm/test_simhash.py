@@ -47,9 +47,10 @@ def test_fingerprints_and_groups_of_texts(docs_of):
         assert rows[i]["component_id"] == min(j for j, other in enumerate(prints) if low[other] == low[mine])
 
 
-@pytest.mark.parametrize("neighbours", [1, 8])
-def test_every_link_counts_even_in_crowds(spark, monkeypatch, neighbours):
+@pytest.mark.parametrize("neighbours, pairwise", [(1, 4), (1, 8_192), (8, 8_192)])
+def test_every_link_counts_even_in_crowds(spark, monkeypatch, neighbours, pairwise):
     monkeypatch.setattr(simhash, "NEIGHBOURS", neighbours)
+    monkeypatch.setattr(simhash, "PAIRWISE", pairwise)
     draw, numbers = random.Random(3), {0, (1 << 64) - 1}
     for _ in range(6):      # crowds around a few numbers, and chains that leave them
         base = draw.getrandbits(64)
@@ -69,7 +70,9 @@ def test_every_link_counts_even_in_crowds(spark, monkeypatch, neighbours):
     assert same(result) == same(expected)
 
 
-def test_reachable_numbers():
+@pytest.mark.parametrize("pairwise", [0, 512])
+def test_reachable_numbers(monkeypatch, pairwise):
+    monkeypatch.setattr(simhash, "PAIRWISE", pairwise)
     assert reachable(np.array([0, 7, 8 + 7, 1 << 40 | 0xFF0], np.uint64)).tolist() == [0, 0, 0, 1 << 40 | 0xFF0]
 
 
