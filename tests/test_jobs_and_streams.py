@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens import catalog
 from shoplens.plans import crawl, jobs, tasks
+from shoplens.sinks.writers import read_log, write_log
 from shoplens.streaming.captures import ProductDedupStream
 from shoplens.streaming.crawl import EventStream
 
@@ -104,6 +105,15 @@ def test_listing_items_job_rerun_replaces_its_partitions(spark, sf01):
     assert second.count() == second.select("page_id", "item_type", "item_pos").distinct().count()
 
 
+def test_errors_of_a_run_are_logged_once(spark, tmp_path):
+    # Made-up errors of two runs; the second is logged again, with another row.
+    log = lambda rows: write_log(spark.createDataFrame(rows, "run_id string, text string"), f"{tmp_path}/log", "run_id")
+    log([("r1", "a, \"b\""), ("r2", "c"), (None, "d")])
+    log([("r2", "c"), ("r2", "e")])
+    found = read_log(spark, f"{tmp_path}/log", "run_id string, text string").select("run_id", "text").collect()
+    assert sorted(map(tuple, found), key=str) == [("r1", "a, \"b\""), ("r2", "c"), ("r2", "e"), (None, "d")]
+
+
 def test_dispatch_twice_at_the_same_instant_publishes_nothing_new(spark, sf01):
     out = tempfile.mkdtemp(prefix="dispatch-")
     snap = catalog.task_table(spark, sf01)

@@ -14,7 +14,7 @@ from shoplens.functions.urls import query_param, url_join
 from shoplens.operators.shred import parse_nodes
 from shoplens.plans.quality import structure_errors
 from shoplens.plans.tasks import STATUS_EVENT_SCHEMA, TASK_SCHEMA, illegal_transitions
-from shoplens.sinks.writers import append_log, read_back, read_log, write_run_partitions
+from shoplens.sinks.writers import read_back, read_log, write_log, write_run_partitions
 from shoplens.sources.captures import CAPTURE_SCHEMA, page_meta, read_captures
 from shoplens.sources.tables import read_table
 from shoplens.streaming.tasks import DuePoller, poll_instants
@@ -94,8 +94,8 @@ def test_a_rerun_without_rows_replaces_the_run(spark, tmp_path):
 
 def test_logs_keep_line_breaks_and_outer_space(spark, tmp_path):
     rows = spark.createDataFrame([(1, 'a\n"b", c\r\nd'), (2, "  padded "), (3, None)], "id long, exception string")
-    append_log(rows, str(tmp_path / "log"))
-    assert {tuple(r) for r in read_log(spark, str(tmp_path / "log"), rows.schema).collect()} == {tuple(r) for r in rows.collect()}
+    write_log(rows, str(tmp_path / "log"), rows.columns[0])
+    assert {tuple(r) for r in read_log(spark, str(tmp_path / "log"), rows.schema).select(*rows.columns).collect()} == {tuple(r) for r in rows.collect()}
 
 
 def test_tasks_are_polled_from_the_latest_snapshot(spark, tmp_path):
