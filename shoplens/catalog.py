@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import crawl, detail, export, fields, listing, market, offers, pages, quality, reviews, tasks
+from shoplens.plans import crawl, detail, export, fields, listing, market, offers, pages, products, quality, reviews, tasks
 from shoplens.session import ensure_package_on_workers
 from shoplens.sources.captures import read_captures
 
@@ -364,6 +364,18 @@ def keyword_brand_share(spark, base_dir):
     return market.keyword_brand_share(captures(spark, base_dir))
 
 
+def product_families_job(spark, base_dir):
+    return products.product_families(captures(spark, base_dir))
+
+
+def shop_price_match_job(spark, base_dir):
+    return products.shop_price_matches(captures(spark, base_dir))
+
+
+def product_kinds_job(spark, base_dir):
+    return products.product_kinds(market.product_catalog(market.product_observations(captures(spark, base_dir))))
+
+
 def selector_rules_job(spark, base_dir, rules=fields.RULES):
     return fields.selected_values(captures(spark, base_dir), rules)
 

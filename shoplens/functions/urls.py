@@ -28,6 +28,11 @@ def url_origin(url: Column | str) -> Column:
     return F.when(origin != "", origin)
 
 
+def url_host(url: Column | str) -> Column:
+    """Host of an absolute URL, without user and port (NULL when it has none)."""
+    return F.nullif(F.regexp_extract(_c(url), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^/?#\]]*\]|[^/?#:]*)", 1), F.lit(""))
+
+
 def url_path(url: Column | str) -> Column:
     """Path component, as ``urlsplit(url).path`` gives it."""
     u = _c(url)
