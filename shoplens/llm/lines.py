@@ -19,11 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.components import components
 from shoplens.llm.ngram_join import compared, dealt_to_tasks
-from shoplens.llm.tables import free_name, saved, small
+from shoplens.llm.tables import free_name, small
 from shoplens.llm.words import mixed, row_slices
+from shoplens.operators.components import components
 from shoplens.session import ensure_package_on_workers
+from shoplens.sources.tables import saved
 
 SHINGLE = 8         # characters
 BANDS, ROWS = 8, 4  # lines of similarity 0.8 share a band with a probability of 98.5 %

@@ -5,19 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.session import scratch_path
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet under the shared work folder, and read back.
-
-    Cuts the lineage: whatever reads the result survives lost executors
-    without running the plan behind it again, and Spark knows its size.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores put before it until no column of ``df`` has it."""
