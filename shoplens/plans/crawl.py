@@ -188,6 +188,25 @@ def url_state(ev: DataFrame) -> DataFrame:
 
 EVENT_TABLE_COLUMNS = ["event_id", "run_id", "task_id", "log_type", "original_url", "status_code",
                        "ts", "bytes", "total_time_taken", "seq"]
+ID_BLOCK = 10_000_000   # event ids in a partition of the event table
+MAX_BLOCKS = 1000       # that a load looks up one by one
+
+
+def _id_blocks(log: DataFrame) -> list[int] | None:
+    """The blocks of event ids that ``log`` has; None if it has more than ``MAX_BLOCKS``."""
+    found = log.select(_id_block()).distinct().limit(MAX_BLOCKS + 1).collect()
+    return [r["id_block"] for r in found] if len(found) <= MAX_BLOCKS else None
+
+
+def _id_block() -> F.Column:
+    return F.floor(F.col("event_id") / ID_BLOCK).alias("id_block")
+
+
+def _not_loaded(rows: DataFrame, path: str, blocks: list[int] | None) -> DataFrame:
+    loaded = read_table(rows.sparkSession, path, "event_id long, id_block long")
+    if blocks is not None:
+        loaded = loaded.filter(F.col("id_block").isin(blocks))
+    return rows.join(loaded.select("event_id"), "event_id", "left_anti").withColumn("id_block", _id_block())
 
 
 def ingest(log: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
@@ -195,19 +214,20 @@ def ingest(log: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
 
     Rows whose date or time does not parse go to the quarantine table.  The
     anti-join against ids already loaded makes a rerun (or a run resumed
-    after a failure: each append commits whole or not at all) add only
-    events not yet loaded.  Returns the event table.
+    after a failure) add only events not yet loaded.  Both tables are partitioned by
+    blocks of event ids, which rise as events are written.  So a load is compared with
+    the blocks that it has ids of, and opens no file of the others; one that has ids of
+    very many blocks is compared with all.  Returns the event table.
     """
     spark = log.sparkSession
+    blocks = _id_blocks(log)
     rows = events(log)
-    good = rows.filter(F.col("ts").isNotNull()).select(*EVENT_TABLE_COLUMNS)
-    bad = rows.filter(F.col("ts").isNull()).select(*LOG_SCHEMA.fieldNames())
-    good = good.join(read_table(spark, table_path, "event_id long"), "event_id", "left_anti")
-    bad = bad.join(read_table(spark, quarantine_path, "event_id long"), "event_id", "left_anti")
+    good = _not_loaded(rows.filter(F.col("ts").isNotNull()).select(*EVENT_TABLE_COLUMNS), table_path, blocks)
+    bad = _not_loaded(rows.filter(F.col("ts").isNull()).select(*LOG_SCHEMA.fieldNames()), quarantine_path, blocks)
     good = good.withColumn("day", F.to_date("ts"))
     schema = good.schema
-    good.write.mode("append").partitionBy("day").parquet(table_path)
-    bad.write.mode("append").parquet(quarantine_path)
+    good.hint("rebalance", "id_block", "day").write.mode("append").partitionBy("id_block", "day").parquet(table_path)
+    bad.hint("rebalance", "id_block").write.mode("append").partitionBy("id_block").parquet(quarantine_path)
     return spark.read.schema(schema).parquet(table_path).select(*EVENT_TABLE_COLUMNS)
 
 

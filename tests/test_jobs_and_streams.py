@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shoplens import catalog
 from shoplens.plans import crawl, jobs, tasks
+from shoplens.sinks.buckets import BucketedTable
 from shoplens.sinks.writers import read_log, write_log
 from shoplens.streaming.captures import ProductDedupStream
 from shoplens.streaming.crawl import EventStream
@@ -38,6 +41,43 @@ def test_crawl_log_ingest_is_idempotent_and_appends_only_new_events(spark, sf01)
     assert full.count() == want.count() == full.select("event_id").distinct().count()
 
 
+def test_a_load_opens_only_files_with_ids_near_its_own(spark, tmp_path):
+    """The log rows are made up; one has a time that does not parse."""
+    def load(*ids):
+        rows = [(i, "r", "t", "Spider Idle", "m", None, None, None, "2026-03-01", "late" if i % 10 == 9 else "10:00:00", None) for i in ids]
+        return jobs.crawl_log_ingest(spark.createDataFrame(rows, crawl.LOG_SCHEMA), str(tmp_path))
+
+    far = 5 * crawl.ID_BLOCK
+    assert load(1, 2, 9, far).count() == 3
+    old = [*tmp_path.glob("events/id_block=0/*/*.parquet"), *tmp_path.glob("quarantine/id_block=0/*.parquet")]
+    bodies = {path: path.read_bytes() for path in old}
+    for path in old:        # unreadable on purpose, to see that nothing reads them
+        path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+        path.write_bytes(b"damaged")
+    load(far, far + 1, far + 9)
+    for path, body in bodies.items():
+        path.write_bytes(body)
+    assert sorted(r["event_id"] for r in load(2, 3, 9).collect()) == [1, 2, 3, far, far + 1]
+    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 2
+
+
+def test_a_changed_task_replaces_one_bucket(spark, tmp_path):
+    schema = "id string, urls array<string>, status string"
+    rows = {str(i): (str(i), ["u"] if i % 2 else None, "PENDING") for i in range(200)}
+    table = BucketedTable(spark, str(tmp_path / "table"), spark.createDataFrame([], schema).schema, "id", buckets=8)
+    assert table.read().isEmpty() and table.merge(spark.createDataFrame(list(rows.values()), schema)) == list(range(8))
+    before = table.read()
+    rows["7"] = ("7", None, "FAILED")
+    change = spark.createDataFrame([rows["7"], rows["8"]], schema)
+    assert len(table.merge(change)) == 1 and table.merge(change) == []
+    assert {tuple(r) for r in before.filter("id = '7'").select("id", "status").collect()} == {("7", "PENDING")}      # still whole for its readers
+    assert sorted(map(repr, map(tuple, table.read().collect()))) == sorted(map(repr, rows.values()))
+    failing = change.withColumn("status", F.when(F.col("id") == "7", "x").otherwise(F.raise_error(F.lit("stop")).cast("string")))
+    with pytest.raises(PySparkException):
+        table.merge(failing)
+    assert table.read().count() == 200 and table.read().filter("status = 'FAILED'").count() == 1
+
+
 def test_event_stream_restart_gives_batch_answer(spark, sf01):
     work = tempfile.mkdtemp(prefix="events-")
     first, second = _split_log(spark, sf01, work)
@@ -119,7 +159,7 @@ def test_dispatch_twice_at_the_same_instant_publishes_nothing_new(spark, sf01):
     snap = catalog.task_table(spark, sf01)
     seeds = jobs.task_dispatch_job(snap, catalog.DEFAULT_AS_OF, catalog.DEFAULT_TASK_NAME, f"{out}/one")
     assert seeds.count() > 0
-    new_snapshot = spark.read.parquet(f"{out}/one/tasks")
+    new_snapshot = jobs.task_table(spark, f"{out}/one").read()
     again = jobs.task_dispatch_job(new_snapshot, catalog.DEFAULT_AS_OF, catalog.DEFAULT_TASK_NAME, f"{out}/two")
     assert again.count() == 0
     assert new_snapshot.count() == snap.count()
