@@ -25,6 +25,7 @@ BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD_START = r"(?<![^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])(?=[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])"
 WINDOW = 13
 MIN_SHARE = 0.05            # of a document's words, from which on it is contaminated
+PART_BLOCKS = 150           # of a document that are looked up together
 BROADCAST_PARTS = 500_000   # about 150 MB; more are looked up in several passes
 
 
@@ -73,9 +74,17 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     passes = max(1, -(-n_windows * block // BROADCAST_PARTS))
 
     worded = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), normalised_words(F.col("text")).alias("words"))
-    # Place 0 holds no block; it keeps every document in the result.  The outer form, because for the
-    # other one Spark adds a filter that computes the words again for every block.
-    blocks = worded.select("doc_id", "text_hash", "words", F.posexplode_outer(
+    # Each block comes with the words around it.  So that this takes time in proportion to the text, long ones are
+    # cut into parts, which overlap by a block and a window.  The outer forms, because for the others Spark adds
+    # a filter that computes the words again for every row.
+    step = PART_BLOCKS * block
+    skip = lambda i: F.greatest(i - block, F.lit(0))
+    pieces = F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(step)), lambda i: F.struct(
+        skip(i).alias("skip"), F.slice("words", skip(i) + 1, F.lit(step + block + window)).alias("words")))
+    worded = (worded.select("doc_id", "text_hash", F.size("words").alias("n_words"), F.explode_outer(pieces).alias("piece"))
+              .select("doc_id", "text_hash", "n_words", "piece.skip", "piece.words"))
+    # Place 0 holds no block; it keeps every document in the result.
+    blocks = worded.select("doc_id", "text_hash", "n_words", "skip", "words", F.posexplode_outer(
         F.concat(F.array(F.lit(None).cast("bigint")), block_hashes(block))).alias("place", "of"))
     at = (F.col("place") - 1) * block + 1 - F.col("skipped")
 
@@ -84,8 +93,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
         same = (at > 0) & (F.slice("words", F.greatest(at, F.lit(1)), F.size("window")) == F.col("window"))
         return (blocks.join(F.broadcast(known), F.col("of") == F.col("hash"), "left")
                 .filter((F.col("place") == 0) | same)
-                .select("doc_id", "text_hash", F.size("words").alias("n_words"), "items",
-                        F.when(F.col("place") > 0, F.struct(at.alias("at"), F.size("window").alias("length"))).alias("span")))
+                .select("doc_id", "text_hash", "n_words", "items",
+                        F.when(F.col("place") > 0, F.struct((F.col("skip") + at).alias("at"), F.size("window").alias("length"))).alias("span")))
 
     found = (reduce(DataFrame.unionAll, map(hits, range(passes))).groupBy("doc_id", "text_hash")
              .agg(F.max("n_words").alias("n_words"), F.array_sort(F.collect_set("span")).alias("spans"),

@@ -47,6 +47,15 @@ def test_in_several_passes(spark, docs_of, monkeypatch):
     check(spark, docs_of, ITEMS, 13)
 
 
+def test_passages_across_the_parts_of_long_texts(spark, docs_of, monkeypatch):
+    monkeypatch.setattr("shoplens.llm.decontamination.PART_BLOCKS", 2)
+    check(spark, docs_of, ITEMS, 13)
+    check(spark, docs_of, ITEMS[:2], 4)
+    texts = ["x " * n + ITEM + " y" * (40 - n) for n in range(40)]
+    found = contamination(docs_of(texts), spark.createDataFrame(ITEMS[:1], "item_id long, text string")).collect()
+    assert all((r["n_words"], r["n_hit"], r["spans"][0]["at"]) == (57, 17, r["doc_id"] + 1) for r in found)
+
+
 def test_removal(spark, docs_of):
     benchmark = spark.createDataFrame(ITEMS[:1], "item_id long, text string")
     texts = [f"Keep this. {ITEM} And this.", "clean", None, "x " * 5000 + ITEM, f"  {ITEM}", "", f"{ITEM}. End"]
