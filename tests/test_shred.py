@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
+
 from shoplens.operators.shred import parse_nodes
 
 
@@ -104,3 +106,24 @@ def test_elements_inside_others(spark):
         rows = parse_nodes(html)
         scopes = [r for r in rows if r[6] == "div" and "s" in r[8]]
         assert dict(found)[page_id] == [b[0] for b in rows if b[6] == "b" and any(s[0] < b[0] <= s[2] for s in scopes)]
+
+
+def test_only_pages_that_a_plan_reads_are_parsed_and_few_at_a_time(spark, tmp_path, monkeypatch):
+    """The pages are made up."""
+    from shoplens.plans import detail, quality
+    from shoplens.sources import captures as store
+
+    parsed = []
+    parse_input = store.parse_input
+    monkeypatch.setattr(store, "parse_input", lambda captures, kind=None: parsed.append(kind) or parse_input(captures, kind))
+    page = "<span id='productTitle'>Mug</span>"
+    (spark.range(6000).selectExpr("id AS page_id", "if(id % 2 = 0, 'detail', 'listing') AS kind", "'https://shop.example/dp/B1' AS original_url",
+                                 "if(id < 2, 404, 200) AS status", f'"{page}" AS html').coalesce(1).write.parquet(str(tmp_path / "pages")))
+    pages = store.read_captures(spark, str(tmp_path / "pages"))
+    reasons = spark.createDataFrame([], quality.ERROR_REASON_SCHEMA)
+    assert quality.response_errors(pages, reasons).count() == 2 and parsed == []
+    assert detail.product_details(pages).count() == 2999 and parsed == ["detail"]
+    trees = store.NodeStore.trees(pages, "detail")
+    groups = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in trees.inputFiles()]
+    assert max(g.row_group(i).num_rows for g in groups for i in range(g.num_row_groups)) <= 128
+    assert store.page_nodes(pages).select("page_id").distinct().count() == 5998 and parsed == ["detail", None]
