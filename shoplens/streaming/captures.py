@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.urls import product_id
 from shoplens.plans import detail, listing, offers, quality, reviews
 from shoplens.sources.captures import CAPTURE_SCHEMA, NodeStore, is_usable
-from shoplens.sources.tables import read_table
+from shoplens.sources.tables import read_table, small
 from shoplens.streaming.batches import MAX_FILES, new_keys, read_all, run_available, stream_source, write_batch
 
 
@@ -67,11 +67,12 @@ class CaptureItemStream:
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ids = batch.select("page_id").distinct()
-        fresh_ids = new_keys(ids, spark, self.pages, batch_id, ["page_id"])
-        caps = batch.join(fresh_ids, "page_id", "left_semi").persist()
-        write_batch(caps.select("page_id").distinct(), self.pages, batch_id)
-        cards = listing.product_card_rows(caps).persist()
-        template = listing.page_template(caps).persist()
+        # The ids are kept, not the pages: these are large, and are read again more cheaply than held.
+        fresh_ids = new_keys(ids, spark, self.pages, batch_id, ["page_id"]).filter("page_id IS NOT NULL").persist()
+        caps = batch.join(small(fresh_ids), "page_id", "left_semi")
+        write_batch(fresh_ids, self.pages, batch_id)
+        cards = listing.product_card_rows(caps)
+        template = listing.page_template(caps)
         items = listing.listing_items(caps, cards, template).drop("content")
         write_batch(items, self.table("listing"), batch_id)
         write_batch(detail.product_details(caps), self.table("detail"), batch_id)
@@ -81,8 +82,7 @@ class CaptureItemStream:
         write_batch(reviews.review_rows(caps), self.table("reviews"), batch_id)
         errors = capture_error_rows(caps, self.reasons, cards, template)
         write_batch(errors, self.table("errors"), batch_id)
-        for df in (cards, template, caps):
-            df.unpersist()
+        fresh_ids.unpersist()
 
     def start(self, spark: SparkSession, capture_dir: str, max_files: int | None = MAX_FILES):
         reader = spark.readStream.schema(CAPTURE_SCHEMA)
