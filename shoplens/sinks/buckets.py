@@ -51,8 +51,27 @@ class BucketedTable:
         touched = sorted(r["bucket"] for r in changed.select("bucket").distinct().collect())
         if touched:
             kept = self._read(folders, set(touched)).join(changed.select(self.key), self.key, "left_anti").select(*columns, bucket)
-            folder = uuid.uuid4().hex
-            kept.unionByName(changed).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.path}/rows/{folder}")
-            folders = [folder if i in touched else old for i, old in enumerate(folders)]
-            self.spark.createDataFrame([(version + 1, folders)], VERSIONS).coalesce(1).write.mode("append").parquet(f"{self.path}/versions")
+            self._write(kept.unionByName(changed), touched, version, folders)
         return touched
+
+    def replace(self, rows: DataFrame, keys: DataFrame) -> None:
+        """Put ``rows`` in place of all those with one of ``keys``.
+
+        ``keys`` has the key column alone, without nulls, and every key of ``rows``.  Many rows
+        may share a key; one without rows has none afterwards.
+        """
+        version, folders = self._newest()
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(len(folders))).cast("int").alias("bucket")
+        touched = sorted(r["bucket"] for r in keys.select(bucket).distinct().collect())
+        if touched:
+            kept = self._read(folders, set(touched)).join(keys, self.key, "left_anti")
+            self._write(rows.unionByName(kept).select(*self.schema.fieldNames(), bucket), touched, version, folders)
+
+    def _write(self, rows: DataFrame, touched: list[int], version: int, folders: list[str | None]) -> None:
+        """Write ``rows``, all that the buckets ``touched`` hold from now on, and the next version."""
+        folder = uuid.uuid4().hex
+        path = f"{self.path}/rows/{folder}"
+        rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+        filled = {r["bucket"] for r in self.spark.read.schema("bucket int").parquet(path).distinct().collect()}
+        folders = [(folder if i in filled else None) if i in touched else old for i, old in enumerate(folders)]
+        self.spark.createDataFrame([(version + 1, folders)], VERSIONS).coalesce(1).write.mode("append").parquet(f"{self.path}/versions")
