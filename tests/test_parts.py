@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from shoplens.operators.parts import Reader, each, with_parts
@@ -11,7 +12,7 @@ from shoplens.operators.shred import shred_pages
 from shoplens.operators.trees import find, own_texts
 from shoplens.plans import detail, listing
 from shoplens.session import few_rows_at_once
-from shoplens.sources.captures import NodeStore, read_captures
+from shoplens.sources.captures import NodeStore, parse_input, read_captures
 
 
 def test_parts_are_what_selectors_find_in_trees(spark):
@@ -57,3 +58,19 @@ def test_no_trees_are_written_for_items(spark, tmp_path):
     assert listing.product_cards(pages).count() == 10 and detail.product_details(pages).count() == 10
     assert NodeStore._known(pages, "nodes-listing") is None and NodeStore._known(pages, "nodes-detail") is None
     assert NodeStore._known(pages, "parts-listing").count() == 10
+
+
+def test_pages_of_one_large_row_group_are_parsed_by_many_tasks(spark, tmp_path):
+    # Made-up pages in one row group: only one of the file's many splits has rows.
+    pages = pa.table({"page_id": range(400), "kind": ["offers"] * 400, "status": pa.array([200] * 400, pa.int32()), "html": [f"<p>{n}" * 50 for n in range(400)]})
+    pq.write_table(pages, tmp_path / "captures.parquet", compression="none", use_dictionary=False)
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, 4096)
+    try:
+        captures = read_captures(spark, str(tmp_path))
+        assert captures.rdd.getNumPartitions() >= 2 * spark.sparkContext.defaultParallelism
+        rows = parse_input(captures, "offers").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(name, before)
+    assert sum(r["count"] for r in rows) == 400 and max(r["count"] for r in rows) < 100
