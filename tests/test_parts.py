@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import gc
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from shoplens.operators.html import Element, trees_freed_at_once
 from shoplens.operators.parts import Reader, each, with_parts
 from shoplens.operators.select import CLOSED, C, Field, Part, S
-from shoplens.operators.shred import shred_pages
+from shoplens.operators.shred import parse_nodes, shred_pages
 from shoplens.operators.trees import find, own_texts
 from shoplens.plans import detail, listing
 from shoplens.session import few_rows_at_once
@@ -37,6 +40,15 @@ def test_parts_inside_parts_keep_their_place(spark):
         (7, 1, True, "a", 2, [("one!",), ("two",)]), (7, 2, True, None, 0, []), (7, 3, False, "c", 1, [("three",)])]
 
 
+def test_trees_are_gone_once_they_are_read():
+    reader = Reader((Field("n", (S("p"),), "count"),))
+    gc.collect()
+    with trees_freed_at_once():
+        assert reader.values("<div><p>one<b>!</b></p></div><p>two")["n"] == 2 and len(parse_nodes("<ul><li>a<li>b</ul>")) == 8
+        assert not any(isinstance(x, Element) for x in gc.get_objects())
+    assert gc.isenabled()
+
+
 def test_few_pages_are_held_at_once(spark):
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(name)
